@@ -1,0 +1,106 @@
+"""A persisted table holding the latest record per key, fed batch by batch.
+
+Keeping the latest record per key is associative and commutative (a fixed
+total order on the records of a key), so the table can absorb batches in
+any grouping and still hold the same rows. Layout under ``path``:
+
+- ``deltas/batch_id=<id>``: the latest record per key within one batch. A
+  batch is written with a partition overwrite, so applying it again after a
+  stop replaces its own output instead of adding to it.
+- ``applied/batch_id=<id>``: one marker row per batch, written only after
+  its delta; the record of applied batches used on restart.
+- ``snapshots/upto=<id>``: a compaction of every batch up to ``<id>``.
+
+Each batch costs a write of its own size; reading merges the newest
+snapshot with later deltas in one shuffle on the key.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelflow.operators.cleaning import keep_latest
+
+
+class LatestRecordTable:
+    def __init__(self, spark: SparkSession, path: str, columns: list[str],
+                 key: str = "delivery_id", ts: str = "delivered_time", tie: str = "record_seq"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.columns = list(columns)
+        self.key, self.ts, self.tie = key, ts, tie
+
+    def _latest(self, df: DataFrame) -> DataFrame:
+        return keep_latest(df, self.key, self.ts, self.tie).select(self.columns)
+
+    def _read(self, sub: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/{sub}")
+        except AnalysisException:
+            return None
+
+    def applied_batches(self) -> set[int]:
+        """Ids of the batches whose delta is fully written."""
+        marks = self._read("applied")
+        if marks is None:
+            return set()
+        return {r["batch_id"] for r in marks.select("batch_id").distinct().collect()}
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch: write its per-key latest rows, then mark it applied."""
+        delta = self._latest(batch)
+        delta.write.mode("overwrite").parquet(f"{self.path}/deltas/batch_id={int(batch_id)}")
+        # Written last: a batch without its marker is simply applied again.
+        marker = self.spark.read.parquet(f"{self.path}/deltas/batch_id={int(batch_id)}").agg(
+            F.count(F.lit(1)).alias("rows"))
+        marker.write.mode("overwrite").parquet(f"{self.path}/applied/batch_id={int(batch_id)}")
+
+    def _snapshot(self) -> tuple[int | None, DataFrame | None]:
+        snaps = self._read("snapshots")
+        if snaps is None:
+            return None, None
+        done = self._read("snapshots_done")
+        if done is None:
+            return None, None
+        upto = done.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, None
+        return upto, snaps.where(F.col("upto") == upto).select(self.columns)
+
+    def read(self) -> DataFrame:
+        """The latest record per key over every applied batch."""
+        applied = sorted(self.applied_batches())
+        upto, snap = self._snapshot()
+        deltas = self._read("deltas")
+        parts = []
+        if snap is not None:
+            parts.append(snap)
+        if deltas is not None and applied:
+            newer = [b for b in applied if upto is None or b > upto]
+            if newer:
+                parts.append(deltas.where(F.col("batch_id").isin(newer)).select(self.columns))
+        if not parts:
+            return self.spark.createDataFrame([], self._schema())
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        return self._latest(merged) if len(parts) > 1 or snap is None else merged
+
+    def compact(self) -> None:
+        """Write a snapshot of every applied batch, then record it."""
+        applied = self.applied_batches()
+        if not applied:
+            return
+        upto = max(applied)
+        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
+        self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}").agg(
+            F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots_done/upto={upto}")
+
+    def _schema(self):
+        deltas = self._read("deltas")
+        if deltas is not None:
+            return deltas.select(self.columns).schema
+        raise ValueError("no batch has been applied yet")
