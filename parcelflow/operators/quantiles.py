@@ -100,11 +100,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                     probs: Mapping[str, float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                     probs: Mapping[str, float], accuracy: int = APPROX_ACCURACY,
+                     exact_below: int = 2000) -> DataFrame:
     """Approximate quantiles per group from a bounded-memory sketch.
 
-    Each returned value is a value of the group whose rank is within
-    ``n / accuracy`` of the exact rank. ``n`` is exact.
+    For a group of n values the sketch returns a value of the group whose
+    rank is within n / ``accuracy`` of the wanted rank. For small groups a
+    rank error under one position is not available from a sketch, and exact
+    work is cheap, so groups with fewer than ``exact_below`` values get the
+    exact interpolated quantile instead. ``n`` is always exact.
     """
     keys = list(keys)
     cond = F.col(value).isNotNull()
@@ -115,7 +119,15 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     aggs = [F.count(F.lit(1)).alias("n"), sketch.alias("_q")]
     filtered = df.where(cond)
     grouped = filtered.groupBy(*keys).agg(*aggs) if keys else filtered.agg(*aggs)
-    return grouped.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    approx = grouped.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    if not keys or not exact_below:
+        return approx
+    small = approx.where(F.col("n") < exact_below).select(*keys)
+    exact = exact_quantiles(filtered.join(small, on=keys, how="left_semi"), keys, value, probs)
+    exact = exact.select(*keys, *[F.col(n).alias(f"_exact_{n}") for n in names])
+    merged = approx.join(exact, on=keys, how="left")
+    return merged.select(*keys, "n", *[F.coalesce(F.col(f"_exact_{n}"), F.col(n)).alias(n)
+                                       for n in names])
 
 
 def median_of(df: DataFrame, value: str, name: str = "median") -> DataFrame:

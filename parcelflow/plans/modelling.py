@@ -71,9 +71,11 @@ def modelling_rows(raw: DataFrame) -> DataFrame:
 
 def split_rows(rows: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Flag exactly ceil(share * n) rows as held out, chosen by a seeded hash
-    of the record sequence number (repeatable, partitioning-independent)."""
+    of the record sequence number (repeatable, partitioning-independent).
+    Replayed copies share a sequence number, so copies are numbered first."""
     n = rows.count()
-    return flag_sample(rows, ["record_seq"], math.ceil(test_share * n), seed, "is_test")
+    return flag_sample(rows, ["record_seq"], math.ceil(test_share * n), seed, "is_test",
+                       unique_keys=False)
 
 
 class EtaModel:
