@@ -19,24 +19,56 @@ UNKNOWN_OUTCOME = "UNKNOWN"
 EPOCH = "1970-01-01 00:00:00"
 
 
+# Chunk number given to rows whose time is unknown: after every real chunk.
+LAST_CHUNK = 2**62
+
+
 def time_chunk(ts: str, chunk_minutes: int) -> Column:
-    """Whole ``chunk_minutes`` periods since the epoch (null for null times)."""
+    """Whole ``chunk_minutes`` periods since the epoch; unknown times get
+    ``LAST_CHUNK`` so they sort after all known times."""
     minutes = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
-    return F.floor(minutes / F.lit(chunk_minutes)).cast("long")
+    return F.coalesce(F.floor(minutes / F.lit(chunk_minutes)).cast("long"), F.lit(LAST_CHUNK))
+
+
+# Keys with at most this many rows are filled in one window task each.
+HOT_KEY_ROWS = 2_000_000
 
 
 def forward_fill(df: DataFrame, key: str, ts: str, tie: str, value: str,
-                 default: str = UNKNOWN_OUTCOME, chunk_minutes: int = 60) -> DataFrame:
+                 default: str = UNKNOWN_OUTCOME, chunk_minutes: int = 60,
+                 hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Fill nulls in ``value`` from the latest earlier non-null row of the same key.
 
     Rows are ordered by ``ts`` (nulls last) then ``tie``. Leading nulls and
     every row with a null key get ``default``; the fill never crosses keys.
 
+    The largest key is measured first (one small aggregate). When no key
+    exceeds ``hot_key_rows`` a single window partitioned by key does the
+    fill; otherwise (or with ``hot_key_rows=None``) the segmented scan below
+    splits every key's timeline so no task holds a whole hot key.
+    """
+    if hot_key_rows is not None:
+        largest = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                   .agg(F.max("_n")).first()[0]) or 0
+        if largest <= hot_key_rows:
+            w = (Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            filled = F.coalesce(F.last(value, ignorenulls=True).over(w), F.lit(default))
+            return df.withColumn(value, F.when(F.col(key).isNull(), F.lit(default)).otherwise(filled))
+    return _segmented_forward_fill(df, key, ts, tie, value, default, chunk_minutes)
+
+
+def _segmented_forward_fill(df: DataFrame, key: str, ts: str, tie: str, value: str,
+                            default: str, chunk_minutes: int) -> DataFrame:
+    """Forward fill that never puts a whole key in one task.
+
     A key can be hot (one pool van carries a large share of all rows), so the
     scan is segmented: each key's timeline is cut into ``chunk_minutes``
     chunks (rows with a null ``ts`` form a final chunk), the fill runs inside
     each (key, chunk) slice in parallel, and the last known value of each
-    slice is carried into the following slices through a small per-chunk table.
+    slice is carried into the following slices through a small table with
+    one row per slice. The join back uses plain equality on (key, chunk), the
+    partitioning the slice window already has.
     """
     chunked = df.withColumn("_chunk", time_chunk(ts, chunk_minutes))
     order = [F.col(ts).asc_nulls_last(), F.col(tie).asc()]
@@ -45,15 +77,13 @@ def forward_fill(df: DataFrame, key: str, ts: str, tie: str, value: str,
         "_local", F.last(value, ignorenulls=True).over(
             slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     # Slice end state: the running value at the slice's last row (null when
-    # the slice has no known value). One row per (key, chunk): small.
-    ends = (filled.groupBy(key, "_chunk")
+    # the slice has no known value).
+    ends = (filled.where(F.col(key).isNotNull()).groupBy(key, "_chunk")
             .agg(F.max_by(F.col("_local"), F.struct(F.col(ts), F.col(tie))).alias("_end")))
-    carry_w = (Window.partitionBy(key).orderBy(F.col("_chunk").asc_nulls_last())
+    carry_w = (Window.partitionBy(key).orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
-    carries = ends.withColumn("_in", F.last("_end", ignorenulls=True).over(carry_w)).select(
-        F.col(key).alias("_key"), F.col("_chunk").alias("_chunk_c"), "_in")
-    joined = filled.join(carries, F.col(key).eqNullSafe(F.col("_key"))
-                         & F.col("_chunk").eqNullSafe(F.col("_chunk_c")), "left")
+    carries = ends.withColumn("_in", F.last("_end", ignorenulls=True).over(carry_w)).drop("_end")
+    joined = filled.join(carries, on=[key, "_chunk"], how="left")
     result = F.when(F.col(key).isNull(), F.lit(default)).otherwise(
         F.coalesce(F.col("_local"), F.col("_in"), F.lit(default)))
     return joined.withColumn(value, result).select(df.columns)

@@ -27,6 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10_000
+# Up to this many distinct (group, value) pairs in total, Spark's exact
+# ``percentile`` over the pre-counted pairs is used: its buffers then hold at
+# most this many entries even if one group owns them all.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
 
 
 def _lerp(low: Column, high: Column, frac: Column) -> Column:
@@ -37,12 +41,18 @@ def _lerp(low: Column, high: Column, frac: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Mapping[str, float]) -> DataFrame:
+                    probs: Mapping[str, float],
+                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
 
     Returns one row per group having at least one non-null value, with the
     key columns, ``n`` (non-null values) and one column per entry of
     ``probs`` (name -> probability). Rows with a null key are ignored.
+
+    When the distinct (group, value) pairs number at most
+    ``in_memory_limit`` (checked by counting them), Spark's ``percentile``
+    with the pair counts as frequencies is exact and cheaper; beyond that
+    the distributed ranking below is used.
     """
     keys = list(keys)
     for p in probs.values():
@@ -53,6 +63,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         cond = cond & F.col(k).isNotNull()
     values = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(cond)
     counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if in_memory_limit and counts.limit(in_memory_limit + 1).count() <= in_memory_limit:
+        return _bounded_percentiles(counts, keys, probs)
 
     ranged = (counts.repartitionByRange(*keys, "_v")
               .withColumn("_p", F.spark_partition_id())
@@ -99,6 +111,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return out
 
 
+def _bounded_percentiles(counts: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
+    names = list(probs)
+    pct = F.percentile(F.col("_v"), [float(probs[n]) for n in names], F.col("_c"))
+    aggs = [F.sum("_c").alias("n"), pct.alias("_q")]
+    grouped = counts.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
+    return grouped.where(F.col("n") > 0).select(
+        *keys, F.col("n").cast("long"), *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      probs: Mapping[str, float], accuracy: int = APPROX_ACCURACY,
                      exact_below: int = 2000) -> DataFrame:

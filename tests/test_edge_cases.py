@@ -31,11 +31,13 @@ def test_forward_fill_never_crosses_vans_and_defaults(spark):
     df = spark.createDataFrame(
         [(v, o, T0 + dt.timedelta(minutes=i), i) for v, o, i in rows],
         "van string, outcome string, ts timestamp_ntz, seq long")
-    out = cleaning.forward_fill(df, "van", "ts", "seq", "outcome").orderBy("seq")
-    assert [r["outcome"] for r in out.collect()] == ["UNKNOWN", "X", "X", "UNKNOWN", "UNKNOWN"]
+    for hot in (None, 10):
+        out = cleaning.forward_fill(df, "van", "ts", "seq", "outcome", hot_key_rows=hot).orderBy("seq")
+        assert [r["outcome"] for r in out.collect()] == ["UNKNOWN", "X", "X", "UNKNOWN", "UNKNOWN"]
 
 
-def test_forward_fill_carries_across_chunks_and_null_times(spark):
+@pytest.mark.parametrize("hot_key_rows", [None, 10_000], ids=["segmented", "single_window"])
+def test_forward_fill_carries_across_chunks_and_null_times(spark, hot_key_rows):
     rng = np.random.default_rng(7)
     data = []
     for seq in range(400):
@@ -45,7 +47,8 @@ def test_forward_fill_carries_across_chunks_and_null_times(spark):
         data.append((van, outcome, ts, seq))
     df = spark.createDataFrame(data, "van string, outcome string, ts timestamp_ntz, seq long")
     got = {r["seq"]: r["outcome"] for r in
-           cleaning.forward_fill(df, "van", "ts", "seq", "outcome", chunk_minutes=7).collect()}
+           cleaning.forward_fill(df, "van", "ts", "seq", "outcome", chunk_minutes=7,
+                                 hot_key_rows=hot_key_rows).collect()}
     # Brute force: sort each van's rows (null times last) and carry the last value.
     expected = {}
     by_van = {}
@@ -216,13 +219,15 @@ def test_route_example(spark):
     assert tour["tour"] == [0, 2, 3, 1, 0] and tour["cost"] == 1600 and tour["stops"] == 3
 
 
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+@pytest.mark.parametrize("in_memory_limit", [0, 1_000_000], ids=["distributed", "in_memory"])
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark, in_memory_limit):
     rng = np.random.default_rng(5)
     groups = ["hot"] * 6000 + ["a"] * 37 + ["b"] * 2 + ["c"]
     vals = np.round(rng.normal(50, 20, len(groups)), 2)
     df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, vals)], "g string, v double")
     got = {r["g"]: r for r in exact_quantiles(df.repartition(9), ["g"], "v",
-                                              {"q1": 0.25, "med": 0.5, "q9": 0.9}).collect()}
+                                              {"q1": 0.25, "med": 0.5, "q9": 0.9},
+                                              in_memory_limit=in_memory_limit).collect()}
     for g in set(groups):
         sub = vals[np.array(groups) == g]
         assert got[g]["n"] == len(sub)
