@@ -88,6 +88,19 @@ def rate_card_cost(distance_km="distance_km", weight_kg="package_weight_kg",
     return F.when(raw.isNotNull(), F.greatest(F.lit(floor_cost), raw))
 
 
+def outcome_from_flag(flag="first_attempt_success", delivered: str = "DELIVERED",
+                      redelivery: str = "REDELIVERY_REQUIRED") -> Column:
+    """Outcome text implied by the first-attempt flag (null flag, null text)."""
+    return F.when(col(flag), F.lit(delivered)).when(~col(flag), F.lit(redelivery))
+
+
+def padded_id(prefix: str, number, width: int) -> Column:
+    """``prefix`` plus the number zero-padded to ``width`` digits; longer
+    numbers are kept whole, never truncated. Null in, null out."""
+    n = col(number).cast("long")
+    return F.when(n.isNotNull(), F.format_string(f"{prefix}%0{width}d", n))
+
+
 def as_double(flag) -> Column:
     """A boolean as 1.0 / 0.0 (null stays null), for rates and means."""
     return col(flag).cast("double")

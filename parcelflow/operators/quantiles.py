@@ -50,7 +50,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     ``probs`` (name -> probability). Rows with a null key are ignored.
 
     When the distinct (group, value) pairs number at most
-    ``in_memory_limit`` (checked by counting them), Spark's ``percentile``
+    ``in_memory_limit`` (checked with a sketch), Spark's ``percentile``
     with the pair counts as frequencies is exact and cheaper; beyond that
     the distributed ranking below is used.
     """
@@ -63,8 +63,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         cond = cond & F.col(k).isNotNull()
     values = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(cond)
     counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    if in_memory_limit and counts.limit(in_memory_limit + 1).count() <= in_memory_limit:
-        return _bounded_percentiles(counts, keys, probs)
+    if in_memory_limit:
+        # A HyperLogLog estimate of the distinct pairs costs one scan and no
+        # shuffle of the data; the margin covers its error.
+        pairs = values.agg(F.approx_count_distinct(F.xxhash64(*keys, "_v"), 0.02)).first()[0]
+        if pairs <= 0.8 * in_memory_limit:
+            return _bounded_percentiles(counts, keys, probs)
 
     ranged = (counts.repartitionByRange(*keys, "_v")
               .withColumn("_p", F.spark_partition_id())

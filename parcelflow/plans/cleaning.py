@@ -83,8 +83,10 @@ def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = F
 
 
 def write_cleaning_outputs(run: CleaningRun, out_dir: str) -> dict[str, str]:
-    """Write the cleaned table, quality report and audit under ``out_dir``,
-    replacing earlier output. Returns the paths written."""
+    """Write the 'before' quality report and the cleaned table under
+    ``out_dir``, replacing earlier output. Returns the paths used, including
+    those for the 'after' report and the audit, which are written from the
+    saved table."""
     paths = {"cleaned": f"{out_dir}/cleaned", "quality": f"{out_dir}/quality_report",
              "audit": f"{out_dir}/audit"}
     run.quality().where(F.col("stage") == "before").write.mode("overwrite").parquet(

@@ -15,6 +15,7 @@ from parcelflow.functions.columns import (duration_minutes, expected_window_end,
                                           expected_window_start, round_half_even)
 from parcelflow.operators.cleaning import standardize_labels
 from parcelflow.operators.quality import distinct_count, duplicate_key_rows, duplicate_whole_rows, null_counts
+from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.ranking import ordinal_codes
 from parcelflow.operators.stats import group_features, grouped_mean
 from parcelflow.plans.cleaning import DURATION_SQL, STRIPPED_LABEL_SQL
@@ -142,6 +143,23 @@ def promised_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
                       exp_start.alias("expected_start"), exp_end.alias("expected_end"))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records take to reach the platform after hand-over, per
+    standardised zone: minutes from delivered_time to received_at, with exact
+    median, 95th and 99th percentiles and the maximum. Sizes streaming
+    watermarks."""
+    t = DeliveryTables(spark, data_dir)
+    raw = standardize_labels(t.feed(), t.aliases()).withColumn(
+        "lag_min", duration_minutes("delivered_time", "received_at"))
+    known = raw.where(F.col("lag_min").isNotNull())
+    q = exact_quantiles(known.where(F.col("zone_id").isNotNull()), ["zone_id"], "lag_min",
+                        {"p50_min": 0.5, "p95_min": 0.95, "p99_min": 0.99})
+    extremes = known.groupBy("zone_id").agg(F.max("lag_min").alias("max_min"),
+                                            F.count(F.lit(1)).alias("records"))
+    return extremes.join(q.drop("n"), on="zone_id", how="left").select(
+        "zone_id", "records", "p50_min", "p95_min", "p99_min", "max_min")
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------
 
 ROUND1 = "round_even({x} * 10, 0) / 10"
@@ -219,3 +237,18 @@ UNION ALL
 SELECT record_seq, delivery_id, 'window_inverted', expected_start, expected_end
 FROM w WHERE expected_end < expected_start
 """
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH lab AS (
+  SELECT {STRIPPED_LABEL_SQL} AS stripped,
+         (epoch_us(received_at) - epoch_us(delivered_time))::DOUBLE / 1000000.0 / 60.0 AS lag_min
+  FROM delivery_records WHERE delivered_time IS NOT NULL AND received_at IS NOT NULL),
+z AS (SELECT coalesce(a.zone_id, l.stripped) AS zone_id, l.lag_min
+      FROM lab l LEFT JOIN zone_aliases a ON l.stripped = a.alias)
+SELECT zone_id, count(*) AS records,
+       CASE WHEN zone_id IS NOT NULL THEN quantile_cont(lag_min, 0.5) END AS p50_min,
+       CASE WHEN zone_id IS NOT NULL THEN quantile_cont(lag_min, 0.95) END AS p95_min,
+       CASE WHEN zone_id IS NOT NULL THEN quantile_cont(lag_min, 0.99) END AS p99_min,
+       max(lag_min) AS max_min
+FROM z GROUP BY zone_id
+"""

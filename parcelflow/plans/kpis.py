@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import as_double, baseline_eta_minutes, rate_card_cost
+from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag, rate_card_cost
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.stats import delivery_kpis as kpi_table
 from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
@@ -37,8 +37,7 @@ def outcome_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per zone whose outcome agrees with, contradicts or is unknown
     against the first-attempt flag it derives from."""
     cleaned = cleaned_deliveries(spark, data_dir)
-    expected = F.when(F.col("first_attempt_success"), F.lit("DELIVERED")).when(
-        ~F.col("first_attempt_success"), F.lit("REDELIVERY_REQUIRED"))
+    expected = outcome_from_flag("first_attempt_success")
     status = (F.when(F.col("delivery_outcome").eqNullSafe(expected) & expected.isNotNull(), "consistent")
               .when(F.col("delivery_outcome") == F.lit("UNKNOWN"), "unknown")
               .otherwise("contradicts"))
@@ -81,6 +80,16 @@ def eta_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("_err").alias("bias_min"))
 
 
+def outlier_rate_by_zone_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cleaned deliveries flagged as duration outliers per
+    standardised zone and 4-hour dispatch bucket (null keys are groups)."""
+    cleaned = cleaned_deliveries(spark, data_dir)
+    return cleaned.groupBy("zone_id", "dispatch_hour_bucket").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("is_outlier")).alias("outliers"),
+        F.avg(F.col("is_outlier").cast("double")).alias("outlier_rate"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------
 
 KPI_SELECT_SQL = """
@@ -139,3 +148,11 @@ scored AS (
 SELECT zone_id, count(*) AS n, avg(abs(err)) AS mae_min, avg(err) AS bias_min
 FROM scored GROUP BY zone_id
 """
+
+OUTLIER_RATE_BY_ZONE_BUCKET_SQL = f"""
+WITH {CLEANED_DELIVERIES_CTE}
+SELECT zone_id, dispatch_hour_bucket, count(*) AS rows,
+       count(*) FILTER (WHERE is_outlier) AS outliers,
+       avg(CAST(is_outlier AS DOUBLE)) AS outlier_rate
+FROM cleaned GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parcelflow.sources.tables import _nan_to_null
+from parcelflow.sources.tables import nan_to_null
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -43,4 +43,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
-    return _nan_to_null(df)
+    return nan_to_null(df)

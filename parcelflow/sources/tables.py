@@ -15,7 +15,7 @@ from parcelflow import schemas
 from parcelflow.session import table_path
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def nan_to_null(df: DataFrame) -> DataFrame:
     doubles = [f.name for f in df.schema.fields
                if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     if not doubles:
@@ -30,7 +30,7 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     """Read a table at ``path`` with ``schema``; a missing path raises."""
     reader = spark.read.schema(schema).format(fmt)
     df = reader.load(path)
-    return _nan_to_null(df.select([f.name for f in schema.fields]))
+    return nan_to_null(df.select([f.name for f in schema.fields]))
 
 
 def read_delivery_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelflow import schemas
 from parcelflow.functions.columns import day_start, strip_white_space
 from parcelflow.sources.latest_table import LatestRecordTable
-from parcelflow.sources.tables import _nan_to_null
+from parcelflow.sources.tables import nan_to_null
 
 REPLAY_WATERMARK = "2 days"
 
@@ -30,7 +30,7 @@ def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     stream = (spark.readStream.schema(schemas.RAW_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    return _nan_to_null(stream)
+    return nan_to_null(stream)
 
 
 def without_replays(stream: DataFrame, delay: str = REPLAY_WATERMARK) -> DataFrame:

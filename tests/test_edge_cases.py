@@ -8,11 +8,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from parcelflow.functions.columns import duration_minutes, round_half_even, strip_white_space
+from parcelflow.functions.columns import (duration_minutes, outcome_from_flag, padded_id,
+                                          round_half_even, strip_white_space)
 from parcelflow.operators import charts, cleaning, quality, ranking, routing, stats
 from parcelflow.operators.models import zscore
 from parcelflow.operators.quantiles import exact_quantiles
@@ -239,3 +237,9 @@ def test_null_profile_counts_only_nulls(spark):
     df = spark.createDataFrame([("", None), (" ", 1.0), (None, 2.0)], "s string, x double")
     got = {r["column_name"]: r["null_count"] for r in quality.null_counts(df).collect()}
     assert got == {"s": 1, "x": 1}
+
+
+def test_labels_from_numbers_and_flags(spark):
+    df = spark.createDataFrame([(7, True), (123456, False), (None, None)], "n long, ok boolean")
+    got = [tuple(r) for r in df.select(padded_id("D", "n", 5), outcome_from_flag("ok")).collect()]
+    assert got == [("D00007", "DELIVERED"), ("D123456", "REDELIVERY_REQUIRED"), (None, None)]
