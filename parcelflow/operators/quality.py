@@ -45,15 +45,19 @@ def distinct_count(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.agg(F.count_distinct(F.col(column)).cast("long").alias(name))
 
 
-def _long_nulls(df: DataFrame, stage: str) -> DataFrame:
-    return null_counts(df).select(
-        F.lit(stage).alias("stage"), F.lit("nulls").alias("metric"),
-        "column_name", F.col("null_count").cast("long").alias("value"))
-
-
-def _metric(df: DataFrame, stage: str, metric: str, column: str, value_col: str) -> DataFrame:
-    return df.select(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"),
-                     F.lit(column).alias("column_name"), F.col(value_col).cast("long").alias("value"))
+def _stage_profile(df: DataFrame, stage: str, counts: list, rows: list[tuple[str, str, str]]) -> DataFrame:
+    """One aggregate pass over ``df``: the named counts plus a null count per
+    column, unpivoted to (stage, metric, column_name, value); columns without
+    nulls are left out."""
+    columns = df.columns
+    wide = df.agg(*counts, *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns])
+    entries = [F.struct(F.lit(metric).alias("metric"), F.lit(column).alias("column_name"),
+                        F.col(src).cast("long").alias("value")) for metric, column, src in rows]
+    entries += [F.struct(F.lit("nulls").alias("metric"), F.lit(c).alias("column_name"),
+                         F.col(f"_null_{c}").cast("long").alias("value")) for c in columns]
+    long = wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    return long.where((F.col("metric") != "nulls") | (F.col("value") > 0)).select(
+        F.lit(stage).alias("stage"), "metric", "column_name", "value")
 
 
 def quality_report(raw: DataFrame | None, cleaned: DataFrame | None,
@@ -61,29 +65,26 @@ def quality_report(raw: DataFrame | None, cleaned: DataFrame | None,
                    flag: str = "is_outlier") -> DataFrame:
     """Long (stage, metric, column_name, value) table.
 
-    'before' over ``raw``: rows, nulls per column, duplicate ids, distinct
-    labels. 'after' over ``cleaned``: rows, outliers, nulls per column.
+    'before' over ``raw``: rows, nulls per column, duplicate ids (a null id
+    is one group of its own), distinct labels. 'after' over ``cleaned``:
+    rows, outliers, nulls per column. Each stage is a single aggregate pass.
     Either side may be None to report only the other stage.
     """
     parts = []
     if raw is not None:
-        counts = raw.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.col(label)).alias("labels"))
-        parts += [
-            _metric(counts, "before", "rows", "*", "rows"),
-            _long_nulls(raw, "before"),
-            _metric(duplicate_key_rows(raw, key), "before", "duplicate_ids", key, "duplicate_ids"),
-            _metric(counts, "before", "distinct_labels", label, "labels"),
+        counts = [
+            F.count(F.lit(1)).alias("_rows"),
+            (F.count(F.lit(1)) - F.count_distinct(F.col(key))
+             - F.max(F.when(F.col(key).isNull(), 1).otherwise(0))).alias("_dups"),
+            F.count_distinct(F.col(label)).alias("_labels"),
         ]
+        parts.append(_stage_profile(raw, "before", counts, [
+            ("rows", "*", "_rows"), ("duplicate_ids", key, "_dups"),
+            ("distinct_labels", label, "_labels")]))
     if cleaned is not None:
-        counts = cleaned.agg(F.count(F.lit(1)).alias("rows"),
-                             F.count_if(F.col(flag)).alias("outliers"))
-        parts += [
-            _metric(counts, "after", "rows", "*", "rows"),
-            _metric(counts, "after", "outliers", flag, "outliers"),
-            _long_nulls(cleaned, "after"),
-        ]
+        counts = [F.count(F.lit(1)).alias("_rows"), F.count_if(F.col(flag)).alias("_outliers")]
+        parts.append(_stage_profile(cleaned, "after", counts, [
+            ("rows", "*", "_rows"), ("outliers", flag, "_outliers")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,12 +1,16 @@
 """Daily incremental merge of the feed into a latest-record-per-delivery table.
 
-Each calendar date of ``received_at`` is one batch, applied in date order.
-Batches already recorded as applied are skipped, so a run that stopped part
-way resumes where it left off without losing or double-applying a batch.
+Each calendar date of ``received_at`` is one batch with its own delta and
+applied-batch record. Batches already recorded as applied are skipped, so a
+run that stopped part way resumes where it left off without losing or
+double-applying a batch; since keeping the latest record is order-free, the
+table is the same whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +27,43 @@ def batch_key(ts: str = "received_at") -> Column:
 
 def apply_daily_batches(feed: DataFrame, target: LatestRecordTable, ts: str = "received_at",
                         limit: int | None = None) -> list[int]:
-    """Apply every not-yet-applied arrival date of ``feed`` to ``target`` in
-    date order (at most ``limit`` of them); returns the batch ids applied.
+    """Apply every not-yet-applied arrival date of ``feed`` to ``target``
+    (the earliest ``limit`` of them when given); returns the batch ids.
 
-    The batch list has one entry per calendar date, so it is small; each
-    batch is read with a pushed-down filter on its date.
+    The pending dates are found from one small distinct query (one row per
+    calendar date). All pending batches are then merged in a single job:
+    each date's rows form their own delta, exactly as if the dates had been
+    applied one after another, so a backlog costs one pass, not one per day.
     """
     keyed = feed.withColumn("_batch", batch_key(ts))
-    dates = [r["_batch"] for r in keyed.select("_batch").where(F.col("_batch").isNotNull())
-             .distinct().orderBy("_batch").collect()]
+    days = sorted(r["_batch"] for r in keyed.select("_batch").where(F.col("_batch").isNotNull())
+                  .distinct().collect())
     done = target.applied_batches()
-    applied = []
-    for d in dates:
-        if d in done:
-            continue
-        if limit is not None and len(applied) >= limit:
-            break
-        target.apply(keyed.where(F.col("_batch") == d).drop("_batch"), d)
-        applied.append(d)
-    return applied
+    pending = [d for d in days if d not in done]
+    if limit is not None:
+        pending = pending[:limit]
+    if not pending:
+        return []
+    lo = datetime.datetime.strptime(str(pending[0]), "%Y%m%d").date()
+    hi = datetime.datetime.strptime(str(pending[-1]), "%Y%m%d").date()
+    rows = keyed.where(arrival_between(lo, hi, ts) & F.col("_batch").isin(pending))
+    target.apply_many(rows, "_batch")
+    return pending
+
+
+def arrival_between(first: datetime.date, last: datetime.date, ts: str = "received_at") -> Column:
+    """Rows that arrived from ``first`` through ``last`` (whole days): a
+    half-open range on the raw timestamp that Parquet scans can use to skip
+    row groups."""
+    start = f"{first.isoformat()} 00:00:00"
+    end = f"{(last + datetime.timedelta(days=1)).isoformat()} 00:00:00"
+    return ((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+            & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
+
+
+def arrival_range(day: datetime.date, ts: str = "received_at") -> Column:
+    """Rows that arrived on ``day``."""
+    return arrival_between(day, day, ts)
 
 
 def latest_delivery_table(spark: SparkSession, path: str) -> LatestRecordTable:

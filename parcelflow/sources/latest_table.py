@@ -7,8 +7,8 @@ any grouping and still hold the same rows. Layout under ``path``:
 - ``deltas/batch_id=<id>``: the latest record per key within one batch. A
   batch is written with a partition overwrite, so applying it again after a
   stop replaces its own output instead of adding to it.
-- ``applied/batch_id=<id>``: one marker row per batch, written only after
-  its delta; the record of applied batches used on restart.
+- ``applied/batch_id=<id>``: one marker per batch, written only after its
+  delta; the record of applied batches used on restart.
 - ``snapshots/upto=<id>``: a compaction of every batch up to ``<id>``.
 
 Each batch costs a write of its own size; reading merges the newest
@@ -18,7 +18,7 @@ snapshot with later deltas in one shuffle on the key.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.operators.cleaning import keep_latest
@@ -53,9 +53,29 @@ class LatestRecordTable:
         delta = self._latest(batch)
         delta.write.mode("overwrite").parquet(f"{self.path}/deltas/batch_id={int(batch_id)}")
         # Written last: a batch without its marker is simply applied again.
-        marker = self.spark.read.parquet(f"{self.path}/deltas/batch_id={int(batch_id)}").agg(
-            F.count(F.lit(1)).alias("rows"))
-        marker.write.mode("overwrite").parquet(f"{self.path}/applied/batch_id={int(batch_id)}")
+        self._mark(self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id")))
+
+    def apply_many(self, rows: DataFrame, batch_col: str) -> None:
+        """Merge several batches in one job: ``rows`` carries each row's
+        batch id in ``batch_col``. Each batch's delta is written as its own
+        partition with a dynamic partition overwrite (the job commits all of
+        them or none), then the markers of those batches are written."""
+        w = Window.partitionBy(batch_col, self.key).orderBy(
+            F.col(self.ts).desc_nulls_first(), F.col(self.tie).desc())
+        delta = (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                 .select(*self.columns, F.col(batch_col).cast("long").alias("batch_id")))
+        # Range-partitioning on (batch, key) gives each task a contiguous run
+        # of batches, so the write makes about one file per task and batch.
+        (delta.repartitionByRange("batch_id", self.key)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.path}/deltas"))
+        self._mark(rows.select(F.col(batch_col).cast("long").alias("batch_id")).distinct())
+
+    def _mark(self, batch_ids: DataFrame) -> None:
+        """Record batches as applied: one marker folder per batch id."""
+        (batch_ids.withColumn("applied", F.lit(True)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(f"{self.path}/applied"))
 
     def _snapshot(self) -> tuple[int | None, DataFrame | None]:
         snaps = self._read("snapshots")
@@ -95,8 +115,7 @@ class LatestRecordTable:
             return
         upto = max(applied)
         self.read().write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}").agg(
-            F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        self.spark.range(1).select(F.lit(True).alias("done")).write.mode("overwrite").parquet(
             f"{self.path}/snapshots_done/upto={upto}")
 
     def _schema(self):

@@ -4,6 +4,7 @@ brute force), k-means fixed points, model quality and restart safety."""
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import math
 
@@ -182,6 +183,8 @@ def test_incremental_merge_restart_and_regrouping(spark, small_dir):
     # A stop after a batch's delta but before its marker: the batch is redone.
     day = first[-1]
     target.apply(feed.where(incremental.batch_key() == day), day)
+    assert feed.where(incremental.batch_key() == day).count() == feed.where(
+        incremental.arrival_range(datetime.datetime.strptime(str(day), "%Y%m%d").date())).count()
     incremental.apply_daily_batches(feed, target)
     assert sorted(map(tuple, target.read().collect())) == expected
     target.compact()
