@@ -18,22 +18,3 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small
-
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Broadcast a global aggregate. A grouping-free aggregate has exactly
-    one row, so its size bound is proven by construction."""
-    return F.broadcast(df)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL, keeping one copy of
-    each key column (taken from the left side)."""
-    renamed = right.select([F.col(c).alias(f"__r_{c}") if c in keys else F.col(c)
-                            for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])

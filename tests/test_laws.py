@@ -9,7 +9,6 @@ import itertools
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
