@@ -243,3 +243,21 @@ def test_labels_from_numbers_and_flags(spark):
     df = spark.createDataFrame([(7, True), (123456, False), (None, None)], "n long, ok boolean")
     got = [tuple(r) for r in df.select(padded_id("D", "n", 5), outcome_from_flag("ok")).collect()]
     assert got == [("D00007", "DELIVERED"), ("D123456", "REDELIVERY_REQUIRED"), (None, None)]
+
+
+@pytest.mark.parametrize("in_memory_limit", [0, 1_000_000], ids=["distributed", "in_memory"])
+def test_global_quantiles_without_keys(spark, in_memory_limit):
+    rng = np.random.default_rng(8)
+    vals = rng.exponential(10.0, 3001)
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double").repartition(6)
+    got = exact_quantiles(df, [], "v", {"q": 0.37}, in_memory_limit=in_memory_limit).first()
+    assert got["n"] == len(vals)
+    assert math.isclose(got["q"], float(np.quantile(vals, 0.37)), rel_tol=1e-12)
+
+
+def test_sample_larger_than_table_takes_every_row(spark, monkeypatch):
+    from parcelflow.operators import sampling
+    df = spark.createDataFrame([(i,) for i in range(50)], "k long")
+    monkeypatch.setattr(sampling, "SMALL_SAMPLE_ROWS", 0)
+    flagged = sampling.flag_sample(df, ["k"], 80, 3, "_s", bits=4)
+    assert flagged.where("_s").count() == 50 and flagged.count() == 50
