@@ -34,10 +34,24 @@ def global_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index
     return out.withColumn(name, (F.col("_off") + F.col("_l")).cast("long")).drop("_p", "_l", "_off")
 
 
-def ordinal_codes(df: DataFrame, label: str, code: str = "code", null_code: int = -1) -> DataFrame:
+# Up to this many distinct values, one window over the distinct values is used.
+SMALL_DOMAIN_ROWS = 100_000
+
+
+def ordinal_codes(df: DataFrame, label: str, code: str = "code", null_code: int = -1,
+                  small_domain_rows: int = SMALL_DOMAIN_ROWS) -> DataFrame:
     """One row per distinct value of ``label`` with its 0-based position in
-    sorted (Unicode code point) order; null gets ``null_code``."""
+    sorted (Unicode code point) order; null gets ``null_code``.
+
+    The distinct values are counted first: a small domain is numbered by one
+    window over at most ``small_domain_rows`` rows; a larger one by
+    :func:`global_row_index`.
+    """
     labels = df.select(label).distinct()
-    known = global_row_index(labels.where(F.col(label).isNotNull()), [label], code)
+    values = labels.where(F.col(label).isNotNull())
+    if values.limit(small_domain_rows + 1).count() <= small_domain_rows:
+        known = values.withColumn(code, F.row_number().over(Window.orderBy(label)) - F.lit(1))
+    else:
+        known = global_row_index(values, [label], code)
     unknown = labels.where(F.col(label).isNull()).select(label, F.lit(null_code).cast("long").alias(code))
     return known.unionByName(unknown).withColumn(code, F.col(code).cast("int"))

@@ -195,9 +195,11 @@ def test_zscore_population_std_and_constant(spark):
     assert [r["c_z"] for r in out] == [0.0] * 4
 
 
-def test_ordinal_codes(spark):
+@pytest.mark.parametrize("small_domain_rows", [0, 100], ids=["ranked", "window"])
+def test_ordinal_codes(spark, small_domain_rows):
     df = spark.createDataFrame([("North",), ("N. x",), (None,), ("East",), ("North",)], "z string")
-    got = {r["z"]: r["code"] for r in ranking.ordinal_codes(df, "z").collect()}
+    got = {r["z"]: r["code"] for r in
+           ranking.ordinal_codes(df, "z", small_domain_rows=small_domain_rows).collect()}
     assert got == {"North": 2, "N. x": 1, None: -1, "East": 0}
 
 
