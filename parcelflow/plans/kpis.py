@@ -7,7 +7,7 @@ start is ignored because dispatch can begin before the window opens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag, rate_card_cost
@@ -90,6 +90,28 @@ def outlier_rate_by_zone_bucket(spark: SparkSession, data_dir: str) -> DataFrame
         F.avg(F.col("is_outlier").cast("double")).alias("outlier_rate"))
 
 
+def zone_day_kpi_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per standardised zone and dispatch date: deliveries, on-time count and
+    the trailing on-time rate over that date and the six earlier dates
+    present for the zone (on-time deliveries over deliveries with both times
+    known); null until seven dates are present.
+
+    The window is partitioned by zone over one row per zone and date, so each
+    partition is bounded by the calendar, not by the data volume.
+    """
+    cleaned = cleaned_deliveries(spark, data_dir).where(F.col("dispatch_time").isNotNull())
+    known = F.col("delivered_time").isNotNull() & F.col("promised_window_end").isNotNull()
+    daily = cleaned.groupBy("zone_id", F.to_date("dispatch_time").alias("date")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(known & (F.col("delivered_time") <= F.col("promised_window_end"))).alias("on_time"),
+        F.count_if(known).alias("with_promise"))
+    w = Window.partitionBy("zone_id").orderBy("date").rowsBetween(-(days - 1), 0)
+    full = F.count(F.lit(1)).over(w) == days
+    rate = F.sum("on_time").over(w) / F.sum("with_promise").over(w)
+    return daily.select("zone_id", "date", "deliveries", "on_time",
+                        F.when(full & (F.sum("with_promise").over(w) > 0), rate).alias("trailing_on_time_rate"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------
 
 KPI_SELECT_SQL = """
@@ -156,3 +178,19 @@ SELECT zone_id, dispatch_hour_bucket, count(*) AS rows,
        avg(CAST(is_outlier AS DOUBLE)) AS outlier_rate
 FROM cleaned GROUP BY 1, 2
 """
+
+ZONE_DAY_KPI_TREND_SQL = f"""
+WITH {CLEANED_DELIVERIES_CTE},
+daily AS (
+  SELECT zone_id, CAST(dispatch_time AS DATE) AS date, count(*) AS deliveries,
+         count(*) FILTER (WHERE delivered_time IS NOT NULL AND promised_window_end IS NOT NULL
+                          AND delivered_time <= promised_window_end) AS on_time,
+         count(*) FILTER (WHERE delivered_time IS NOT NULL AND promised_window_end IS NOT NULL)
+           AS with_promise
+  FROM cleaned WHERE dispatch_time IS NOT NULL GROUP BY 1, 2)
+SELECT zone_id, date, deliveries, on_time,
+       CASE WHEN count(*) OVER w = 7 AND sum(with_promise) OVER w > 0
+            THEN sum(on_time) OVER w / sum(with_promise) OVER w END AS trailing_on_time_rate
+FROM daily
+WINDOW w AS (PARTITION BY zone_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
