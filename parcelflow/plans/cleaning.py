@@ -35,24 +35,29 @@ class CleaningRun:
     cleaned: DataFrame   # after stage 6: the 19-column cleaned table
 
     def audit(self) -> DataFrame:
-        """What each stage removed, flagged or changed, as (metric, value)."""
+        """What each stage removed, flagged or changed, as (metric, value).
+
+        Stages 1-2 keep every row, so the rows entering deduplication are the
+        raw rows minus those dropped for a missing promised end; nothing
+        before the checkpoint is recomputed.
+        """
         raw_counts = self.raw.agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("promised_window_end").isNull()).alias("dropped_missing_promise"))
-        kept_counts = self.kept.agg(F.count(F.lit(1)).alias("_kept"))
         before = self.flagged.agg(F.count_distinct("zone_id").alias("labels_before"))
         after = self.cleaned.agg(
             F.count(F.lit(1)).alias("rows_out"),
             F.count_if(F.col("is_outlier")).alias("outliers_flagged"),
             F.count_distinct("zone_id").alias("labels_after"))
+        out = after.select(F.struct(*after.columns).alias("_a")).scalar()
         wide = raw_counts.select(
             "rows_in", "dropped_missing_promise",
-            (kept_counts.select("_kept").scalar() - after.select("rows_out").scalar())
+            (F.col("rows_in") - F.col("dropped_missing_promise") - out["rows_out"])
             .alias("duplicates_removed"),
-            after.select("outliers_flagged").scalar().alias("outliers_flagged"),
+            out["outliers_flagged"].alias("outliers_flagged"),
             before.select("labels_before").scalar().alias("labels_before"),
-            after.select("labels_after").scalar().alias("labels_after"),
-            after.select("rows_out").scalar().alias("rows_out"))
+            out["labels_after"].alias("labels_after"),
+            out["rows_out"].alias("rows_out"))
         metrics = ["rows_in", "dropped_missing_promise", "duplicates_removed",
                    "outliers_flagged", "labels_before", "labels_after", "rows_out"]
         return wide.select(*[F.col(m).cast("long").alias(m) for m in metrics]).unpivot(
