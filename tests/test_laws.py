@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
+from parcelflow.functions.columns import duration_minutes
 from parcelflow.operators import sampling
 from parcelflow.plans import (analysis, cleaning, defects, exploration, incremental, modelling,
                               routing)
@@ -205,3 +206,37 @@ def test_csv_round_trip_keeps_padded_labels(spark, odd_dir):
     cleaned = cleaned.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in strings})
     diff = cleaned.select(schemas.CLEANED_NAMES).exceptAll(back.select(schemas.CLEANED_NAMES))
     assert diff.count() == 0 and back.count() == cleaned.count()
+
+
+def test_duration_outliers_and_label_variants_laws(spark, small_dir):
+    base = defects.clean_base(spark, small_dir)
+    timed = base.where(F.col("dispatch_time").isNotNull())
+    rows = timed.count()
+    m_short = sampling.per_2000(rows, defects.ONE_MINUTE_DURATIONS)
+    m_long = sampling.per_2000(rows, defects.BREAKDOWN_DURATIONS)
+    out = defects.inject_duration_outliers(spark, small_dir)
+    joined = out.alias("o").join(timed.alias("b"), "delivery_id")
+    minutes = duration_minutes("o.dispatch_time", "o.delivered_time")
+    assert out.count() == rows
+    assert joined.where(minutes == 420).count() >= m_long
+    changed = joined.where(~F.col("o.delivered_time").eqNullSafe(F.col("b.delivered_time"))).count()
+    assert changed <= m_short + m_long
+    # Standardising the corrupted labels gives the clean labels back.
+    aliases = DeliveryTables(spark, small_dir).aliases()
+    corrupted = defects.inject_label_variants(spark, small_dir)
+    restored = cleaning.ops.standardize_labels(corrupted, aliases)
+    diff = restored.join(base.select("delivery_id", F.col("zone_id").alias("clean")), "delivery_id")
+    assert diff.where(~F.col("zone_id").eqNullSafe(F.col("clean"))).count() == 0
+    assert corrupted.join(base.select("delivery_id", F.col("zone_id").alias("clean")), "delivery_id") \
+        .where(~F.col("zone_id").eqNullSafe(F.col("clean"))).count() > 0
+
+
+def test_report_jobs_write_every_table(spark, small_dir):
+    listing = {r["table"]: r["rows"] for r in analysis.analysis_report(spark, small_dir).collect()}
+    assert listing["summary_statistics"] == 5 and listing["correlation_matrix"] == 25
+    assert listing["delivery_time_histogram"] == 30 and listing["delivery_time_density"] == 200
+    assert listing["distance_time_points"] == analysis.distance_time_points(spark, small_dir).count()
+    assert listing["cost_trend"] == analysis.cost_trend(spark, small_dir).count()
+    planning = {r["table"]: r["rows"] for r in modelling.planning_run(spark, small_dir).collect()}
+    assert planning["busiest_van_day_route"] == 1 and planning["eta_mean_absolute_error"] == 1
+    assert planning["zone_clusters"] == exploration.zone_features(spark, small_dir).count()
