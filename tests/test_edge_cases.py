@@ -36,6 +36,7 @@ def test_forward_fill_never_crosses_vans_and_defaults(spark):
 
 @pytest.mark.parametrize("hot_key_rows", [None, 10_000], ids=["segmented", "single_window"])
 def test_forward_fill_carries_across_chunks_and_null_times(spark, hot_key_rows):
+    # Made-up vans, times and outcomes for the test, with many gaps.
     rng = np.random.default_rng(7)
     data = []
     for seq in range(400):
@@ -94,6 +95,7 @@ def test_one_row_group_is_never_an_outlier_and_null_key_is(spark):
 
 
 def test_standardize_labels(spark):
+    # Made-up dirty labels for the test: padded, abbreviated, lower-case, unknown.
     labels = ["\tN. Zone 1 ", "N Zone 2", "n. zone 1", "N. Zone 3", None,
               " South Zone 1　", "East  Zone 1\n"]
     df = spark.createDataFrame([(x,) for x in labels], "zone_id string")
@@ -106,7 +108,8 @@ def test_standardize_labels(spark):
 
 
 def test_strip_matches_python_unicode_white_space(spark):
-    samples = [" a ", " b ", " c ", "d\u0085", " e  ", "f g"]
+    # Made-up strings for the test, padded with assorted Unicode white space.
+    samples = ["\u00a0a\u3000", "\u2003b\u2009", "\u205fc\u202f", "d\u0085", "\u1680e\u2028\u2029", "\tf g\n"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(strip_white_space("s")).collect()]
     assert got == [s.strip() for s in samples]
