@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow import schemas
 from parcelflow.functions.columns import day_start, strip_white_space
+from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.sources.latest_table import LatestRecordTable
 from parcelflow.sources.tables import nan_to_null
 
@@ -47,9 +48,9 @@ def without_replays(stream: DataFrame, delay: str = REPLAY_WATERMARK) -> DataFra
 def standardized_zone(stream: DataFrame, aliases: DataFrame, label: str = "zone_id",
                       out: str = "zone") -> DataFrame:
     """Trimmed label with aliases replaced, via a stream-static join against
-    the (small, broadcast) alias table."""
-    mapping = F.broadcast(aliases.select(F.col("alias").alias("_alias"),
-                                         F.col("zone_id").alias("_canonical")))
+    the alias table (broadcast after its size is checked)."""
+    mapping = broadcast_if_small(aliases.select(F.col("alias").alias("_alias"),
+                                                F.col("zone_id").alias("_canonical")))
     stripped = stream.withColumn("_stripped", strip_white_space(label))
     joined = stripped.join(mapping, F.col("_stripped") == F.col("_alias"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_canonical"), F.col("_stripped"))).drop(
