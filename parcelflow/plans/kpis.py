@@ -33,6 +33,14 @@ def delivery_kpis_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_table(cleaned, ["zone_id", F.to_date("dispatch_time").alias("date")])
 
 
+def depot_week_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPIs per depot and dispatch week (weeks start on Monday); a null
+    dispatch time forms its own week."""
+    cleaned = cleaned_deliveries(spark, data_dir)
+    week = F.to_date(F.date_trunc("week", F.col("dispatch_time")))
+    return kpi_table(cleaned, ["depot_id", week.alias("week_start")])
+
+
 def outcome_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per zone whose outcome agrees with, contradicts or is unknown
     against the first-attempt flag it derives from."""
@@ -194,3 +202,7 @@ SELECT zone_id, date, deliveries, on_time,
 FROM daily
 WINDOW w AS (PARTITION BY zone_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+DEPOT_WEEK_KPIS_SQL = (
+    f"WITH {CLEANED_DELIVERIES_CTE} SELECT depot_id, CAST(date_trunc('week', dispatch_time) AS DATE) "
+    f"AS week_start, {KPI_SELECT_SQL} FROM cleaned GROUP BY 1, 2")
