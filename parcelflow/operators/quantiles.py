@@ -26,6 +26,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.session import saved
+
 APPROX_ACCURACY = 10_000
 # Up to this many distinct (group, value) pairs in total, Spark's exact
 # ``percentile`` over the pre-counted pairs is used: its buffers then hold at
@@ -70,9 +72,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         if pairs <= 0.8 * in_memory_limit:
             return _bounded_percentiles(counts, keys, probs)
 
-    ranged = (counts.repartitionByRange(*keys, "_v")
-              .withColumn("_p", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = saved(counts.repartitionByRange(*keys, "_v")
+                   .withColumn("_p", F.spark_partition_id()))
 
     slice_w = Window.partitionBy("_p", *keys).orderBy("_v")
     local = ranged.withColumn(

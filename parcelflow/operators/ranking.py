@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.session import saved
+
 
 def global_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index") -> DataFrame:
     """Add a 0-based position of each row in ``order`` (ascending; nulls first).
@@ -21,9 +23,7 @@ def global_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index
     Ties in ``order`` are numbered in an unspecified but fixed order.
     """
     order = list(order)
-    ranged = (df.repartitionByRange(*order)
-              .withColumn("_p", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = saved(df.repartitionByRange(*order).withColumn("_p", F.spark_partition_id()))
     local = ranged.withColumn(
         "_l", F.row_number().over(Window.partitionBy("_p").orderBy(*order)) - F.lit(1))
     per_part = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_pc"))

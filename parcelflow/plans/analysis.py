@@ -17,7 +17,7 @@ from parcelflow.operators import charts
 from parcelflow.operators.cleaning import fill_with_median
 from parcelflow.operators.quantiles import approx_quantiles, exact_quantiles
 from parcelflow.operators.stats import describe, pearson_matrix, trailing_mean
-from parcelflow.session import work_path
+from parcelflow.session import saved, work_path
 from parcelflow.sources.csv_io import read_csv_declared, write_csv
 from parcelflow.sources.tables import DeliveryTables
 
@@ -161,7 +161,7 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written.
     """
     out = work_path(spark, "analysis_report")
-    filled = filled_extract(spark, data_dir).checkpoint(eager=True)
+    filled = saved(filled_extract(spark, data_dir))
     write_csv(filled, f"{out}/filled_extract")
     summary = summary_table(filled)
     write_summary_csv(summary, f"{out}/summary_stats")

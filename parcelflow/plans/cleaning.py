@@ -20,7 +20,7 @@ from parcelflow import schemas
 from parcelflow.functions.columns import EDGE_WHITE_SPACE_PATTERN
 from parcelflow.operators import cleaning as ops
 from parcelflow.operators.quality import quality_report
-from parcelflow.session import work_path
+from parcelflow.session import saved, work_path
 from parcelflow.sources.csv_io import read_csv_declared, write_csv
 from parcelflow.sources.tables import DeliveryTables, read_declared
 
@@ -81,7 +81,7 @@ def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = F
                               chunk_minutes=chunk_minutes)
     filled = ops.fill_with_median(filled, "package_weight_kg", source=raw)
     kept = ops.drop_missing(filled, ["promised_window_end"])
-    deduped = ops.with_duration_and_bucket(ops.keep_latest(kept)).checkpoint(eager=True)
+    deduped = saved(ops.with_duration_and_bucket(ops.keep_latest(kept)))
     flagged = ops.flag_outliers(deduped)
     cleaned = ops.standardize_labels(flagged, aliases).select(schemas.CLEANED_NAMES)
     return CleaningRun(raw=raw, kept=kept, flagged=flagged, cleaned=cleaned)
@@ -152,7 +152,7 @@ def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deduped_with_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _tables(spark, data_dir).feed()
-    return ops.with_duration_and_bucket(ops.keep_latest(raw)).checkpoint(eager=True)
+    return saved(ops.with_duration_and_bucket(ops.keep_latest(raw)))
 
 
 def attach_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

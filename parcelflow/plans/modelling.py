@@ -14,7 +14,7 @@ from parcelflow.operators.sampling import flag_sample
 from parcelflow.operators.stats import group_features
 from parcelflow.plans import exploration, routing
 from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
-from parcelflow.session import work_path
+from parcelflow.session import saved, work_path
 from parcelflow.sources.tables import DeliveryTables
 
 FEATURES = ["avg_daily_volume", "avg_duration", "failed_attempt_rate"]
@@ -38,7 +38,7 @@ def zone_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """K-means (k = 3, seed 42) on standardised raw-label zone features."""
     raw = _feed(spark, data_dir).withColumn("duration_min", duration_minutes())
-    feats = group_features(raw, "zone_id").checkpoint(eager=True)
+    feats = saved(group_features(raw, "zone_id"))
     scaled = zscore(feats, FEATURES)
     labelled = kmeans_labels(scaled, [f"{c}_z" for c in FEATURES], k)
     return labelled.select("zone_id", *FEATURES, "cluster").orderBy("cluster", "zone_id")
@@ -50,7 +50,7 @@ def van_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     cleaned = cleaned_deliveries(spark, data_dir).where(
         ~F.col("is_outlier") & F.col("van_id").isNotNull())
     feats = group_features(cleaned, "van_id", id_col="van_id", volume_name="deliveries")
-    feats = feats.checkpoint(eager=True)
+    feats = saved(feats)
     cols = ["deliveries", "avg_duration", "failed_attempt_rate"]
     labelled = kmeans_labels(zscore(feats, cols), [f"{c}_z" for c in cols], k)
     return labelled.select("van_id", F.col("deliveries").cast("long"), "avg_duration",
@@ -82,7 +82,7 @@ class EtaModel:
     """The fitted delivery-time model with its training and test rows."""
 
     def __init__(self, spark: SparkSession, data_dir: str, max_iter: int = 40):
-        rows = split_rows(modelling_rows(_feed(spark, data_dir))).checkpoint(eager=True)
+        rows = saved(split_rows(modelling_rows(_feed(spark, data_dir))))
         self.rows = rows
         self.train = rows.where(~F.col("is_test"))
         self.test = rows.where(F.col("is_test"))

@@ -79,6 +79,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def saved(df):
+    """Checkpoint ``df`` into the shared checkpoint folder (eagerly) and
+    return the saved copy: lineage is cut, and a lost executor's work is
+    read back instead of recomputed."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for job outputs.
 
