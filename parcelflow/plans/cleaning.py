@@ -87,16 +87,20 @@ def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = F
     return CleaningRun(raw=raw, kept=kept, flagged=flagged, cleaned=cleaned)
 
 
-def write_cleaning_outputs(run: CleaningRun, out_dir: str) -> dict[str, str]:
-    """Write the 'before' quality report and the cleaned table under
-    ``out_dir``, replacing earlier output. Returns the paths used, including
-    those for the 'after' report and the audit, which are written from the
-    saved table."""
+def run_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The cleaning job as deployed: read the feed with its declared schema,
+    write the 'before' quality report, the cleaned table, the 'after' report
+    (from the saved table) and the per-stage audit under ``out_dir``, each
+    replacing earlier output. Returns the paths written."""
     paths = {"cleaned": f"{out_dir}/cleaned", "quality": f"{out_dir}/quality_report",
              "audit": f"{out_dir}/audit"}
-    run.quality().where(F.col("stage") == "before").write.mode("overwrite").parquet(
-        paths["quality"] + "/stage=before")
+    run = cleaning_run(spark, data_dir)
+    quality_report(run.raw, None).write.mode("overwrite").parquet(paths["quality"] + "/stage=before")
     run.cleaned.write.mode("overwrite").parquet(paths["cleaned"])
+    saved_table = read_declared(spark, paths["cleaned"], schemas.CLEANED_SCHEMA)
+    quality_report(None, saved_table).write.mode("overwrite").parquet(paths["quality"] + "/stage=after")
+    CleaningRun(raw=run.raw, kept=run.kept, flagged=run.flagged, cleaned=saved_table).audit() \
+        .write.mode("overwrite").parquet(paths["audit"])
     return paths
 
 
@@ -189,21 +193,11 @@ def standardize_zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole cleaning job and return the cleaned table as written.
-
-    Writes the 'before' quality report and the cleaned table (overwriting)
-    to a fresh folder under the shared checkpoint folder, then reads the
-    table back with its declared schema.
-    """
-    run = cleaning_run(spark, data_dir)
-    out_dir = work_path(spark, "clean_deliveries")
-    paths = write_cleaning_outputs(run, out_dir)
-    cleaned = read_declared(spark, paths["cleaned"], schemas.CLEANED_SCHEMA)
-    after = quality_report(None, cleaned)
-    after.write.mode("overwrite").parquet(paths["quality"] + "/stage=after")
-    CleaningRun(raw=run.raw, kept=run.kept, flagged=run.flagged, cleaned=cleaned).audit() \
-        .write.mode("overwrite").parquet(paths["audit"])
-    return cleaned
+    """Run the whole cleaning job into a fresh folder under the shared
+    checkpoint folder and return the cleaned table as written, read back
+    with its declared schema."""
+    paths = run_cleaning_job(spark, data_dir, work_path(spark, "clean_deliveries"))
+    return read_declared(spark, paths["cleaned"], schemas.CLEANED_SCHEMA)
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

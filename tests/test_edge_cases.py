@@ -266,3 +266,25 @@ def test_sample_larger_than_table_takes_every_row(spark, monkeypatch):
     monkeypatch.setattr(sampling, "SMALL_SAMPLE_ROWS", 0)
     flagged = sampling.flag_sample(df, ["k"], 80, 3, "_s", bits=4)
     assert flagged.where("_s").count() == 50 and flagged.count() == 50
+
+
+def test_missing_feed_is_an_error_not_an_empty_table(spark):
+    from pyspark.errors import AnalysisException
+    from parcelflow.session import work_path
+    from parcelflow.sources.tables import read_delivery_feed
+    with pytest.raises(AnalysisException):
+        read_delivery_feed(spark, work_path(spark, "no_such_table"))
+
+
+def test_feed_keeps_declared_types_and_turns_nan_into_null(spark):
+    from parcelflow import schemas
+    from parcelflow.session import work_path
+    from parcelflow.sources.tables import read_delivery_feed
+    row = {name: None for name in schemas.RAW_NAMES}
+    row.update(delivery_id="D1", record_seq=1, distance_km=float("nan"), transport_cost=20.0)
+    path = work_path(spark, "nan_feed")
+    spark.createDataFrame([row], schemas.RAW_SCHEMA).write.parquet(path)
+    back = read_delivery_feed(spark, path)
+    assert back.schema == schemas.RAW_SCHEMA
+    r = back.first()
+    assert r["distance_km"] is None and r["transport_cost"] == 20.0

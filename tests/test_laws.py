@@ -240,3 +240,15 @@ def test_report_jobs_write_every_table(spark, small_dir):
     planning = {r["table"]: r["rows"] for r in modelling.planning_run(spark, small_dir).collect()}
     assert planning["busiest_van_day_route"] == 1 and planning["eta_mean_absolute_error"] == 1
     assert planning["zone_clusters"] == exploration.zone_features(spark, small_dir).count()
+
+
+def test_cleaning_job_writes_reports_and_audit(spark, small_dir):
+    paths = cleaning.run_cleaning_job(spark, small_dir, work_path(spark, "test_cleaning_job"))
+    cleaned = spark.read.parquet(paths["cleaned"])
+    report = {(r["stage"], r["metric"], r["column_name"]): r["value"]
+              for r in spark.read.parquet(paths["quality"]).collect()}
+    audit = {r["metric"]: r["value"] for r in spark.read.parquet(paths["audit"]).collect()}
+    assert report[("after", "rows", "*")] == cleaned.count() == audit["rows_out"]
+    assert report[("before", "rows", "*")] == audit["rows_in"]
+    assert report[("after", "outliers", "is_outlier")] == audit["outliers_flagged"]
+    assert audit == {r["metric"]: r["value"] for r in cleaning.cleaning_audit(spark, small_dir).collect()}
