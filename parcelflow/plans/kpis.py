@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag, rate_card_cost
 from parcelflow.operators.joins import broadcast_if_small
+from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.stats import delivery_kpis as kpi_table
 from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
 from parcelflow.sources.tables import DeliveryTables
@@ -41,6 +42,24 @@ def depot_week_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_table(cleaned, ["depot_id", week.alias("week_start")])
 
 
+def van_week_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per van and dispatch week: deliveries, first-attempt rate and on-time
+    rate, beside the fleet's median of each rate that week (exact medians
+    over the vans active in the week), to flag vans that fall behind."""
+    cleaned = cleaned_deliveries(spark, data_dir).where(
+        F.col("van_id").isNotNull() & F.col("dispatch_time").isNotNull())
+    week = F.to_date(F.date_trunc("week", F.col("dispatch_time")))
+    vans = kpi_table(cleaned, ["van_id", week.alias("week_start")]).select(
+        "van_id", "week_start", "deliveries", "first_attempt_rate", "on_time_rate")
+    medians = exact_quantiles(vans, ["week_start"], "first_attempt_rate",
+                              {"fleet_first_attempt_median": 0.5}).drop("n").join(
+        exact_quantiles(vans, ["week_start"], "on_time_rate",
+                        {"fleet_on_time_median": 0.5}).drop("n"), on="week_start", how="full")
+    return vans.join(medians, on="week_start", how="left").select(
+        "van_id", "week_start", "deliveries", "first_attempt_rate", "fleet_first_attempt_median",
+        "on_time_rate", "fleet_on_time_median")
+
+
 def outcome_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per zone whose outcome agrees with, contradicts or is unknown
     against the first-attempt flag it derives from."""
@@ -206,3 +225,17 @@ WINDOW w AS (PARTITION BY zone_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CUR
 DEPOT_WEEK_KPIS_SQL = (
     f"WITH {CLEANED_DELIVERIES_CTE} SELECT depot_id, CAST(date_trunc('week', dispatch_time) AS DATE) "
     f"AS week_start, {KPI_SELECT_SQL} FROM cleaned GROUP BY 1, 2")
+
+VAN_WEEK_RELIABILITY_SQL = f"""
+WITH {CLEANED_DELIVERIES_CTE},
+vans AS (
+  SELECT van_id, CAST(date_trunc('week', dispatch_time) AS DATE) AS week_start, {KPI_SELECT_SQL}
+  FROM cleaned WHERE van_id IS NOT NULL AND dispatch_time IS NOT NULL GROUP BY 1, 2),
+med AS (
+  SELECT week_start, quantile_cont(first_attempt_rate, 0.5) AS fleet_first_attempt_median,
+         quantile_cont(on_time_rate, 0.5) AS fleet_on_time_median
+  FROM vans GROUP BY week_start)
+SELECT v.van_id, v.week_start, v.deliveries, v.first_attempt_rate, m.fleet_first_attempt_median,
+       v.on_time_rate, m.fleet_on_time_median
+FROM vans v LEFT JOIN med m ON v.week_start = m.week_start
+"""
