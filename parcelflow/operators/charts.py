@@ -85,7 +85,9 @@ def gaussian_density(df: DataFrame, value: str, bins: int = 30, points: int = 20
     rng = value_range(df, value, bins)
     sc = as_scalars(rng)
     n, sd, lo, hi, step = sc["n"], sc["sd"], sc["lo"], sc["hi"], sc["step"]
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    bandwidth = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    # A zero bandwidth (all values equal) gives no density; null, not an error.
+    h = F.when(bandwidth != 0, bandwidth)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c")))
     spacing = (hi - lo) / F.lit(float(points - 1))
@@ -95,7 +97,7 @@ def gaussian_density(df: DataFrame, value: str, bins: int = 30, points: int = 20
         -F.pow((grid_x - F.col("v")) / h, 2) / 2.0)).alias("k"))
     sums = terms.groupBy("point", "x").agg(F.sum("k").alias("_s"))
     scale = step / (h * F.lit(math.sqrt(2.0 * math.pi)))
-    density = F.when(h.isNotNull() & (h != 0), F.col("_s") * scale)
+    density = F.when(h.isNotNull(), F.col("_s") * scale)
     return sums.select(F.col("point").cast("int"), "x", density.alias("density"))
 
 

@@ -288,3 +288,9 @@ def test_feed_keeps_declared_types_and_turns_nan_into_null(spark):
     assert back.schema == schemas.RAW_SCHEMA
     r = back.first()
     assert r["distance_km"] is None and r["transport_cost"] == 20.0
+
+
+def test_density_of_a_constant_column_is_null(spark):
+    df = spark.createDataFrame([(5.0,), (5.0,), (5.0,)], "x double")
+    rows = charts.gaussian_density(df, "x", 30, 200).collect()
+    assert len(rows) == 200 and all(r["density"] is None for r in rows)
