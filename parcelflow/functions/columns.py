@@ -58,6 +58,28 @@ def day_start(ts) -> Column:
     return F.to_date(col(ts)).cast("timestamp_ntz")
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def week_start(ts) -> Column:
+    """Monday of the timestamp's week, by date arithmetic alone (no time
+    zone is involved)."""
+    return F.date_sub(F.to_date(col(ts)), F.weekday(col(ts)))
+
+
+def ntz_as_instant(ts) -> Column:
+    """A TIMESTAMP_NTZ as the zoned instant with the same wall clock in UTC,
+    whatever the session time zone (watermarks need zoned timestamps)."""
+    epoch = F.lit(EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col(ts)))
+
+
+def instant_as_ntz(ts) -> Column:
+    """Inverse of :func:`ntz_as_instant`."""
+    epoch = F.lit(EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), epoch)
+
+
 def expected_window_start(ts="dispatch_time", opening_hour: int = 9) -> Column:
     """Start of the promised window: a fixed hour on the dispatch day."""
     return F.timestamp_add("HOUR", F.lit(opening_hour), day_start(ts))

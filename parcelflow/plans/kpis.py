@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag, rate_card_cost
+from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag, rate_card_cost, week_start
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.stats import delivery_kpis as kpi_table
@@ -38,8 +38,7 @@ def depot_week_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per depot and dispatch week (weeks start on Monday); a null
     dispatch time forms its own week."""
     cleaned = cleaned_deliveries(spark, data_dir)
-    week = F.to_date(F.date_trunc("week", F.col("dispatch_time")))
-    return kpi_table(cleaned, ["depot_id", week.alias("week_start")])
+    return kpi_table(cleaned, ["depot_id", week_start("dispatch_time").alias("week_start")])
 
 
 def van_week_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +47,7 @@ def van_week_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     over the vans active in the week), to flag vans that fall behind."""
     cleaned = cleaned_deliveries(spark, data_dir).where(
         F.col("van_id").isNotNull() & F.col("dispatch_time").isNotNull())
-    week = F.to_date(F.date_trunc("week", F.col("dispatch_time")))
-    vans = kpi_table(cleaned, ["van_id", week.alias("week_start")]).select(
+    vans = kpi_table(cleaned, ["van_id", week_start("dispatch_time").alias("week_start")]).select(
         "van_id", "week_start", "deliveries", "first_attempt_rate", "on_time_rate")
     medians = exact_quantiles(vans, ["week_start"], "first_attempt_rate",
                               {"fleet_first_attempt_median": 0.5}).drop("n").join(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow import schemas
-from parcelflow.functions.columns import day_start, strip_white_space
+from parcelflow.functions.columns import day_start, instant_as_ntz, ntz_as_instant, strip_white_space
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.sources.latest_table import LatestRecordTable
 from parcelflow.sources.tables import nan_to_null
@@ -37,10 +37,11 @@ def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 def without_replays(stream: DataFrame, delay: str = REPLAY_WATERMARK) -> DataFrame:
     """Drop records whose record_seq was already seen (replays).
 
-    Watermarks need a zoned timestamp, so the arrival time is cast for the
-    watermark only; the stored columns stay TIMESTAMP_NTZ.
+    Watermarks need a zoned timestamp, so the arrival time is mapped to the
+    instant with the same UTC wall clock for the watermark only; the stored
+    columns stay TIMESTAMP_NTZ and no session time zone is involved.
     """
-    return (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    return (stream.withColumn("_arrival", ntz_as_instant("received_at"))
             .withWatermark("_arrival", delay)
             .dropDuplicates(["record_seq", "_arrival"]).drop("_arrival"))
 
@@ -133,7 +134,7 @@ def start_zone_hour_watermarked(spark: SparkSession, source_dir: str, aliases: D
     time are discarded. Replays are removed within the same watermark.
     """
     stream = feed_stream(spark, source_dir, max_files_per_trigger).where(
-        F.col("delivered_time").isNotNull()).withColumn("_event", F.col("delivered_time").cast("timestamp"))
+        F.col("delivered_time").isNotNull()).withColumn("_event", ntz_as_instant("delivered_time"))
     stream = (stream.withWatermark("_event", lateness)
               .dropDuplicates(["record_seq", "_event"]))
     stream = standardized_zone(stream, aliases)
@@ -143,7 +144,7 @@ def start_zone_hour_watermarked(spark: SparkSession, source_dir: str, aliases: D
               .agg(F.count(F.lit(1)).alias("records"),
                    F.sum(on_time.cast("long")).alias("on_time"),
                    F.sum("transport_cost").alias("cost_total"))
-              .select("zone", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+              .select("zone", instant_as_ntz(F.col("w.start")).alias("window_start"),
                       "records", "on_time", "cost_total"))
     return (counts.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
             .outputMode("append").trigger(availableNow=True).start(out_dir))

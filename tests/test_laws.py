@@ -252,3 +252,16 @@ def test_cleaning_job_writes_reports_and_audit(spark, small_dir):
     assert report[("before", "rows", "*")] == audit["rows_in"]
     assert report[("after", "outliers", "is_outlier")] == audit["outliers_flagged"]
     assert audit == {r["metric"]: r["value"] for r in cleaning.cleaning_audit(spark, small_dir).collect()}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from helpers import same_rows
+    from parcelflow.plans import kpis
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        for fn, sql in [(kpis.depot_week_kpis, kpis.DEPOT_WEEK_KPIS_SQL),
+                        (exploration.promised_window_check, exploration.PROMISED_WINDOW_CHECK_SQL)]:
+            assert same_rows(fn(spark, odd_dir).toPandas(), duck(sql, odd_dir), 1e-7) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
