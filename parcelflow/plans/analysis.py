@@ -189,7 +189,7 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------
 
 FILLED_EXTRACT_CTE = """
 filled AS (

@@ -219,7 +219,7 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_declared(spark, path, schemas.CLEANED_SCHEMA)
 
 
-# --- reference SQL (DuckDB, over views named after the tables) -------------
+# --- equivalent SQL (DuckDB, over views named after the tables) ------------
 
 DURATION_SQL = "(epoch_us(delivered_time) - epoch_us(dispatch_time))::DOUBLE / 1000000.0 / 60.0"
 

@@ -160,7 +160,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone_id", "records", "p50_min", "p95_min", "p99_min", "max_min")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------
 
 ROUND1 = "round_even({x} * 10, 0) / 10"
 

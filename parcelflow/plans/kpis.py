@@ -137,7 +137,7 @@ def zone_day_kpi_trend(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
                         F.when(full & (F.sum("with_promise").over(w) > 0), rate).alias("trailing_on_time_rate"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------
 
 KPI_SELECT_SQL = """
 count(*) AS deliveries,

@@ -166,7 +166,7 @@ def planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------
 
 ZONE_FEATURES_SCALED_SQL = f"""
 WITH {CLEANED_DELIVERIES_CTE},

@@ -1,4 +1,4 @@
-"""Comparison helpers: run DuckDB reference SQL over the same Parquet tables."""
+"""Comparison helpers: run equivalent SQL on DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
