@@ -44,10 +44,9 @@ MOST_SHARED = 6
 VERIFY_COST = 20.0
 # Document ids that may be broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 5_000_000
-# Before the remaining pairs are listed, documents are compared with one hub
-# after another while that finds links and the list would have more than this
-# many times the rows of the shared shingles. That saves work only: whatever is left is listed in full.
-HUB_TURNS, LISTED_PER_ROW = 8, 6
+# Documents are compared with one hub after another while that finds links. It
+# saves work only: pairs that are left are all listed.
+HUB_TURNS = 6
 PROFILE_TYPE = "struct<n:int,set_key:binary,left:int,rare:array<long>,frequent:array<long>>"
 
 
@@ -154,11 +153,16 @@ def _fits(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _overlap(sizes: Column, percent: int) -> Column:
+    """Shingles that two linked documents have in common at least, given the
+    sum of their set sizes."""
+    return F.ceil(percent * sizes / F.lit(100.0 + percent) - 1e-6)
+
+
 def _asked(n_a: str, left_a: str, n_b: str, left_b: str, percent: int) -> Column:
     """Prefix shingles that linked documents share at least: the overlap that
     their sizes ask for, less what the shingles left out of a prefix can give."""
-    overlap = F.ceil(percent * (F.col(n_a) + F.col(n_b)) / F.lit(100.0 + percent) - 1e-6)
-    return overlap - F.greatest(left_a, left_b)
+    return _overlap(F.col(n_a) + F.col(n_b), percent) - F.greatest(left_a, left_b)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -190,21 +194,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     # A rare shingle matters only if another document has it too. Frequent ones
     # are known to be shared and needn't be gathered to find out.
-    rare = posting.select(F.explode("rare").alias("shingle"), "doc", "n", "left")
-    per_shingle = Window.partitionBy("shingle")
-    rare = rare.withColumn("holders", F.count("*").over(per_shingle)).where("holders > 1").drop("holders")
-    shared = saved(rare.union(posting.select(F.explode("frequent").alias("shingle"), "doc", "n", "left")))
+    rare = posting.select("doc", "n", "left", F.posexplode("rare").alias("at", "shingle"))
+    rare = rare.withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
+    common = posting.select("doc", "n", "left", F.size("rare").alias("before"), F.posexplode("frequent").alias("at", "shingle"))
+    shared = saved(rare.union(common.select("doc", "n", "left", F.col("at") + F.col("before"), "shingle")))
 
     links = labels = None
     for turn in range(HUB_TURNS):
         hubs = _hub_pairs(shared, labels, turn, percent)
         new = saved(_linked(hubs, _sets_of(docs, hubs), percent))
-        links = saved(links.union(new) if links else new)
-        labels = saved(connected_components(links))
-        mixed = _mixed_shingles(shared, labels)
-        if 10 * new.count() < hubs.count() or mixed.agg(F.coalesce(F.sum(F.when(F.col("apart"), F.col("docs"))), F.lit(0))).first()[0] <= LISTED_PER_ROW * shared.count():
+        links = links.union(new) if links else new
+        labels = _merged_labels(labels, new)
+        if 10 * new.count() < hubs.count():
             break
-    rest = _pairs_between_groups(mixed, percent)
+    rest = _pairs_between_groups(shared, labels, percent)
     links = links.union(_linked(rest, _sets_of(docs, rest), percent))
 
     groups = saved(connected_components(links.union(copies.toDF("a", "b"))))
@@ -234,26 +237,53 @@ def _hub_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent:
     return saved(counted.where("common >= asked").groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
 
 
-def _mixed_shingles(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of shingles that several groups hold. ``docs`` is how many
-    documents hold the shingle; ``apart`` marks those outside its largest group."""
+def _merged_labels(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """(node, component) labels after new links. Equal labels prove that
+    documents are connected; unequal ones prove nothing."""
+    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("doc"))
+    old = _labelled(ends, labels).groupBy("a", "b").agg(F.max("label").alias("node"), F.min("label").alias("component"))
+    step = saved(old.where("node > component").groupBy("node").agg(F.min("component").alias("component")))
+    for _ in range(2):
+        further = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        step = step.join(further, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
+    if labels is None:
+        return saved(step)
+    moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
+    kept = labels.join(moved, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
+    return saved(kept.union(step.join(labels, "node", "left_anti")))
+
+
+def _pairs_between_groups(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Every candidate pair with unequal labels.
+
+    The first shingle that two linked documents share can't stand late in
+    either prefix, least of all in the smaller document's, or too few would be
+    left to share. Pairs are listed by such shingles only, so a passage that
+    many short documents hold lists none. Of the documents with a shingle, the
+    group with most is set apart: a pair with unequal labels has a document
+    outside it.
+    """
     rows = _labelled(shared, labels)
     largest = rows.groupBy("shingle", "label").agg(F.count("*").alias("docs")).groupBy("shingle").agg(
-        F.max(F.struct("docs", "label")).alias("most"), F.sum("docs").alias("docs"), F.count("*").alias("groups"))
-    return saved(rows.join(largest.where("groups > 1"), "shingle").withColumn(
-        "apart", F.col("label") != F.col("most.label")).drop("most", "groups"))
-
-
-def _pairs_between_groups(mixed: DataFrame, percent: int) -> DataFrame:
-    """Every candidate pair with unequal labels. Such a pair has a document
-    outside its shingle's largest group, so only those are joined with all."""
-    one, other = mixed.where("apart").alias("one"), mixed.alias("other")
-    pairs = one.join(other, "shingle").where(
-        (F.col("one.label") != F.col("other.label")) & _fits("one.n", "other.n", percent)
-        & (~F.col("other.apart") | (F.col("one.doc") > F.col("other.doc"))))
-    counted = pairs.groupBy(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b")).agg(
-        F.count("*").alias("common"), F.first(_asked("one.n", "one.left", "other.n", "other.left", percent)).alias("asked"))
-    return saved(counted.where("common >= asked").select("a", "b"))
+        F.max_by("label", F.struct("docs", "label")).alias("most"), F.count("*").alias("groups"))
+    mixed = saved(rows.join(largest.where("groups > 1"), "shingle").withColumn("apart", F.col("label") != F.col("most")).drop("most", "groups"))
+    small = mixed.where(F.col("n") - F.col("at") >= _overlap(2 * F.col("n"), percent)).alias("one")
+    pairs = None
+    for one, other in ((small.where("apart"), mixed), (small.where("not apart"), mixed.where("apart"))):
+        part = one.alias("one").join(other.alias("other"), "shingle").where(
+            (F.col("one.label") != F.col("other.label"))
+            & (F.struct("one.n", "one.doc") < F.struct("other.n", "other.doc"))
+            & (F.least(F.col("one.n") - F.col("one.at"), F.col("other.n") - F.col("other.at"))
+               >= _overlap(F.col("one.n") + F.col("other.n"), percent))
+        ).select(F.col("one.doc").alias("a"), F.col("other.doc").alias("b"))
+        pairs = part if pairs is None else pairs.union(part)
+    pairs = saved(pairs.distinct())
+    # At most a prefix of shingles per document.
+    prefixes = saved(shared.groupBy("doc", "n", "left").agg(F.collect_list("shingle").alias("prefix")))
+    one, other = prefixes.alias("one"), prefixes.alias("other")
+    both = pairs.join(one, F.col("a") == F.col("one.doc")).join(other, F.col("b") == F.col("other.doc"))
+    return saved(both.where(F.size(F.array_intersect("one.prefix", "other.prefix"))
+                            >= _asked("one.n", "one.left", "other.n", "other.left", percent)).select("a", "b"))
 
 
 def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
