@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 # Shingles counted together when looking for frequent ones, and the repeats
 # within such a block from which one is reported.
-BLOCK_SHINGLES, BLOCK_REPEATS = 2_000_000, 4
+BLOCK_SHINGLES, BLOCK_REPEATS = 2_000_000, 2
 # The frequency table is broadcast, so it keeps this many, the most frequent.
 FREQUENT_SHINGLES = 1_000_000
 MOST_SHARED = 6
