@@ -31,7 +31,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ENCODED_TYPE = "struct<n_tokens:long,ids:binary>"
 NO_PAIR, NO_MERGE = 1 << 40, 1 << 62
 # Pieces that a Python worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 
 
 @cache
