@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.session import saved
+from parcelflow.llm.steps import saved
 
 MAX_ROUNDS = 60
 

@@ -124,7 +124,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     empty texts and items leak nothing. Each pass over the documents looks for
     a part of the benchmark of bounded size.
     """
-    items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("body")).where(F.length("body") > 0)
+    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("body")).where(F.length("body") > 0)
     passes = -(-(items.agg(F.sum(F.length("body"))).first()[0] or 0) // PASS_CHARACTERS) or 1
     kinds = dict(docs.dtypes)[key], dict(benchmark.dtypes)[item]
     found = None
@@ -137,10 +137,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                 leaks = [(k, i, c) for k, body in zip(batch["k"], batch["body"], strict=True) for i, c in known.value.leaks(body, coverage)]
                 yield pd.DataFrame(leaks, columns=["k", "i", "coverage"])
 
-        part_found = docs.select(F.col(key).alias("k"), F.col(text).alias("body")).where(F.length("body") > 0).mapInPandas(
-            tile, f"k {kinds[0]}, i {kinds[1]}, coverage double")
+        part_found = docs.select(F.col(key).cast("string").alias("k"), F.col(text).alias("body")).where(F.length("body") > 0).mapInPandas(
+            tile, "k string, i string, coverage double")
         found = part_found if found is None else found.union(part_found)
-    return found.toDF(key, item, "coverage")
+    return found.select(F.col("k").cast(kinds[0]).alias(key), F.col("i").cast(kinds[1]).alias(item), "coverage")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

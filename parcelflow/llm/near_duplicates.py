@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.llm.components import connected_components
+from parcelflow.llm.steps import saved
 from parcelflow.llm.text import WordHashes, shingle_hashes
-from parcelflow.session import saved, table_path
+from parcelflow.session import table_path
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80

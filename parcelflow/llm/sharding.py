@@ -34,7 +34,9 @@ def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int,
     boundary is accepted within ``tolerance`` (a share of a shard) of its target,
     or when no further digit is left.
     """
-    total = keys.agg(F.sum("size")).first()[0] or 0
+    total = keys.agg(F.sum("size")).first()[0]
+    if not total:
+        return []
     allowed = tolerance * total / shards
     # Target bytes -> digits found so far and bytes below them.
     waiting = {k * total / shards: (None, 0) for k in range(1, shards)}
@@ -84,10 +86,11 @@ def shard_rows(rows: DataFrame, key: str, text: str, shards: int, path: str, tol
     shard = F.lit(0)
     for high, low in begins:
         shard += ((F.col("text_hash") > high) | ((F.col("text_hash") == high) & (F.col("key_hash") >= low))).cast("int")
-    (keyed.withColumn("shard", shard).repartitionByRange("text_hash", "key_hash").sortWithinPartitions("shard", "text_hash", "key_hash")
-     .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-     .drop("text_hash", "key_hash").write.partitionBy("shard").parquet(path))
-    written = rows.sparkSession.read.parquet(path)
+    placed = (keyed.withColumn("shard", shard).repartitionByRange("text_hash", "key_hash").sortWithinPartitions("shard", "text_hash", "key_hash")
+              .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+              .drop("text_hash", "key_hash"))
+    placed.write.partitionBy("shard").parquet(path)
+    written = rows.sparkSession.read.schema(placed.schema).parquet(path)
     # One row per task and shard: where the task's rows of that shard begin.
     runs = sorted(map(tuple, written.groupBy("shard", "part").agg(F.min("place"), F.count("*")).collect()))
     offsets, last, slot = [], None, 0

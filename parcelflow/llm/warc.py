@@ -108,12 +108,14 @@ def _sums(values: list[int]) -> Iterator[int]:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives under ``folder`` and
-    return the index of their records. Null html counts as empty.
+    return the index of their records. Null html counts as empty; pages without
+    an id aren't archived.
 
     Of equal payloads of at least ``REVISIT_BYTES``, the one with the largest
     page_id is stored. Each task writes its own rows; nothing but the digests is
     shuffled, and a digest's rows are never gathered.
     """
+    pages = pages.where(F.col("page_id").isNotNull())
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     stored = digests.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(
@@ -156,7 +158,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 yield flush()
             bundle.close()
 
-    return saved(rows.select("page_id", "url", "payload", "digest", "stored").mapInPandas(write, INDEX_TYPE))
+    return saved(rows.select("page_id", "url", "payload", "digest", F.col("stored").cast("string")).mapInPandas(write, INDEX_TYPE))
 
 
 def read_records(index: DataFrame) -> DataFrame:
