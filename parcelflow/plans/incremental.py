@@ -1,9 +1,9 @@
 """Daily incremental merge of the feed into a latest-record-per-delivery table.
 
 Each calendar date of ``received_at`` is one batch with its own delta and
-applied-batch record. Batches already recorded as applied are skipped, so a
-run that stopped part way resumes where it left off without losing or
-double-applying a batch; since keeping the latest record is order-free, the
+applied-batch record. Dates before the newest applied one are skipped, so a
+run that stopped part way resumes where it left off. The newest is applied
+again, as more of its records may have arrived since; since keeping the latest record is order-free, the
 table is the same whatever the batch boundaries.
 """
 
@@ -27,7 +27,8 @@ def batch_key(ts: str = "received_at") -> Column:
 
 def apply_daily_batches(feed: DataFrame, target: LatestRecordTable, ts: str = "received_at",
                         limit: int | None = None) -> list[int]:
-    """Apply every not-yet-applied arrival date of ``feed`` to ``target``
+    """Apply every arrival date of ``feed`` to ``target`` that isn't applied
+    yet, and the newest applied one again, as it may have been incomplete
     (the earliest ``limit`` of them when given); returns the batch ids.
 
     The pending dates are found from one small distinct query (one row per
@@ -39,7 +40,7 @@ def apply_daily_batches(feed: DataFrame, target: LatestRecordTable, ts: str = "r
     days = sorted(r["_batch"] for r in keyed.select("_batch").where(F.col("_batch").isNotNull())
                   .distinct().collect())
     done = target.applied_batches()
-    pending = [d for d in days if d not in done]
+    pending = [d for d in days if d not in done or d == max(done)]
     if limit is not None:
         pending = pending[:limit]
     if not pending:

@@ -79,13 +79,13 @@ def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_card_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charged cost against the rate card from distance and weight, per zone."""
+    """Charged cost against the rate card from distance and weight, per zone.
+    Only deliveries with both count; a zone without any keeps its row."""
     cleaned = cleaned_deliveries(spark, data_dir).withColumn("_rate", rate_card_cost())
-    priced = cleaned.where(F.col("_rate").isNotNull())
-    return priced.groupBy("zone_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    return cleaned.groupBy("zone_id").agg(
+        F.count("_rate").alias("n"),
         F.avg("_rate").alias("mean_rate_card"),
-        F.avg("transport_cost").alias("mean_cost"),
+        F.avg(F.when(F.col("_rate").isNotNull(), F.col("transport_cost"))).alias("mean_cost"),
         F.avg(F.col("transport_cost") - F.col("_rate")).alias("mean_gap"))
 
 
@@ -177,9 +177,11 @@ FROM cleaned c LEFT JOIN zones z ON c.zone_id = z.zone_id
 RATE_CARD_COST_SQL = f"""
 WITH {CLEANED_DELIVERIES_CTE},
 priced AS (SELECT zone_id, transport_cost,
-                  greatest(15, 45 + 3.2 * distance_km + 1.8 * package_weight_kg) AS rate
-           FROM cleaned WHERE distance_km IS NOT NULL AND package_weight_kg IS NOT NULL)
-SELECT zone_id, count(*) AS n, avg(rate) AS mean_rate_card, avg(transport_cost) AS mean_cost,
+                  CASE WHEN distance_km IS NOT NULL AND package_weight_kg IS NOT NULL
+                       THEN greatest(15, 45 + 3.2 * distance_km + 1.8 * package_weight_kg) END AS rate
+           FROM cleaned)
+SELECT zone_id, count(rate) AS n, avg(rate) AS mean_rate_card,
+       avg(transport_cost) FILTER (WHERE rate IS NOT NULL) AS mean_cost,
        avg(transport_cost - rate) AS mean_gap
 FROM priced GROUP BY zone_id
 """

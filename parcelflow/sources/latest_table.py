@@ -8,15 +8,18 @@ any grouping and still hold the same rows. Layout under ``path``:
   batch is written with a partition overwrite, so applying it again after a
   stop replaces its own output instead of adding to it.
 - ``applied/batch_id=<id>``: one marker per batch, written only after its
-  delta; the record of applied batches used on restart.
-- ``snapshots/upto=<id>``: a compaction of every batch up to ``<id>``.
+  delta, with a token that is new each time the batch is applied.
+- ``snapshots/number=<n>``: a compaction, and ``held/number=<n>``: the markers
+  it holds. A batch applied later or again, whatever its id, isn't among them.
 
 Each batch costs a write of its own size; reading merges the newest
-snapshot with later deltas in one shuffle on the key.
+snapshot with the deltas that it doesn't hold in one shuffle on the key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,53 +76,42 @@ class LatestRecordTable:
 
     def _mark(self, batch_ids: DataFrame) -> None:
         """Record batches as applied: one marker folder per batch id."""
-        (batch_ids.withColumn("applied", F.lit(True)).write.mode("overwrite")
+        (batch_ids.withColumn("token", F.lit(uuid.uuid4().hex)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.path}/applied"))
 
-    def _snapshot(self) -> tuple[int | None, DataFrame | None]:
-        snaps = self._read("snapshots")
-        if snaps is None:
-            return None, None
+    def _newest_snapshot(self) -> int:
+        """Number of the newest complete snapshot; 0 if there is none."""
         done = self._read("snapshots_done")
-        if done is None:
-            return None, None
-        upto = done.agg(F.max("upto")).first()[0]
-        if upto is None:
-            return None, None
-        return upto, snaps.where(F.col("upto") == upto).select(self.columns)
+        return 0 if done is None else done.agg(F.max("number")).first()[0]
+
+    def _merged(self, number: int, marks: DataFrame | None) -> DataFrame:
+        """The latest rows of snapshot ``number`` and the deltas of ``marks``
+        that it doesn't hold."""
+        parts = []
+        if number:
+            parts.append(self.spark.read.parquet(f"{self.path}/snapshots/number={number}").select(self.columns))
+            held = self.spark.read.parquet(f"{self.path}/held/number={number}")
+            marks = marks.join(held, ["batch_id", "token"], "left_anti")
+        deltas = self._read("deltas")
+        if deltas is None or marks is None:
+            raise ValueError("no batch has been applied yet")
+        parts.append(deltas.join(marks.select("batch_id").distinct(), "batch_id", "left_semi").select(self.columns))
+        return self._latest(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
 
     def read(self) -> DataFrame:
         """The latest record per key over every applied batch."""
-        applied = sorted(self.applied_batches())
-        upto, snap = self._snapshot()
-        deltas = self._read("deltas")
-        parts = []
-        if snap is not None:
-            parts.append(snap)
-        if deltas is not None and applied:
-            newer = [b for b in applied if upto is None or b > upto]
-            if newer:
-                parts.append(deltas.where(F.col("batch_id").isin(newer)).select(self.columns))
-        if not parts:
-            return self.spark.createDataFrame([], self._schema())
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        return self._latest(merged) if len(parts) > 1 or snap is None else merged
+        return self._merged(self._newest_snapshot(), self._read("applied"))
 
     def compact(self) -> None:
-        """Write a snapshot of every applied batch, then record it."""
-        applied = self.applied_batches()
-        if not applied:
+        """Write a snapshot of every applied batch, one row per key, then
+        record it as complete."""
+        marks = self._read("applied")
+        if marks is None:
             return
-        upto = max(applied)
-        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        self.spark.range(1).select(F.lit(True).alias("done")).write.mode("overwrite").parquet(
-            f"{self.path}/snapshots_done/upto={upto}")
-
-    def _schema(self):
-        deltas = self._read("deltas")
-        if deltas is not None:
-            return deltas.select(self.columns).schema
-        raise ValueError("no batch has been applied yet")
+        newest = self._newest_snapshot()
+        # The markers are fixed first, so the snapshot holds just what they name.
+        marks.write.mode("overwrite").parquet(f"{self.path}/held/number={newest + 1}")
+        marks = self.spark.read.parquet(f"{self.path}/held/number={newest + 1}")
+        self._merged(newest, marks).write.mode("overwrite").parquet(f"{self.path}/snapshots/number={newest + 1}")
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.path}/snapshots_done/number={newest + 1}")

@@ -6,13 +6,14 @@ progress in a checkpoint folder and writes idempotently, so a stopped job
 restarts without losing or repeating rows.
 
 Replays (records delivered twice, identical in every column) are removed by
-a streaming deduplication on (record_seq, received_at) with a watermark on
-``received_at``: a replay carries its original arrival time, so its state
-can be dropped once arrivals have moved past it, keeping state bounded.
+comparing each micro-batch with the records already landed for the same arrival
+dates: a replay carries its original arrival time. No record is dropped for
+being late, in whatever order files arrive, and there is no growing state.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,8 @@ from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.sources.latest_table import LatestRecordTable
 from parcelflow.sources.tables import nan_to_null
 
-REPLAY_WATERMARK = "2 days"
+# A streamed latest-record table is compacted after so many micro-batches.
+COMPACT_EVERY = 20
 
 
 def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -34,16 +36,24 @@ def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return nan_to_null(stream)
 
 
-def without_replays(stream: DataFrame, delay: str = REPLAY_WATERMARK) -> DataFrame:
-    """Drop records whose record_seq was already seen (replays).
+def land_new_records(batch: DataFrame, epoch_id: int, landing_dir: str) -> DataFrame:
+    """Write the records of ``batch`` that haven't landed yet, and return them.
 
-    Watermarks need a zoned timestamp, so the arrival time is mapped to the
-    instant with the same UTC wall clock for the watermark only; the stored
-    columns stay TIMESTAMP_NTZ and no session time zone is involved.
+    They go to a folder of their own micro-batch, which a repeated micro-batch
+    overwrites. Only landed records of the batch's arrival dates are read.
     """
-    return (stream.withColumn("_arrival", ntz_as_instant("received_at"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicates(["record_seq", "_arrival"]).drop("_arrival"))
+    spark, key = batch.sparkSession, ["record_seq", "received_at"]
+    new = batch.select(schemas.RAW_NAMES).dropDuplicates(key).withColumn("arrival_date", F.to_date("received_at"))
+    try:
+        landed = spark.read.parquet(landing_dir).where(F.col("epoch") != epoch_id)
+    except AnalysisException:  # nothing has landed yet
+        landed = None
+    if landed is not None:
+        dates = [r[0] for r in new.select("arrival_date").distinct().collect()]
+        new = new.join(landed.where(F.col("arrival_date").isin(dates)).select(key), key, "left_anti")
+    folder = f"{landing_dir}/epoch={int(epoch_id)}"
+    new.select(*schemas.RAW_NAMES, "arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(folder)
+    return spark.read.schema(schemas.RAW_SCHEMA).parquet(folder).select(schemas.RAW_NAMES)
 
 
 def standardized_zone(stream: DataFrame, aliases: DataFrame, label: str = "zone_id",
@@ -69,12 +79,13 @@ def start_ingest(spark: SparkSession, source_dir: str, landing_dir: str, checkpo
                  max_files_per_trigger: int = 1) -> StreamingQuery:
     """Append every new record (replays dropped) to a Parquet landing table.
 
-    The file sink and its checkpoint give exactly-once appends across restarts.
+    A micro-batch that is repeated after a restart overwrites its own output.
     """
-    stream = without_replays(feed_stream(spark, source_dir, max_files_per_trigger))
-    return (stream.select(schemas.RAW_NAMES).writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint_dir).outputMode("append")
-            .trigger(availableNow=True).start(landing_dir))
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        land_new_records(batch, epoch_id, landing_dir)
+
+    return (feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(land)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def hour_start(ts: str):
@@ -103,12 +114,12 @@ def start_zone_hour_counts(spark: SparkSession, source_dir: str, aliases: DataFr
     table is rebuilt by summing the partials. No record is dropped for being
     late, so the result equals the batch answer.
     """
-    stream = standardized_zone(without_replays(feed_stream(spark, source_dir, max_files_per_trigger)),
-                               aliases)
+    stream = feed_stream(spark, source_dir, max_files_per_trigger)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        hourly_zone_partials(batch).write.mode("overwrite").parquet(
+        new = land_new_records(batch, epoch_id, f"{out_dir}/records")
+        hourly_zone_partials(standardized_zone(new, aliases)).write.mode("overwrite").parquet(
             f"{out_dir}/partials/epoch={int(epoch_id)}")
         read_zone_hour_partials(session, out_dir).write.mode("overwrite").parquet(f"{out_dir}/result")
 
@@ -162,6 +173,8 @@ def start_latest_delivery(spark: SparkSession, source_dir: str, target_dir: str,
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         target.apply(batch.select(schemas.RAW_NAMES), int(epoch_id))
+        if epoch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            target.compact()
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())

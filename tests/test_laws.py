@@ -198,6 +198,30 @@ def test_incremental_merge_restart_and_regrouping(spark, small_dir):
         set(target.applied_batches()) - set(first))
 
 
+def test_latest_table_takes_earlier_and_repeated_batches_after_a_compaction(spark, small_dir):
+    feed = DeliveryTables(spark, small_dir).feed()
+    expected = sorted(map(tuple, cleaning.dedupe_keep_last(spark, small_dir).collect()))
+    target = incremental.latest_delivery_table(spark, work_path(spark, "test_order"))
+    target.apply(feed.where("record_seq % 2 = 0"), 2)
+    target.compact()
+    target.apply(feed.where("record_seq % 2 = 1"), 1)
+    assert sorted(map(tuple, target.read().collect())) == expected
+    target.compact()
+    assert sorted(map(tuple, target.read().collect())) == expected
+
+
+def test_second_run_on_the_same_day_adds_the_afternoon(spark, small_dir):
+    feed = DeliveryTables(spark, small_dir).feed()
+    noon = feed.agg(F.max(F.to_date("received_at"))).first()[0]
+    last = feed.where(F.to_date("received_at") == F.lit(noon))
+    half = last.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    target = incremental.latest_delivery_table(spark, work_path(spark, "test_noon"))
+    incremental.apply_daily_batches(feed.where(F.col("received_at") <= F.lit(half)), target)
+    target.compact()
+    incremental.apply_daily_batches(feed, target)
+    assert sorted(map(tuple, target.read().collect())) == sorted(map(tuple, cleaning.dedupe_keep_last(spark, small_dir).collect()))
+
+
 def test_csv_round_trip_keeps_padded_labels(spark, odd_dir):
     back = cleaning.cleaned_csv_round_trip(spark, odd_dir)
     cleaned = cleaning.cleaned_deliveries(spark, odd_dir)

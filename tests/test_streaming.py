@@ -37,6 +37,17 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small_dir):
     assert landed.exceptAll(feed.distinct()).count() == 0
 
 
+def test_overlapping_files_land_every_record(spark, small_dir):
+    feed = DeliveryTables(spark, small_dir).feed()
+    src, landing, ckpt = (work_path(spark, n) for n in ("src", "landing", "ckpt"))
+    feed.repartition(4, "record_seq").write.parquet(src)  # each file spans the whole period
+    feed.limit(300).coalesce(1).write.mode("append").parquet(src)  # replays in a later micro-batch
+    jobs.run_available(jobs.start_ingest(spark, src, landing, ckpt))
+    landed = read_declared(spark, landing, schemas.RAW_SCHEMA)
+    assert landed.count() == feed.distinct().count()
+    assert feed.exceptAll(landed).count() == feed.count() - landed.count()
+
+
 def test_latest_delivery_stream_equals_dedupe(spark, small_dir):
     _, early, late = _land_in_two_parts(spark, small_dir)
     src, target, ckpt = (work_path(spark, n) for n in ("src", "target", "ckpt"))
