@@ -135,7 +135,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         def tile(batches: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 leaks = [(k, i, c) for k, body in zip(batch["k"], batch["body"], strict=True) for i, c in known.value.leaks(body, coverage)]
-                yield pd.DataFrame(leaks, columns=["k", "i", "coverage"])
+                if leaks:
+                    yield pd.DataFrame(leaks, columns=["k", "i", "coverage"])
 
         part_found = docs.select(F.col(key).cast("string").alias("k"), F.col(text).alias("body")).where(F.length("body") > 0).mapInPandas(
             tile, "k string, i string, coverage double")

@@ -151,7 +151,8 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
                 patterns = _patterns(body)
                 found.update(patterns if wanted is None else patterns & wanted)
                 found[""] += 1
-            yield pd.DataFrame({"pattern": list(found), "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"pattern": list(found), "n": list(found.values())})
         return counted
 
     def counts(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, int]:

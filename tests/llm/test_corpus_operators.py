@@ -76,7 +76,8 @@ def test_grammar_weighs_clauses_by_context():
 
 def test_toxicity_is_learnt_from_labels(spark):
     rows = [(" ".join([*words(k, 30), *(["gromful", "gromfist"] if k % 3 == 0 else [])]), int(k % 3 == 0)) for k in range(120)]
-    model = toxicity.learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int")
+    model = toxicity.learn_toxicity(labelled.repartition(300))  # most partitions are empty
     assert model.score("that gromful gromling thing") > 0.5 > model.score("a kind thing") == model.score(None)
     scored = docs_frame(spark, ODD_TEXTS).select(toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()
     assert all(0 <= r.s < 0.5 for r in scored)
