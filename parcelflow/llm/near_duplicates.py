@@ -82,13 +82,30 @@ def frequent_shingles(docs: DataFrame, text: str = "text") -> tuple[np.ndarray,
                     block, size = [], 0
         yield report()
 
-    found = (docs.select(F.col(text).alias("body")).mapInPandas(repeated, "shingle long, n long")
-             .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
-    value, count = found["shingle"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    counted = saved(docs.select(F.col(text).alias("body")).mapInPandas(repeated, "shingle long, n long")
+                    .groupBy("shingle").agg(F.sum("n").alias("n")))
+    found = _most_frequent(counted, FREQUENT_SHINGLES).toArrow()
+    value, count = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(value)
     return value[order], count[order]
 
 
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``counted``, those with the highest ``n``.
+
+    Rows are first counted by the size of ``n``, in steps of an eighth of a
+    power of two, so nothing is sorted and only those totals reach the driver.
+    """
+    level = F.floor(8 * F.log2("n"))
+    room = most
+    for step, rows in counted.groupBy(level.alias("step")).agg(F.count("*")).orderBy(F.desc("step")).collect():
+        if rows > room:
+            part = F.pmod("shingle", F.lit(1 << 20)) < int((1 << 20) * room / rows)
+            return counted.where((level > step) | ((level == step) & part))
+        room -= rows
+    return counted
+
+
 def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The prefix of a document whose ``shingles`` are sorted rarest first.
 
