@@ -75,7 +75,7 @@ def analysis_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of the five filled measures,
     also saved as a statistics CSV file."""
-    summary = summary_table(filled_extract(spark, data_dir))
+    summary = saved(summary_table(filled_extract(spark, data_dir)))
     write_summary_csv(summary, work_path(spark, "summary_stats"))
     return summary
 
@@ -87,8 +87,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation grid at two decimals, one row per variable."""
-    corr = pearson_matrix(filled_extract(spark, data_dir), MEASURES).withColumn(
-        "corr", round_half_even("corr", 2))
+    return heatmap_grid(pearson_matrix(filled_extract(spark, data_dir), MEASURES))
+
+
+def heatmap_grid(matrix: DataFrame) -> DataFrame:
+    """Correlations listed by pair as a grid at two decimals."""
+    corr = matrix.withColumn("corr", round_half_even("corr", 2))
     grid = charts.pivot_grid(corr, "x", "y", "corr", MEASURES)
     order = F.array_position(F.array(*[F.lit(c) for c in MEASURES]), F.col("variable"))
     return grid.orderBy(order).select("variable", *MEASURES)
@@ -163,11 +167,13 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "analysis_report")
     filled = saved(filled_extract(spark, data_dir))
     write_csv(filled, f"{out}/filled_extract")
-    summary = summary_table(filled)
+    summary = saved(summary_table(filled))
+    correlations = saved(pearson_matrix(filled, MEASURES))
     write_summary_csv(summary, f"{out}/summary_stats")
     tables = {
         "summary_statistics": summary,
-        "correlation_matrix": pearson_matrix(filled, MEASURES),
+        "correlation_matrix": correlations,
+        "correlation_heatmap": heatmap_grid(correlations),
         "delivery_time_histogram": charts.histogram(filled, "delivery_time_min", 30),
         "delivery_time_density": charts.gaussian_density(filled, "delivery_time_min", 30, 200),
         "avg_cost_by_zone": filled.groupBy("zone").agg(F.avg("transport_cost").alias("avg_cost")),

@@ -37,13 +37,15 @@ class CleaningRun:
     def audit(self) -> DataFrame:
         """What each stage removed, flagged or changed, as (metric, value).
 
-        Stages 1-2 keep every row, so the rows entering deduplication are the
-        raw rows minus those dropped for a missing promised end; nothing
-        before the checkpoint is recomputed.
+        Every count is taken from its own stage: duplicates are the repeats of
+        an id among the rows that enter deduplication. A row lost elsewhere
+        therefore shows as rows in that no other metric accounts for.
         """
         raw_counts = self.raw.agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("promised_window_end").isNull()).alias("dropped_missing_promise"))
+        repeats = self.kept.groupBy("delivery_id").agg((F.count("*") - 1).alias("extra")).agg(
+            F.coalesce(F.sum("extra"), F.lit(0)).alias("duplicates_removed"))
         before = self.flagged.agg(F.count_distinct("zone_id").alias("labels_before"))
         after = self.cleaned.agg(
             F.count(F.lit(1)).alias("rows_out"),
@@ -52,8 +54,7 @@ class CleaningRun:
         out = after.select(F.struct(*after.columns).alias("_a")).scalar()
         wide = raw_counts.select(
             "rows_in", "dropped_missing_promise",
-            (F.col("rows_in") - F.col("dropped_missing_promise") - out["rows_out"])
-            .alias("duplicates_removed"),
+            repeats.scalar().alias("duplicates_removed"),
             out["outliers_flagged"].alias("outliers_flagged"),
             before.select("labels_before").scalar().alias("labels_before"),
             out["labels_after"].alias("labels_after"),
@@ -118,6 +119,15 @@ def cleaned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_run(spark, data_dir).cleaned
 
 
+def latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the cleaned table for jobs that read neither outcomes, nor
+    weights, nor outlier flags: nothing is imputed, flagged or saved, and the
+    scan reads only the columns that the job uses."""
+    t = _tables(spark, data_dir)
+    latest = ops.keep_latest(ops.drop_missing(t.feed(), ["promised_window_end"]))
+    return ops.standardize_labels(ops.with_duration_and_bucket(latest), t.aliases())
+
+
 # --- queries -------------------------------------------------------------
 
 

@@ -152,11 +152,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = standardize_labels(t.feed(), t.aliases()).withColumn(
         "lag_min", duration_minutes("delivered_time", "received_at"))
     known = raw.where(F.col("lag_min").isNotNull())
-    q = exact_quantiles(known.where(F.col("zone_id").isNotNull()), ["zone_id"], "lag_min",
-                        {"p50_min": 0.5, "p95_min": 0.95, "p99_min": 0.99})
-    extremes = known.groupBy("zone_id").agg(F.max("lag_min").alias("max_min"),
-                                            F.count(F.lit(1)).alias("records"))
-    return extremes.join(q.drop("n"), on="zone_id", how="left").select(
+    # Quantiles skip null keys, so records without a zone get a key of their own.
+    known = known.withColumn("zone_key", F.coalesce(F.concat(F.lit("zone "), "zone_id"), F.lit("no zone")))
+    q = exact_quantiles(known, ["zone_key"], "lag_min", {"p50_min": 0.5, "p95_min": 0.95, "p99_min": 0.99})
+    extremes = known.groupBy("zone_key").agg(F.first("zone_id").alias("zone_id"), F.max("lag_min").alias("max_min"),
+                                             F.count(F.lit(1)).alias("records"))
+    return extremes.join(q.drop("n"), on="zone_key", how="left").select(
         "zone_id", "records", "p50_min", "p95_min", "p99_min", "max_min")
 
 
@@ -246,9 +247,9 @@ WITH lab AS (
 z AS (SELECT coalesce(a.zone_id, l.stripped) AS zone_id, l.lag_min
       FROM lab l LEFT JOIN zone_aliases a ON l.stripped = a.alias)
 SELECT zone_id, count(*) AS records,
-       CASE WHEN zone_id IS NOT NULL THEN quantile_cont(lag_min, 0.5) END AS p50_min,
-       CASE WHEN zone_id IS NOT NULL THEN quantile_cont(lag_min, 0.95) END AS p95_min,
-       CASE WHEN zone_id IS NOT NULL THEN quantile_cont(lag_min, 0.99) END AS p99_min,
+       quantile_cont(lag_min, 0.5) AS p50_min,
+       quantile_cont(lag_min, 0.95) AS p95_min,
+       quantile_cont(lag_min, 0.99) AS p99_min,
        max(lag_min) AS max_min
 FROM z GROUP BY zone_id
 """

@@ -14,30 +14,31 @@ from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.stats import delivery_kpis as kpi_table
-from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
+from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries, latest_deliveries
+from parcelflow.session import saved
 from parcelflow.sources.tables import DeliveryTables
 
 
 def delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline KPIs and the delivery count over all cleaned rows."""
-    return kpi_table(cleaned_deliveries(spark, data_dir))
+    return kpi_table(latest_deliveries(spark, data_dir))
 
 
 def delivery_kpis_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per standardised zone (a null zone is its own row)."""
-    return kpi_table(cleaned_deliveries(spark, data_dir), ["zone_id"])
+    return kpi_table(latest_deliveries(spark, data_dir), ["zone_id"])
 
 
 def delivery_kpis_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per standardised zone and dispatch date."""
-    cleaned = cleaned_deliveries(spark, data_dir)
+    cleaned = latest_deliveries(spark, data_dir)
     return kpi_table(cleaned, ["zone_id", F.to_date("dispatch_time").alias("date")])
 
 
 def depot_week_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per depot and dispatch week (weeks start on Monday); a null
     dispatch time forms its own week."""
-    cleaned = cleaned_deliveries(spark, data_dir)
+    cleaned = latest_deliveries(spark, data_dir)
     return kpi_table(cleaned, ["depot_id", week_start("dispatch_time").alias("week_start")])
 
 
@@ -45,10 +46,10 @@ def van_week_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per van and dispatch week: deliveries, first-attempt rate and on-time
     rate, beside the fleet's median of each rate that week (exact medians
     over the vans active in the week), to flag vans that fall behind."""
-    cleaned = cleaned_deliveries(spark, data_dir).where(
+    cleaned = latest_deliveries(spark, data_dir).where(
         F.col("van_id").isNotNull() & F.col("dispatch_time").isNotNull())
-    vans = kpi_table(cleaned, ["van_id", week_start("dispatch_time").alias("week_start")]).select(
-        "van_id", "week_start", "deliveries", "first_attempt_rate", "on_time_rate")
+    vans = saved(kpi_table(cleaned, ["van_id", week_start("dispatch_time").alias("week_start")]).select(
+        "van_id", "week_start", "deliveries", "first_attempt_rate", "on_time_rate"))
     medians = exact_quantiles(vans, ["week_start"], "first_attempt_rate",
                               {"fleet_first_attempt_median": 0.5}).drop("n").join(
         exact_quantiles(vans, ["week_start"], "on_time_rate",
@@ -73,7 +74,7 @@ def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned deliveries with their zone's base distance and congestion."""
     t = DeliveryTables(spark, data_dir)
     zones = broadcast_if_small(t.zones())
-    cleaned = cleaned_deliveries(spark, data_dir)
+    cleaned = latest_deliveries(spark, data_dir)
     return cleaned.join(zones, on="zone_id", how="left").select(
         "delivery_id", "zone_id", "base_distance_km", "congestion")
 
@@ -124,7 +125,7 @@ def zone_day_kpi_trend(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
     The window is partitioned by zone over one row per zone and date, so each
     partition is bounded by the calendar, not by the data volume.
     """
-    cleaned = cleaned_deliveries(spark, data_dir).where(F.col("dispatch_time").isNotNull())
+    cleaned = latest_deliveries(spark, data_dir).where(F.col("dispatch_time").isNotNull())
     known = F.col("delivered_time").isNotNull() & F.col("promised_window_end").isNotNull()
     daily = cleaned.groupBy("zone_id", F.to_date("dispatch_time").alias("date")).agg(
         F.count(F.lit(1)).alias("deliveries"),

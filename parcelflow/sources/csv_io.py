@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parcelflow.sources.tables import nan_to_null
+from parcelflow.sources.tables import nan_to_null, require_columns
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
 }
+# Times are read with one to six fractional digits, or none.
+READ_OPTIONS = CSV_OPTIONS | dict.fromkeys(["timestampNTZFormat", "timestampFormat"], "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -41,6 +43,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
-    return nan_to_null(df)
+    """Read headed CSV, such as a raw feed or the output of :func:`write_csv`,
+    with a declared schema. Columns are found by their names in the header,
+    whatever their order; others are left out, and a missing one raises."""
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    require_columns(header, schema, path)
+    types = {f.name: f.dataType for f in schema}
+    in_file = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+    df = spark.read.schema(in_file).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return nan_to_null(df.select(schema.names))

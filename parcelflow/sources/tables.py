@@ -1,7 +1,7 @@
 """Readers for the delivery tables with declared schemas.
 
-Parquet is read with the declared schema, so a drifted or missing column fails
-the read instead of silently changing types. Floating NaN values become SQL
+Parquet is read with the declared schema. A missing column raises an error when
+the table is opened, and a column of another type fails the read. Floating NaN values become SQL
 NULL, so averages and counts skip them the way missing values should be.
 """
 
@@ -25,12 +25,18 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     })
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType,
-                  fmt: str = "parquet") -> DataFrame:
-    """Read a table at ``path`` with ``schema``; a missing path raises."""
-    reader = spark.read.schema(schema).format(fmt)
-    df = reader.load(path)
-    return nan_to_null(df.select([f.name for f in schema.fields]))
+def require_columns(found: list[str], schema: T.StructType, path: str) -> None:
+    """Raise an error if a declared column is not among those ``found``."""
+    missing = [name for name in schema.names if name not in found]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table at ``path`` with ``schema``; a missing path or
+    column raises."""
+    require_columns(spark.read.parquet(path).columns, schema, path)
+    return nan_to_null(spark.read.schema(schema).parquet(path))
 
 
 def read_delivery_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -79,6 +79,13 @@ def test_cleaning_audit_conserves_rows(spark, odd_dir):
     assert audit["labels_after"] <= audit["labels_before"]
 
 
+def test_cleaning_audit_shows_a_lost_row(spark, odd_dir):
+    run = cleaning.cleaning_run(spark, odd_dir)
+    run.cleaned = run.cleaned.limit(run.cleaned.count() - 1)
+    audit = {r["metric"]: r["value"] for r in run.audit().collect()}
+    assert audit["rows_in"] == audit["dropped_missing_promise"] + audit["duplicates_removed"] + audit["rows_out"] + 1
+
+
 def test_routes_are_optimal_by_brute_force(spark, small_dir):
     stops = routing.first_stops_per_van_day(spark, small_dir).toPandas()
     tours = routing.route_tour(spark, small_dir).toPandas().set_index(["van_id", "date"])
@@ -258,6 +265,7 @@ def test_duration_outliers_and_label_variants_laws(spark, small_dir):
 def test_report_jobs_write_every_table(spark, small_dir):
     listing = {r["table"]: r["rows"] for r in analysis.analysis_report(spark, small_dir).collect()}
     assert listing["summary_statistics"] == 5 and listing["correlation_matrix"] == 25
+    assert listing["correlation_heatmap"] == 5
     assert listing["delivery_time_histogram"] == 30 and listing["delivery_time_density"] == 200
     assert listing["distance_time_points"] == analysis.distance_time_points(spark, small_dir).count()
     assert listing["cost_trend"] == analysis.cost_trend(spark, small_dir).count()
