@@ -14,79 +14,43 @@ from pyspark.sql import functions as F
 from parcelflow.functions.columns import duration_minutes, hour_bucket, strip_white_space
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.quantiles import approx_quantiles, exact_quantiles, fence_columns, median_of
+from parcelflow.session import saved
 
 UNKNOWN_OUTCOME = "UNKNOWN"
-EPOCH = "1970-01-01 00:00:00"
 
 
-# Chunk number given to rows whose time is unknown: after every real chunk.
-LAST_CHUNK = 2**62
+def ordered_slices(df: DataFrame, key: str, ts: str, tie: str, name: str = "_slice") -> DataFrame:
+    """Save ``df`` cut into slices of similar size that follow each other in the
+    order of ``key``, ``ts`` (nulls last) and ``tie``; ``name`` numbers them.
 
-
-def time_chunk(ts: str, chunk_minutes: int) -> Column:
-    """Whole ``chunk_minutes`` periods since the epoch; unknown times get
-    ``LAST_CHUNK`` so they sort after all known times."""
-    minutes = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
-    return F.coalesce(F.floor(minutes / F.lit(chunk_minutes)).cast("long"), F.lit(LAST_CHUNK))
-
-
-# Keys with at most this many rows are filled in one window task each.
-HOT_KEY_ROWS = 2_000_000
+    A key with many rows, even at one time or without times, spans many slices.
+    The copy is saved because the cuts are sampled anew whenever they are made.
+    """
+    return saved(df.repartitionByRange(key, F.col(ts).isNull(), ts, tie).withColumn(name, F.spark_partition_id()))
 
 
 def forward_fill(df: DataFrame, key: str, ts: str, tie: str, value: str,
-                 default: str = UNKNOWN_OUTCOME, chunk_minutes: int = 60,
-                 hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                 default: str = UNKNOWN_OUTCOME) -> DataFrame:
     """Fill nulls in ``value`` from the latest earlier non-null row of the same key.
 
     Rows are ordered by ``ts`` (nulls last) then ``tie``. Leading nulls and
     every row with a null key get ``default``; the fill never crosses keys.
 
-    The largest key is measured first (one small aggregate). When no key
-    exceeds ``hot_key_rows`` a single window partitioned by key does the
-    fill; otherwise (or with ``hot_key_rows=None``) the segmented scan below
-    splits every key's timeline so no task holds a whole hot key.
-    """
-    if hot_key_rows is not None:
-        largest = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                   .agg(F.max("_n")).first()[0]) or 0
-        if largest <= hot_key_rows:
-            w = (Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            filled = F.coalesce(F.last(value, ignorenulls=True).over(w), F.lit(default))
-            return df.withColumn(value, F.when(F.col(key).isNull(), F.lit(default)).otherwise(filled))
-    return _segmented_forward_fill(df, key, ts, tie, value, default, chunk_minutes)
-
-
-def _segmented_forward_fill(df: DataFrame, key: str, ts: str, tie: str, value: str,
-                            default: str, chunk_minutes: int) -> DataFrame:
-    """Forward fill that never puts a whole key in one task.
-
-    A key can be hot (one pool van carries a large share of all rows), so the
-    scan is segmented: each key's timeline is cut into ``chunk_minutes``
-    chunks (rows with a null ``ts`` form a final chunk), the fill runs inside
-    each (key, chunk) slice in parallel, and the last known value of each
-    slice is carried into the following slices through a small table with
-    one row per slice. The join back uses plain equality on (key, chunk), the
-    partitioning the slice window already has.
+    Each slice of a key's rows is filled on its own. A small table, with one row
+    per key and slice, carries the last known value into the slices after it.
     """
-    chunked = df.withColumn("_chunk", time_chunk(ts, chunk_minutes))
-    order = [F.col(ts).asc_nulls_last(), F.col(tie).asc()]
-    slice_w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    filled = chunked.withColumn(
-        "_local", F.last(value, ignorenulls=True).over(
-            slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Slice end state: the running value at the slice's last row (null when
-    # the slice has no known value).
-    ends = (filled.where(F.col(key).isNotNull()).groupBy(key, "_chunk")
-            .agg(F.max_by(F.col("_local"), F.struct(F.col(ts), F.col(tie))).alias("_end")))
-    carry_w = (Window.partitionBy(key).orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carries = ends.withColumn("_in", F.last("_end", ignorenulls=True).over(carry_w)).drop("_end")
-    joined = filled.join(carries, on=[key, "_chunk"], how="left")
-    result = F.when(F.col(key).isNull(), F.lit(default)).otherwise(
-        F.coalesce(F.col("_local"), F.col("_in"), F.lit(default)))
-    return joined.withColumn(value, result).select(df.columns)
+    slices = ordered_slices(df, key, ts, tie)
+    within = (Window.partitionBy(key, "_slice").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    place = F.struct(F.col(ts).isNull(), F.col(ts), F.col(tie))
+    ends = slices.where(F.col(key).isNotNull()).groupBy(key, "_slice").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), place)).alias("_end"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(before)).where(
+        F.col("_carried").isNotNull()).drop("_end")
+    filled = slices.withColumn("_filled", F.last(value, ignorenulls=True).over(within)).join(carried, [key, "_slice"], "left")
+    result = F.when(F.col(key).isNotNull(), F.coalesce("_filled", "_carried"))
+    return filled.withColumn(value, F.coalesce(result, F.lit(default))).select(df.columns)
 
 
 def fill_with_median(df: DataFrame, value: str, source: DataFrame | None = None) -> DataFrame:
@@ -137,12 +101,10 @@ def group_fences(df: DataFrame, keys: Sequence[str], value: str, exact: bool = T
     keys = list(keys)
     quant = exact_quantiles if exact else approx_quantiles
     q = quant(df, keys, value, {"q1": 0.25, "q3": 0.75}).withColumns(fence_columns())
-    if include_empty:
-        cond = None
-        for k in keys:
-            term = F.col(k).isNotNull()
-            cond = term if cond is None else cond & term
-        groups = df.where(cond).select(*keys).distinct()
+    if not include_empty:
+        q = q.where("n > 0")
+    elif exact:
+        groups = df.dropna(subset=keys).select(*keys).distinct()
         q = (groups.join(q, on=keys, how="left")
              .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
     return q.select(*keys, "n", "q1", "q3", "lower_fence", "upper_fence")

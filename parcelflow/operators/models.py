@@ -36,12 +36,13 @@ def zscore(df: DataFrame, columns: Sequence[str], suffix: str = "_z") -> DataFra
 
 
 def kmeans_labels(points: DataFrame, features: Sequence[str], k: int, seed: int = 42,
-                  label: str = "cluster", max_iter: int = 100) -> DataFrame:
+                  label: str = "cluster", max_iter: int = 300) -> DataFrame:
     """Cluster rows on ``features`` with MLlib k-means and add an int label.
 
     ``k`` is lowered to the number of distinct points when there are fewer.
     Iterating until no centre moves (tolerance 0) leaves every point at least
-    as close to its own cluster mean as to any other.
+    as close to its own cluster mean as to any other; centres that still move
+    after ``max_iter`` passes raise an error.
     """
     features = list(features)
     # A feature that is unknown for a point (e.g. no durations) sits at the
@@ -54,6 +55,8 @@ def kmeans_labels(points: DataFrame, features: Sequence[str], k: int, seed: int
         return assembled.withColumn(label, F.lit(0)).drop("_features")
     model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol=label, initMode="k-means||").fit(assembled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"clusters didn't settle in {max_iter} passes")
     return model.transform(assembled).withColumn(label, F.col(label).cast("int")).drop("_features")
 
 

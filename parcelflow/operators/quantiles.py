@@ -15,12 +15,13 @@ ever gathering a group in one place:
 5. only the rows covering the wanted ranks survive, and a tiny aggregate
    interpolates between the two middle values, as NumPy's "linear" method does.
 
-The approximate operator uses ``percentile_approx`` (a mergeable sketch with
-bounded memory per group) for groups where exactness is not required.
+The approximate operator counts values in bins of fixed relative width, so a
+group of any size comes down to a bounded number of counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,11 +29,8 @@ from pyspark.sql import functions as F
 
 from parcelflow.session import saved
 
-APPROX_ACCURACY = 10_000
-# Up to this many distinct (group, value) pairs in total, Spark's exact
-# ``percentile`` over the pre-counted pairs is used: its buffers then hold at
-# most this many entries even if one group owns them all.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+# Values of one bin differ by less than this share.
+BIN_WIDTH = 0.005
 
 
 def _lerp(low: Column, high: Column, frac: Column) -> Column:
@@ -43,18 +41,12 @@ def _lerp(low: Column, high: Column, frac: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Mapping[str, float],
-                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+                    probs: Mapping[str, float]) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
 
     Returns one row per group having at least one non-null value, with the
     key columns, ``n`` (non-null values) and one column per entry of
     ``probs`` (name -> probability). Rows with a null key are ignored.
-
-    When the distinct (group, value) pairs number at most
-    ``in_memory_limit`` (checked with a sketch), Spark's ``percentile``
-    with the pair counts as frequencies is exact and cheaper; beyond that
-    the distributed ranking below is used.
     """
     keys = list(keys)
     for p in probs.values():
@@ -65,13 +57,6 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         cond = cond & F.col(k).isNotNull()
     values = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(cond)
     counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    if in_memory_limit:
-        # A HyperLogLog estimate of the distinct pairs costs one scan and no
-        # shuffle of the data; the margin covers its error.
-        pairs = values.agg(F.approx_count_distinct(F.xxhash64(*keys, "_v"), 0.02)).first()[0]
-        if pairs <= 0.8 * in_memory_limit:
-            return _bounded_percentiles(counts, keys, probs)
-
     ranged = saved(counts.repartitionByRange(*keys, "_v")
                    .withColumn("_p", F.spark_partition_id()))
 
@@ -109,51 +94,28 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         aggs.append(F.max(pos - lo).alias(f"_{name}_frac"))
     picked = ranked.where(any_cover)
     grouped = picked.groupBy(*keys).agg(*aggs) if keys else picked.agg(*aggs)
-    out = grouped.select(
+    return grouped.where("n > 0").select(
         *keys, "n",
         *[_lerp(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")).alias(name)
           for name in probs])
-    return out
-
-
-def _bounded_percentiles(counts: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
-    names = list(probs)
-    pct = F.percentile(F.col("_v"), [float(probs[n]) for n in names], F.col("_c"))
-    aggs = [F.sum("_c").alias("n"), pct.alias("_q")]
-    grouped = counts.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
-    return grouped.where(F.col("n") > 0).select(
-        *keys, F.col("n").cast("long"), *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                     probs: Mapping[str, float], accuracy: int = APPROX_ACCURACY,
-                     exact_below: int = 2000) -> DataFrame:
-    """Approximate quantiles per group from a bounded-memory sketch.
-
-    For a group of n values the sketch returns a value of the group whose
-    rank is within n / ``accuracy`` of the wanted rank. For small groups a
-    rank error under one position is not available from a sketch, and exact
-    work is cheap, so groups with fewer than ``exact_below`` values get the
-    exact interpolated quantile instead. ``n`` is always exact.
+                     probs: Mapping[str, float], width: float = BIN_WIDTH) -> DataFrame:
+    """Quantiles per group, each value being off by less than a share of ``width``.
+
+    Values with the same sign and nearly the same magnitude count as their
+    mean. The binned counts are combined before the shuffle, and interpolation
+    is that of :func:`exact_quantiles`. ``n``, the number of non-null values, is
+    exact; a group without any is listed with null quantiles. Rows with a null
+    key are ignored.
     """
     keys = list(keys)
-    cond = F.col(value).isNotNull()
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    names = list(probs)
-    sketch = F.percentile_approx(F.col(value).cast("double"), [float(probs[n]) for n in names], accuracy)
-    aggs = [F.count(F.lit(1)).alias("n"), sketch.alias("_q")]
-    filtered = df.where(cond)
-    grouped = filtered.groupBy(*keys).agg(*aggs) if keys else filtered.agg(*aggs)
-    approx = grouped.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    if not keys or not exact_below:
-        return approx
-    small = approx.where(F.col("n") < exact_below).select(*keys)
-    exact = exact_quantiles(filtered.join(small, on=keys, how="left_semi"), keys, value, probs)
-    exact = exact.select(*keys, *[F.col(n).alias(f"_exact_{n}") for n in names])
-    merged = approx.join(exact, on=keys, how="left")
-    return merged.select(*keys, "n", *[F.coalesce(F.col(f"_exact_{n}"), F.col(n)).alias(n)
-                                       for n in names])
+    known = (df.dropna(subset=keys) if keys else df).select(*keys, F.col(value).cast("double").alias("_v"))
+    bins = known.groupBy(*keys, F.signum("_v").alias("_sign"), F.floor(F.log(F.abs("_v")) / math.log1p(width)).alias("_bin")).agg(
+        F.count("_v").alias("_c"), F.avg("_v").alias("_mean"))
+    found = bins.groupBy(*keys).agg(F.sum("_c").alias("n"), F.percentile("_mean", list(probs.values()), F.col("_c")).alias("_q"))
+    return found.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
 
 
 def median_of(df: DataFrame, value: str, name: str = "median") -> DataFrame:

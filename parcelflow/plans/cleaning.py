@@ -69,8 +69,7 @@ class CleaningRun:
         return quality_report(self.raw, self.cleaned)
 
 
-def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = False,
-                 chunk_minutes: int = 60) -> CleaningRun:
+def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = False) -> CleaningRun:
     """Build the cleaning stages over ``raw``.
 
     The deduplicated rows are checkpointed to the shared checkpoint folder:
@@ -78,8 +77,7 @@ def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = F
     keeps a lost executor from replaying the whole fill and dedupe.
     """
     base = ops.standardize_labels(raw, aliases) if standardize_first else raw
-    filled = ops.forward_fill(base, "van_id", "dispatch_time", "record_seq", "delivery_outcome",
-                              chunk_minutes=chunk_minutes)
+    filled = ops.forward_fill(base, "van_id", "dispatch_time", "record_seq", "delivery_outcome")
     filled = ops.fill_with_median(filled, "package_weight_kg", source=raw)
     kept = ops.drop_missing(filled, ["promised_window_end"])
     deduped = saved(ops.with_duration_and_bucket(ops.keep_latest(kept)))

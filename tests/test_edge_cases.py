@@ -8,12 +8,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import (duration_minutes, outcome_from_flag, padded_id,
                                           round_half_even, strip_white_space)
 from parcelflow.operators import charts, cleaning, quality, ranking, routing, stats
 from parcelflow.operators.models import zscore
-from parcelflow.operators.quantiles import exact_quantiles
+from parcelflow.operators.quantiles import approx_quantiles, exact_quantiles
 
 T0 = dt.datetime(2026, 5, 4, 8, 0, 0)
 
@@ -29,13 +30,29 @@ def test_forward_fill_never_crosses_vans_and_defaults(spark):
     df = spark.createDataFrame(
         [(v, o, T0 + dt.timedelta(minutes=i), i) for v, o, i in rows],
         "van string, outcome string, ts timestamp_ntz, seq long")
-    for hot in (None, 10):
-        out = cleaning.forward_fill(df, "van", "ts", "seq", "outcome", hot_key_rows=hot).orderBy("seq")
-        assert [r["outcome"] for r in out.collect()] == ["UNKNOWN", "X", "X", "UNKNOWN", "UNKNOWN"]
+    out = cleaning.forward_fill(df, "van", "ts", "seq", "outcome").orderBy("seq")
+    assert [r["outcome"] for r in out.collect()] == ["UNKNOWN", "X", "X", "UNKNOWN", "UNKNOWN"]
 
 
-@pytest.mark.parametrize("hot_key_rows", [None, 10_000], ids=["segmented", "single_window"])
-def test_forward_fill_carries_across_chunks_and_null_times(spark, hot_key_rows):
+@pytest.fixture
+def many_partitions(spark):
+    """Small tables keep all their shuffle partitions, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("ts", [T0, None], ids=["one_minute", "no_times"])
+def test_forward_fill_spreads_one_van_over_many_tasks(spark, many_partitions, ts):
+    # Made-up scans of a single van, of which only the first has an outcome.
+    df = spark.createDataFrame([("v", "A" if seq == 0 else None, ts, seq) for seq in range(4000)],
+                               "van string, outcome string, ts timestamp_ntz, seq long")
+    sizes = [r["count"] for r in cleaning.ordered_slices(df, "van", "ts", "seq").groupBy("_slice").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 1500
+    assert cleaning.forward_fill(df, "van", "ts", "seq", "outcome").where("outcome = 'A'").count() == 4000
+
+
+def test_forward_fill_carries_across_slices_and_null_times(spark, many_partitions):
     # Made-up vans, times and outcomes for the test, with many gaps.
     rng = np.random.default_rng(7)
     data = []
@@ -46,8 +63,7 @@ def test_forward_fill_carries_across_chunks_and_null_times(spark, hot_key_rows):
         data.append((van, outcome, ts, seq))
     df = spark.createDataFrame(data, "van string, outcome string, ts timestamp_ntz, seq long")
     got = {r["seq"]: r["outcome"] for r in
-           cleaning.forward_fill(df, "van", "ts", "seq", "outcome", chunk_minutes=7,
-                                 hot_key_rows=hot_key_rows).collect()}
+           cleaning.forward_fill(df, "van", "ts", "seq", "outcome").collect()}
     # Brute force: sort each van's rows (null times last) and carry the last value.
     expected = {}
     by_van = {}
@@ -198,11 +214,10 @@ def test_zscore_population_std_and_constant(spark):
     assert [r["c_z"] for r in out] == [0.0] * 4
 
 
-@pytest.mark.parametrize("small_domain_rows", [0, 100], ids=["ranked", "window"])
-def test_ordinal_codes(spark, small_domain_rows):
+def test_ordinal_codes(spark):
     df = spark.createDataFrame([("North",), ("N. x",), (None,), ("East",), ("North",)], "z string")
     got = {r["z"]: r["code"] for r in
-           ranking.ordinal_codes(df, "z", small_domain_rows=small_domain_rows).collect()}
+           ranking.ordinal_codes(df, "z").collect()}
     assert got == {"North": 2, "N. x": 1, None: -1, "East": 0}
 
 
@@ -222,20 +237,19 @@ def test_route_example(spark):
     assert tour["tour"] == [0, 2, 3, 1, 0] and tour["cost"] == 1600 and tour["stops"] == 3
 
 
-@pytest.mark.parametrize("in_memory_limit", [0, 1_000_000], ids=["distributed", "in_memory"])
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark, in_memory_limit):
+@pytest.mark.parametrize("quantiles, error", [(exact_quantiles, 1e-12), (approx_quantiles, 0.005)])
+def test_quantiles_match_numpy_with_a_hot_group(spark, many_partitions, quantiles, error):
     rng = np.random.default_rng(5)
     groups = ["hot"] * 6000 + ["a"] * 37 + ["b"] * 2 + ["c"]
     vals = np.round(rng.normal(50, 20, len(groups)), 2)
     df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, vals)], "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df.repartition(9), ["g"], "v",
-                                              {"q1": 0.25, "med": 0.5, "q9": 0.9},
-                                              in_memory_limit=in_memory_limit).collect()}
+    got = {r["g"]: r for r in quantiles(df.repartition(9), ["g"], "v",
+                                        {"q1": 0.25, "med": 0.5, "q9": 0.9}).collect()}
     for g in set(groups):
         sub = vals[np.array(groups) == g]
         assert got[g]["n"] == len(sub)
         for name, p in [("q1", 0.25), ("med", 0.5), ("q9", 0.9)]:
-            assert math.isclose(got[g][name], float(np.quantile(sub, p)), rel_tol=1e-12, abs_tol=1e-12)
+            assert math.isclose(got[g][name], float(np.quantile(sub, p)), rel_tol=error, abs_tol=1e-12)
 
 
 def test_null_profile_counts_only_nulls(spark):
@@ -250,20 +264,27 @@ def test_labels_from_numbers_and_flags(spark):
     assert got == [("D00007", "DELIVERED"), ("D123456", "REDELIVERY_REQUIRED"), (None, None)]
 
 
-@pytest.mark.parametrize("in_memory_limit", [0, 1_000_000], ids=["distributed", "in_memory"])
-def test_global_quantiles_without_keys(spark, in_memory_limit):
+def test_approximate_quantiles_stay_within_their_error(spark):
+    df = spark.range(-50_000, 150_000).select(F.lit("g").alias("g"), F.col("id").cast("double").alias("v"))
+    odd = spark.createDataFrame([("none", None), ("zero", 0.0), (None, 1.0)], "g string, v double")
+    got = {r["g"]: tuple(r)[1:] for r in approx_quantiles(df.union(odd), ["g"], "v", {"q1": 0.25, "q3": 0.75}).collect()}
+    assert got["none"] == (0, None, None) and got["zero"] == (1, 0.0, 0.0) and got.keys() == {"g", "none", "zero"}
+    n, q1, q3 = got["g"]
+    assert n == 200_000 and abs(q1) <= 1 and abs(q3 - 100_000) <= 500
+
+
+def test_global_quantiles_without_keys(spark, many_partitions):
     rng = np.random.default_rng(8)
     vals = rng.exponential(10.0, 3001)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double").repartition(6)
-    got = exact_quantiles(df, [], "v", {"q": 0.37}, in_memory_limit=in_memory_limit).first()
+    got = exact_quantiles(df, [], "v", {"q": 0.37}).first()
     assert got["n"] == len(vals)
     assert math.isclose(got["q"], float(np.quantile(vals, 0.37)), rel_tol=1e-12)
 
 
-def test_sample_larger_than_table_takes_every_row(spark, monkeypatch):
+def test_sample_larger_than_table_takes_every_row(spark):
     from parcelflow.operators import sampling
     df = spark.createDataFrame([(i,) for i in range(50)], "k long")
-    monkeypatch.setattr(sampling, "SMALL_SAMPLE_ROWS", 0)
     flagged = sampling.flag_sample(df, ["k"], 80, 3, "_s", bits=4)
     assert flagged.where("_s").count() == 50 and flagged.count() == 50
 

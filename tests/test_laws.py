@@ -30,14 +30,14 @@ def test_sample_exact_size_repeatable_and_partition_independent(spark, small_dir
     assert len(a) == 15 and a == b and a != c
 
 
-def test_large_sample_path_equals_small_path(spark, small_dir, monkeypatch):
+def test_sample_is_the_rows_with_the_smallest_hashes(spark, small_dir):
     feed = DeliveryTables(spark, small_dir).feed().dropDuplicates(["record_seq"])
-    small = {r[0] for r in sampling.flag_sample(feed, ["record_seq"], 700, 9, "_s")
-             .where("_s").select("record_seq").collect()}
-    monkeypatch.setattr(sampling, "SMALL_SAMPLE_ROWS", 0)
-    big = {r[0] for r in sampling.flag_sample(feed.repartition(3), ["record_seq"], 700, 9, "_s", bits=5)
-           .where("_s").select("record_seq").collect()}
-    assert len(small) == 700 and small == big
+    order = feed.select("record_seq", sampling.sample_score(["record_seq"], 9).alias("score")).orderBy("score", "record_seq")
+    expected = {r[0] for r in order.limit(700).collect()}
+    for bits in (5, 20):
+        got = [r[0] for r in sampling.flag_sample(feed.repartition(3), ["record_seq"], 700, 9, "_s", bits=bits)
+               .where("_s").select("record_seq").collect()]
+        assert len(got) == 700 and set(got) == expected
 
 
 def test_split_is_exact_and_repeatable(spark, small_dir):
@@ -168,7 +168,7 @@ def test_approx_fences_within_tolerance(spark, small_dir):
         assert a["n"] == e["n"]
         for q in ("q1", "q3"):
             if e[q] is not None:
-                assert abs(a[q] - e[q]) <= max(0.01 * abs(e[q]), 1.0)
+                assert abs(a[q] - e[q]) <= 0.01 * abs(e[q])
 
 
 def test_approx_active_vans_within_five_percent(spark, odd_dir):

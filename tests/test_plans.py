@@ -38,8 +38,7 @@ def test_scan_is_pruned_and_filtered(spark, small_dir):
 
 def test_per_key_windows_are_partitioned(spark, small_dir):
     raw = DeliveryTables(spark, small_dir).feed()
-    for df in (ops.forward_fill(raw, "van_id", "dispatch_time", "record_seq", "delivery_outcome",
-                                hot_key_rows=None),
+    for df in (ops.forward_fill(raw, "van_id", "dispatch_time", "record_seq", "delivery_outcome"),
                ops.keep_latest(raw),
                routing.first_stops_per_van_day(spark, small_dir)):
         assert "SinglePartition" not in plan_of(df)
