@@ -67,17 +67,15 @@ def quality_report(raw: DataFrame | None, cleaned: DataFrame | None,
 
     'before' over ``raw``: rows, nulls per column, duplicate ids (a null id
     is one group of its own), distinct labels. 'after' over ``cleaned``:
-    rows, outliers, nulls per column. Each stage is a single aggregate pass.
+    rows, outliers, nulls per column. Distinct ids and labels are counted apart,
+    each from its own column, so that rows aren't multiplied for them.
     Either side may be None to report only the other stage.
     """
     parts = []
     if raw is not None:
-        counts = [
-            F.count(F.lit(1)).alias("_rows"),
-            (F.count(F.lit(1)) - F.count_distinct(F.col(key))
-             - F.max(F.when(F.col(key).isNull(), 1).otherwise(0))).alias("_dups"),
-            F.count_distinct(F.col(label)).alias("_labels"),
-        ]
+        ids = raw.select(key).distinct().agg(F.count("*")).scalar()
+        labels = raw.select(label).distinct().agg(F.count(label)).scalar()
+        counts = [F.count("*").alias("_rows"), (F.count("*") - ids).alias("_dups"), F.max(labels).alias("_labels")]
         parts.append(_stage_profile(raw, "before", counts, [
             ("rows", "*", "_rows"), ("duplicate_ids", key, "_dups"),
             ("distinct_labels", label, "_labels")]))

@@ -14,7 +14,7 @@ from parcelflow.operators.sampling import flag_sample
 from parcelflow.operators.stats import group_features
 from parcelflow.plans import exploration, routing
 from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
-from parcelflow.session import saved, work_path
+from parcelflow.session import saved, table_path, work_path
 from parcelflow.sources.tables import DeliveryTables
 
 FEATURES = ["avg_daily_volume", "avg_duration", "failed_attempt_rate"]
@@ -109,9 +109,17 @@ class EtaModel:
 _MODELS: dict[tuple, EtaModel] = {}
 
 
+def _feed_version(spark: SparkSession, data_dir: str) -> int | None:
+    """A number that changes with the names, sizes or times of the feed's files."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(table_path(data_dir, "delivery_records")).select(file.alias("file")).distinct()
+    return files.agg(F.bit_xor("file")).first()[0]
+
+
 def eta_model(spark: SparkSession, data_dir: str) -> EtaModel:
-    """The ETA model for a data folder, fitted once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The ETA model for a data folder, fitted once per session and again when
+    the feed's files have changed."""
+    key = (spark.sparkContext.applicationId, data_dir, _feed_version(spark, data_dir))
     if key not in _MODELS:
         _MODELS[key] = EtaModel(spark, data_dir)
     return _MODELS[key]
