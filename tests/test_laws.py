@@ -143,6 +143,16 @@ def test_eta_model_beats_mean_and_importances_sum_to_one(spark, small_dir):
     assert abs(imp.importance.sum() - 1.0) <= 0.002 and imp.importance.between(0, 1).all()
 
 
+def test_model_is_fitted_again_when_the_feed_changes(spark, small_dir):
+    folder = work_path(spark, "changing_feed")
+    feed = DeliveryTables(spark, small_dir).feed()
+    feed.write.parquet(f"{folder}/delivery_records.parquet")
+    before = modelling._feed_version(spark, folder)
+    assert before == modelling._feed_version(spark, folder)
+    feed.limit(5).write.mode("append").parquet(f"{folder}/delivery_records.parquet")
+    assert before != modelling._feed_version(spark, folder)
+
+
 def test_approx_median_within_tolerance(spark, small_dir):
     approx = {r["zone"]: r for r in analysis.approx_median_cost_by_zone(spark, small_dir).collect()}
     exact = duck("SELECT zone, count(*) AS n, quantile_cont(transport_cost, 0.5) AS m, "
