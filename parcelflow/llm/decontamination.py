@@ -15,7 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.text import WordHashes, shingle_hashes
@@ -114,6 +116,16 @@ class Benchmark:
                     yield self.ids[item], share
 
 
+def _parts(benchmark: DataFrame, item: str, item_text: str, seed: int) -> Iterator[Broadcast]:
+    """The items of ``benchmark`` in parts of bounded size, one for each pass
+    over the documents."""
+    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("body")).where(F.length("body") > 0)
+    passes = -(-(items.agg(F.sum(F.length("body"))).first()[0] or 0) // PASS_CHARACTERS) or 1
+    for part in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(passes)) == part).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark([r.item for r in rows], [r.body for r in rows], seed))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                     item: str = "item_id", item_text: str = "text", seed: int = SEED_WORDS,
                     coverage: float = COVERAGE) -> DataFrame:
@@ -124,14 +136,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     empty texts and items leak nothing. Each pass over the documents looks for
     a part of the benchmark of bounded size.
     """
-    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("body")).where(F.length("body") > 0)
-    passes = -(-(items.agg(F.sum(F.length("body"))).first()[0] or 0) // PASS_CHARACTERS) or 1
     kinds = dict(docs.dtypes)[key], dict(benchmark.dtypes)[item]
     found = None
-    for part in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(passes)) == part).collect()
-        known = docs.sparkSession.sparkContext.broadcast(Benchmark([r.item for r in rows], [r.body for r in rows], seed))
-
+    for known in _parts(benchmark, item, item_text, seed):
         def tile(batches: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 leaks = [(k, i, c) for k, body in zip(batch["k"], batch["body"], strict=True) for i, c in known.value.leaks(body, coverage)]
@@ -144,6 +151,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     return found.select(F.col("k").cast(kinds[0]).alias(key), F.col("i").cast(kinds[1]).alias(item), "coverage")
 
 
+def _leaks_any(text: Column, known: Broadcast) -> Column:
+    """Whether ``text`` holds any item of ``known``."""
+    @F.arrow_udf("boolean")
+    def leaks(texts: pa.Array) -> pa.Array:
+        return pa.array([any(True for _ in known.value.leaks(x.as_py(), COVERAGE)) for x in texts], pa.bool_())
+
+    return leaks(text)
+
+
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much
     of it the document covers."""
@@ -152,6 +168,8 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item. Each row is judged by its own
+    text, as ids can be null or repeated."""
+    for known in _parts(spark.read.parquet(table_path(data_dir, "benchmark")), "item_id", "text", SEED_WORDS):
+        docs = docs.where(~_leaks_any(F.col("text"), known))
+    return docs

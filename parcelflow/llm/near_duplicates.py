@@ -319,6 +319,13 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id.
+
+    Rows are told apart by a number of their own, as ids can be null or repeated.
+    It is saved with them, or it could change when they are read again.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -216,3 +217,16 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     kept = corpus_pipeline.run(spark, small_dir)
     assert set(docs.columns) < set(kept.columns)
     assert 0.5 * docs.count() < kept.count() < docs.count()
+
+
+def test_pipeline_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    item = " ".join(words(1, 40))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    a, b, c, d = (" ".join(words(k, 30)) for k in range(2, 6))
+    rows = [(None, a), (None, b), (3, b), (4, c), (4, c), (4, d), (4, f"{a} {item}"), (None, f"{b} {item}")]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], DOCS)
+    kept = near_duplicates.keep_one_per_group(spark, docs, str(tmp_path))
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        str(Row(doc_id=k, text=t)) for k, t in [rows[0], *rows[2:4], *rows[5:]])
+    clean = decontamination.drop_leaks(spark, kept, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted([a, b, c, d])
