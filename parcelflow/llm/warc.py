@@ -17,9 +17,10 @@ import pandas as pd
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm import steps
 from parcelflow.session import saved, table_path, work_path
 
 FRAME_BYTES = 1 << 20
@@ -33,14 +34,20 @@ RECORD_TYPE = ("page_id long, payload_bytes long, payload_digest string, record_
                "url string, payload binary")
 
 
-def record(page_id: int, url: str | None, kind: str, refers_to: int | None, digest: str, size: int, payload: bytes) -> bytes:
-    """One WARC record; a revisit has no block of its own."""
+def record(name: str, page_id: int | None, url: str | None, stored: tuple[str, int | None] | None, digest: str, size: int,
+           payload: bytes) -> bytes:
+    """One WARC record called ``name``. With ``stored``, the name and page of
+    the record that has the payload, it is a revisit and has no block of its own."""
     head = {
-        "WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": "1970-01-01T00:00:00Z",
+        "WARC-Type": "revisit" if stored else "response", "WARC-Record-ID": f"<urn:sha1:{name}>", "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": "".join(x for x in url or "" if x.isprintable()), "WARC-Payload-Digest": f"sha1:{digest}", "X-Payload-Length": size,
     }
-    if kind == "revisit":
-        head |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+    if page_id is not None:
+        head["X-Page-ID"] = page_id
+    if stored:
+        head |= {"WARC-Refers-To": f"<urn:sha1:{stored[0]}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+        if stored[1] is not None:
+            head["X-Refers-To-Page-ID"] = stored[1]
         block = b""
     else:
         head["Content-Type"] = "application/http; msgtype=response"
@@ -54,11 +61,11 @@ def parse(data: bytes) -> dict:
     """The fields of one WARC record."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
+    page = lambda name: int(fields[name]) if name in fields else None
     block = rest[:int(fields["Content-Length"])]
-    return {"page_id": page("WARC-Record-ID"), "payload_bytes": int(fields["X-Payload-Length"]),
+    return {"page_id": page("X-Page-ID"), "payload_bytes": int(fields["X-Payload-Length"]),
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
-            "refers_to": page("WARC-Refers-To"), "url": fields["WARC-Target-URI"] or None,
+            "refers_to": page("X-Refers-To-Page-ID"), "url": fields["WARC-Target-URI"] or None,
             "payload": block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None}
 
 
@@ -106,22 +113,30 @@ def _sums(values: list[int]) -> Iterator[int]:
         yield total
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, row: Column | None = None) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives under ``folder`` and
-    return the index of their records. Null html counts as empty; pages without
-    an id aren't archived.
+    return the index of their records. Null html counts as empty. Ids can be
+    null or repeated: every row gets a record.
 
-    Of equal payloads of at least ``REVISIT_BYTES``, the one with the largest
-    page_id is stored. Each task writes its own rows; nothing but the digests is
-    shuffled, and a digest's rows are never gathered.
+    ``row`` is a string that no two rows share and that stays the same when
+    ``pages`` are read again. Without it, a saved copy of the rows is numbered.
+
+    Of equal payloads of at least ``REVISIT_BYTES``, one with the largest
+    page_id is stored. Each task writes its own rows; only digests are grouped,
+    and a digest's rows are never gathered.
     """
-    pages = pages.where(F.col("page_id").isNotNull())
+    if row is None:
+        pages = steps.saved(pages.withColumn("_row", F.monotonically_increasing_id().cast("string")))
+        row = F.col("_row")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    stored = digests.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(
-        F.max("page_id").alias("stored"), F.count("*").alias("copies")).where("copies > 1")
-    repeated = saved(digests.where(F.col("size") >= REVISIT_BYTES).join(stored, "digest").where("page_id != stored").select("page_id", "stored"))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest")).join(repeated, "page_id", "left")
+    pages = pages.select(F.sha1(row).alias("name"), "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    large = pages.where(F.octet_length("payload") >= REVISIT_BYTES).select("name", "page_id", "digest")
+    stored = large.groupBy("digest").agg(F.max(F.struct("page_id", "name")).alias("stored"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = saved(large.join(stored, "digest").where("name != stored.name").select(
+        "name", F.col("stored.name").alias("stored_name"), F.col("stored.page_id").cast("string").alias("stored_page")))
+    # Ids go to Python as text, since pandas would round large ones beside nulls.
+    rows = pages.join(revisits, "name", "left").select(
+        "name", F.col("page_id").cast("string"), "url", "payload", "digest", "stored_name", "stored_page")
     store, place = fs.FileSystem.from_uri(folder)
     store.create_dir(place, recursive=True)
 
@@ -134,17 +149,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         def flush() -> pd.DataFrame:
             nonlocal waiting, entries, size
             bundle.add(waiting)
-            done = pd.DataFrame(entries, columns=["page_id", "archive", "frame", "offset", "length"])
+            done = pd.DataFrame(entries, columns=["page_id", "archive", "frame", "offset", "length"], dtype=object)
             waiting, entries, size = [], [], 0
             return done
 
         for batch in batches:
-            for page_id, url, body, digest, kept in batch.itertuples(index=False):
+            for own, page, url, body, digest, stored_name, stored_page in batch.itertuples(index=False):
                 if bundle is None:
                     name = f"{folder}/pages-{task:05d}-{number:03d}.warc.zst"
                     bundle, number = Bundle(name), number + 1
-                revisit = pd.notna(kept)
-                data = record(page_id, url, "revisit" if revisit else "response", int(kept) if revisit else None, digest, len(body), body)
+                page_id = int(page) if pd.notna(page) else None
+                stored = (stored_name, int(stored_page) if pd.notna(stored_page) else None) if pd.notna(stored_name) else None
+                data = record(own, page_id, url, stored, digest, len(body), body)
                 entries.append((page_id, name, len(bundle.frames), size, len(data)))
                 waiting.append(data)
                 size += len(data)
@@ -158,7 +174,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 yield flush()
             bundle.close()
 
-    return saved(rows.select("page_id", "url", "payload", "digest", F.col("stored").cast("string")).mapInPandas(write, INDEX_TYPE))
+    return saved(rows.mapInPandas(write, INDEX_TYPE))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -173,8 +189,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     for frame, rows in wanted.groupby("frame"):
                         file.seek(places[frame][0])
                         data = zstandard.ZstdDecompressor().decompress(file.read(places[frame][1]))
-                        yield pd.DataFrame([parse(data[o:o + n]) for o, n in zip(rows["offset"], rows["length"], strict=True)]).astype(
-                            {"refers_to": "Int64"})
+                        yield pd.DataFrame([parse(data[o:o + n]) for o, n in zip(rows["offset"], rows["length"], strict=True)], dtype=object)
 
     together = index.repartition("archive", "frame").sortWithinPartitions("archive", "frame")
     return together.mapInPandas(read, RECORD_TYPE)
@@ -183,6 +198,7 @@ def read_records(index: DataFrame) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read all archives back, and describe the records.
     Payload digests of stored records are computed anew from what was read."""
-    index = write_archives(spark.read.parquet(table_path(data_dir, "pages")), work_path(spark, "archives"))
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    index = write_archives(spark.read.parquet(table_path(data_dir, "pages")), work_path(spark, "archives"), place)
     read = read_records(index)
     return read.select("page_id", "payload_bytes", F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")

@@ -31,6 +31,7 @@ from parcelflow.llm import (
 from parcelflow.session import work_path
 
 DOCS = "doc_id long, text string, note string"
+PAGES = "page_id long, url string, html string"
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -162,7 +163,7 @@ def test_archives_round_trip(spark):
     page = "<p>" + "made up " * 200
     pages = [(1, "http://a", page), (2, "http://b\r\nx", page), (3, None, None), (4, "u", ""), (5, "v", "short"), (6, "v", "short"), (7, "w", "é" * 900)]
     folder = work_path(spark, "archives")
-    index = warc.write_archives(spark.createDataFrame([*pages, (None, "n", "no id")], "page_id long, url string, html string"), folder)
+    index = warc.write_archives(spark.createDataFrame(pages, PAGES), folder)
     rows = {r.page_id: r for r in warc.read_records(index).collect()}
     assert sorted(rows) == [p for p, _, _ in pages]
     for page_id, _, html in pages:
@@ -175,6 +176,23 @@ def test_archives_round_trip(spark):
         assert zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read().startswith(b"WARC/1.1")
 
 
+def test_archives_hold_pages_without_an_id_of_their_own(spark, tmp_path):
+    one, other, third = ("<p>" + f"made up {k} " * 200 for k in "abc")
+    large = 2 ** 60 + 1
+    pages = [(1, "a", one), (1, "a", other), (large, "b", one), (4, "c", third), (4, "c", third), (4, "c", third), (None, "d", "no id"),
+             (None, "e", other), (None, "f", None)]
+    spark.createDataFrame(pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    numbered = warc.read_records(warc.write_archives(spark.createDataFrame(pages, PAGES), work_path(spark, "archives")))
+    for found in (numbered.withColumn("payload_digest", F.coalesce(F.sha1("payload"), "payload_digest")), warc.page_archives(spark, str(tmp_path))):
+        rows = found.collect()
+        digest = lambda html: hashlib.sha1((html or "").encode()).hexdigest()
+        assert sorted((str(r.page_id), r.payload_digest) for r in rows) == sorted((str(k), digest(html)) for k, _, html in pages)
+        for html, page_id, copies in ((one, large, 2), (other, 1, 2), (third, 4, 3)):
+            same = [r for r in rows if r.payload_digest == digest(html)]
+            assert [r.page_id for r in same if r.record_type == "response"] == [page_id]
+            assert [r.refers_to for r in same if r.record_type == "revisit"] == [page_id] * (copies - 1)
+
+
 def test_vector_search_equals_brute_force(spark):
     pick = np.random.default_rng(1)
     vectors = [*pick.integers(-60, 60, (300, 8)).tolist(), *[[5] * 8] * 9, [], [1, 2], [0] * 8]
