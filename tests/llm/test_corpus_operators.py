@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -213,6 +215,22 @@ def test_licences_match_in_other_spellings(spark):
     assert sorted(map(tuple, found)) == [(at, "MIT", True, 0), (at + 1, "MIT", False, 1)]
 
 
+def test_licence_texts_are_found_inside_documents(spark):
+    known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license string, body string")
+    mit = textwrap.fill(licenses.KNOWN_TEXTS[2][1], 50)
+    prose = " ".join(words(1, 40))
+    texts = [f"{prose}\nCopyright (c) 2020 Somebody\n\n{mit}\n{prose}\n{mit} {prose}", mit[:-20] + prose]
+    expected = [(0, "MIT", False, 2)]
+    published = Path("/usr/share/common-licenses")
+    for name, license in (("Apache-2.0", "Apache-2.0"), ("BSD", "BSD-3-Clause"), ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"), ("MPL-2.0", "MPL-2.0")):
+        if (published / name).exists():
+            text = (published / name).read_text()
+            expected += [(len(texts), license, True, 0), (len(texts) + 1, license, False, 1)]
+            texts += [text, f"{prose}\n{textwrap.fill(text, 60)}\n{prose}"]
+    found = licenses.scan_licenses(docs_frame(spark, texts), known).where("license != 'All-rights-reserved'").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_resampling_prefers_the_target_and_keeps_the_exact_share(spark):
     good, junk = words(1, 50), words(2, 50)
     texts = [" ".join(random.Random(k).choices(good if k % 2 else junk, k=60)) for k in range(200)]
