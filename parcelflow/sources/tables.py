@@ -34,9 +34,9 @@ def require_columns(found: list[str], schema: T.StructType, path: str) -> None:
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table at ``path`` with ``schema``; a missing path or
-    column raises."""
+    column raises. Partition folders and other columns are left out."""
     require_columns(spark.read.parquet(path).columns, schema, path)
-    return nan_to_null(spark.read.schema(schema).parquet(path))
+    return nan_to_null(spark.read.schema(schema).parquet(path).select(schema.names))
 
 
 def read_delivery_feed(spark: SparkSession, path: str) -> DataFrame:
