@@ -11,27 +11,40 @@ MAX_ROUNDS = 60
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (columns ``a`` and ``b``),
-    where the component is its smallest node.
+    """(node, component) for every node of ``edges`` (columns ``a`` and ``b``)
+    that has an edge to another, where the component is its smallest node.
 
-    Alternates the large-star and small-star steps: each node's neighbours are
-    tied to its smallest neighbour, until every component is one star. Edges
-    stay distributed and are saved after each round; no step gathers a node's
-    neighbours in one place.
+    Each round ties every node to its smallest neighbour, follows these ties to
+    their end and goes on with the edges that are left between the ends. A node
+    with very many edges is no bottleneck: its smallest neighbour is found before
+    the shuffle, and edges are joined only with saved tables of one row per node,
+    which Spark broadcasts while small and otherwise joins with split hot keys.
     """
-    stars = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .where(F.col("a") != F.col("b")).distinct())
-    mark = None
+    edges = _ordered(edges)
+    groups = None
     for _ in range(MAX_ROUNDS):
-        both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        stars = saved(small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
-                      .where(F.col("a") != F.col("b")).distinct())
-        last, mark = mark, stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == last:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        ends = _followed(saved(edges.groupBy("a").agg(F.min("b").alias("b")).toDF("node", "component")))
+        groups = saved(_moved(groups, ends).union(ends)) if groups else ends
+        left = edges.join(ends.toDF("a", "end_a"), "a").join(ends.toDF("b", "end_b"), "b", "left")
+        edges = _ordered(left.select(F.col("end_a").alias("a"), F.coalesce("end_b", "b").alias("b")))
+        if edges.isEmpty():
+            return groups.union(groups.select(F.col("component").alias("node"), "component").distinct())
     raise RuntimeError(f"components didn't settle in {MAX_ROUNDS} rounds")
+
+
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different nodes, the larger one first."""
+    return saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+
+
+def _moved(groups: DataFrame, ties: DataFrame) -> DataFrame:
+    """``groups`` with each component replaced by what ``ties`` tie it to."""
+    return groups.join(ties.toDF("component", "next"), "component", "left").select(
+        "node", F.coalesce("next", "component").alias("component"))
+
+
+def _followed(ties: DataFrame) -> DataFrame:
+    """``ties`` from each node to the last one that it leads to."""
+    while not ties.join(ties.select(F.col("node").alias("component")), "component", "left_semi").isEmpty():
+        ties = saved(_moved(ties, ties))
+    return ties
