@@ -97,8 +97,8 @@ def improved(books: list[np.ndarray], parts: DataFrame) -> list[np.ndarray]:
                 code, _ = nearest_entries(own, sent.value[position])
                 np.add.at(sums[position], code, np.column_stack([own * n[:, None], n]))
         for position, total in enumerate(sums):
-            used = np.flatnonzero(total[:, -1])
-            yield pd.DataFrame({"position": position, "entry": used, "sums": list(total[used])})
+            if len(used := np.flatnonzero(total[:, -1])):
+                yield pd.DataFrame({"position": position, "entry": used, "sums": list(total[used])})
 
     found = parts.mapInPandas(add_up, "position int, entry int, sums array<long>")
     # A codebook has few entries, so one row for each reaches the driver.
