@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm.labels import labelled_texts
 from parcelflow.llm.text import WordHashes, shingle_hashes
 from parcelflow.session import saved, table_path
 
@@ -111,9 +112,8 @@ def resample(docs: DataFrame, target: DataFrame, keep: float, key: str = "doc_id
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for training: as large a share of the corpus as the
-    labels call good, by likeness to the texts labelled good."""
+    labels call good, by likeness to a bounded sample of the texts labelled good."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 1.0
-    good = docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
-    return resample(docs, good, share)
+    return resample(docs, labelled_texts(docs, labels.where("quality = 1")), share)

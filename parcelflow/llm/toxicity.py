@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm.labels import labelled_texts
+from parcelflow.llm.steps import saved
 from parcelflow.session import table_path
 
 WORD = re.compile(r"\w+")
@@ -130,46 +132,44 @@ def _patterns(text: str) -> set[str]:
     return words | {f"{w[:k]}*" for w in words for k in STEM_LENGTHS if len(w) > k}
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_docs: int = 24_000,
-                   evidence: float = 30.0, purity: float = 0.9, max_patterns: int = 20_000) -> ToxicityModel:
-    """Learn insults from labelled texts (1 toxic, 0 clean).
+def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", evidence: float = 30.0,
+                   purity: float = 0.9) -> ToxicityModel:
+    """Learn insults from labelled texts (1 toxic, 0 clean), each text once.
 
-    About ``sample_docs`` distinct texts are read. A word or word beginning is
-    learnt if at least ``purity`` of the texts that have it are toxic and the
-    log-likelihood ratio against chance reaches ``evidence``. At most
-    ``max_patterns`` candidates, the most frequent in toxic texts, are counted.
+    A word or word beginning is learnt if at least ``purity`` of the texts that
+    have it are toxic and the log-likelihood ratio against chance reaches
+    ``evidence``. Null texts and labels are left out. ``labelled`` is read whole,
+    and what is counted grows with it, so pass a bounded table.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(text).alias("body"), F.col(label).cast("int").alias("toxic"))
-    share = min(1.0, sample_docs / max(1, known.count()))
-    sample = known.sample(share, seed=29)
+    known = saved(labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(text).alias("body"), F.col(label).cast("int").alias("toxic")).distinct())
+    sizes = dict(map(tuple, known.groupBy("toxic").agg(F.count("*")).collect()))
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    words = dict.fromkeys(KNOWN_INSULTS.split(), KNOWN_WEIGHT)
+    stems: dict[str, float] = {}
+    if not n_toxic or not n_clean:
+        return ToxicityModel(words, stems)
+    base = n_toxic / (n_toxic + n_clean)
 
-    def count(wanted: frozenset[str] | None):
-        def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counts(toxic: int, wanted: frozenset[str] | None, least: float) -> dict[str, int]:
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found: Counter[str] = Counter()
-            for body in (b for batch in batches for b in batch["body"].drop_duplicates()):
+            for body in (b for batch in batches for b in batch["body"]):
                 patterns = _patterns(body)
                 found.update(patterns if wanted is None else patterns & wanted)
-                found[""] += 1
             if found:
                 yield pd.DataFrame({"pattern": list(found), "n": list(found.values())})
-        return counted
 
-    def counts(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, int]:
-        table = rows.select("body").mapInPandas(count(wanted), "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
-        top = table.orderBy(F.desc(F.col("pattern") == ""), F.desc("n"), "pattern").limit(max_patterns)
-        return dict(map(tuple, top.where(F.col("n") >= 3).collect()))
+        rows = known.where(F.col("toxic") == toxic).select("body").mapInPandas(count, "pattern string, n long")
+        return dict(map(tuple, rows.groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()))
 
-    toxic = counts(sample.where(F.col("toxic") == 1), None)
-    clean = counts(sample.where(F.col("toxic") == 0), frozenset(toxic))
-    n_toxic, n_clean = toxic.pop("", 0), clean.pop("", 0)
-    words = dict.fromkeys(KNOWN_INSULTS.split(), KNOWN_WEIGHT)
-    stems: dict[str, float] = {}
-    base = n_toxic / max(1, n_toxic + n_clean)
+    # A pattern in fewer toxic texts can't reach the evidence, even if no clean text has it.
+    toxic = counts(1, None, evidence / (2 * math.log(1 / base)))
+    clean = counts(0, frozenset(toxic), 1)
     for pattern, t in toxic.items():
         c = clean.get(pattern, 0)
         rate = t / (t + c)
-        if not n_clean or rate < max(purity, base):
+        if rate < max(purity, base):
             continue
         ratio = 2 * (t * math.log(rate / base) + (c * math.log((1 - rate) / (1 - base)) if c else 0.0))
         if ratio >= evidence:
@@ -190,11 +190,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def learnt_from(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model learnt from the labels of four fifths of the documents, by a
-    checksum of their id."""
+    """The model learnt from a bounded sample of labelled documents. A fifth of
+    all documents, by a checksum of their id, is left out of it."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic").where(
         F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
-    return learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn_toxicity(labelled_texts(docs, labels.where("toxic is not null")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,5 +208,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Drop documents that score ``threshold`` or more."""
-    score = toxicity_score(F.col("text"), learnt_from(spark, docs, data_dir))
-    return docs.withColumn("_toxicity", score).where(F.col("_toxicity") < threshold).select(*docs.columns)
+    return docs.where(toxicity_score(F.col("text"), learnt_from(spark, docs, data_dir)) < threshold)
