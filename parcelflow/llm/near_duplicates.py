@@ -13,7 +13,9 @@ Groups of copies can be large, so pairs within a group are never listed:
 * documents with equal sets are one class, represented by its smallest id;
 * each representative is first compared with a hub, a document that shares
   most of its prefix;
-* after that, only pairs that aren't known to be connected yet are candidates.
+* after that, only pairs that aren't known to be connected yet are candidates;
+* if documents have many candidates each, a few are verified first, and pairs that
+  these connect are dropped.
 """
 
 from __future__ import annotations
@@ -43,8 +45,8 @@ FREQUENT_SHINGLES = 1_000_000
 MOST_SHARED = 6
 # Work to verify a pair, as a multiple of the work to list it once.
 VERIFY_COST = 20.0
-# Document ids that may be broadcast to pick texts; more are joined by a shuffle.
-BROADCAST_IDS = 5_000_000
+# Candidates per document from which they are verified in turns.
+CANDIDATES_AT_ONCE = 3
 # Documents are compared with one hub after another while that finds links. It
 # saves work only: pairs that are left are all listed.
 HUB_TURNS = 6
@@ -225,9 +227,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         labels = _merged_labels(labels, new)
         if 10 * new.count() < hubs.count():
             break
-    rest = _pairs_between_groups(shared, labels, percent)
-    links = links.union(_linked(rest, _sets_of(docs, rest), percent))
-
+    links = _link_rest(docs, links, _pairs_between_groups(shared, labels, percent), percent)
     groups = saved(connected_components(links.union(copies.toDF("a", "b"))))
     return profiles.select("doc", "n").join(groups, F.col("doc") == F.col("node"), "left").select(
         F.col("doc").alias(key), F.col("n").cast("long").alias("n_shingles"),
@@ -304,12 +304,31 @@ def _pairs_between_groups(shared: DataFrame, labels: DataFrame, percent: int) ->
                             >= _asked("one.n", "one.left", "other.n", "other.left", percent)).select("a", "b"))
 
 
+def _link_rest(docs: DataFrame, links: DataFrame, rest: DataFrame, percent: int) -> DataFrame:
+    """``links`` and enough links among the candidates ``rest`` to connect all
+    documents that they connect.
+
+    While documents have many candidates each, some are verified, and then every
+    pair is dropped whose documents are connected by now. A large group of near
+    copies so costs about as many comparisons as it has texts. Pairs that don't
+    link stay, so each turn verifies more than the last.
+    """
+    share = rest.select(F.explode(F.array("a", "b"))).distinct().count()
+    while (count := rest.count()) > CANDIDATES_AT_ONCE * share:
+        part = F.pmod(F.xxhash64("a", "b"), F.lit(1 << 30)) < (1 << 30) * share // count
+        some = saved(rest.where(part))
+        links = links.union(saved(_linked(some, _sets_of(docs, some), percent)))
+        groups = saved(connected_components(links))
+        left = rest.where(~part).join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+        rest = saved(left.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+        share *= 4
+    return links.union(_linked(rest, _sets_of(docs, rest), percent))
+
+
 def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Packed shingle sets of the documents in ``pairs``."""
     wanted = saved(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
-    few = wanted.count() <= BROADCAST_IDS
-    picked = docs.join(F.broadcast(wanted) if few else wanted, "doc", "left_semi")
-    return saved(picked.select("doc", _packed_set("body").alias("own")))
+    return saved(docs.join(wanted, "doc", "left_semi").select("doc", _packed_set("body").alias("own")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
