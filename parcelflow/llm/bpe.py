@@ -28,6 +28,8 @@ from parcelflow.session import table_path
 
 # The split pattern of byte-level vocabularies.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# White space beside a space, which can be one piece with it.
+WIDE_SPACE = regex.compile(r" \s|\s ")
 ENCODED_TYPE = "struct<n_tokens:long,ids:binary>"
 NO_PAIR, NO_MERGE = 1 << 40, 1 << 62
 # Pieces that a Python worker remembers (about 200 bytes each) before it starts afresh.
@@ -177,9 +179,9 @@ class Encoder(dict):
             for k, part in enumerate(parts):
                 if k % 2:
                     runs.append((self.special, [part]))
-                elif "  " in part:
+                elif WIDE_SPACE.search(part):
                     runs.append((self, PIECE.findall(part)))
-                else:  # no piece reaches across a single space, which goes with what follows
+                else:  # no piece reaches across a space, which goes with what follows
                     first, *words = part.split(" ")
                     runs += [(self, PIECE.findall(first)), (self.words, words)]
         new = {w for runs in cut for known, words in runs if known is self.words for w in words if w not in known}
@@ -237,9 +239,10 @@ def default_vocabulary() -> str:
 
 
 def tokenised(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``docs`` with columns ``n_tokens`` and ``ids`` for its ``text``."""
-    return docs.withColumn("_encoded", encode(F.col("text"), vocabulary_path)).select(
-        *[c for c in docs.columns if c not in ("n_tokens", "ids")], "_encoded.n_tokens", "_encoded.ids")
+    """``docs`` with columns ``n_tokens`` and ``ids`` for its ``text``; columns
+    that have these names already are replaced."""
+    kept = [F.col(c) for c in docs.columns if c not in ("n_tokens", "ids")]
+    return docs.select(*kept, F.inline(F.array(encode(F.col("text"), vocabulary_path))))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
