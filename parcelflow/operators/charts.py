@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.quantiles import exact_quantiles, fence_columns
+from parcelflow.session import saved
 
 
 def as_scalars(one_row: DataFrame) -> dict:
@@ -105,10 +107,10 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Quartiles, whiskers (most extreme data values within 1.5 IQR of the
     box) and the number of points beyond them, per category, with the
     category's 1-based position by ascending median (ties by name)."""
-    q = (exact_quantiles(df, [key], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-         .withColumns(fence_columns()))
-    joined = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).join(
-        q.select(key, "lower_fence", "upper_fence"), on=key)
+    # Saved and, if there are few categories, sent to the rows, which then stay where they are.
+    q = broadcast_if_small(saved(exact_quantiles(df, [key], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+                                 .withColumns(fence_columns())))
+    joined = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).join(q, on=key)
     v = F.col(value)
     whiskers = joined.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),

@@ -69,7 +69,7 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(columns))
 
 
-def keep_latest(df: DataFrame, key: str = "delivery_id", ts: str = "delivered_time",
+def keep_latest(df: DataFrame, key: str | Sequence[str] = "delivery_id", ts: str = "delivered_time",
                 tie: str = "record_seq") -> DataFrame:
     """Keep one row per ``key``: the greatest ``ts`` (a null ``ts`` counts as
     the latest), ties to the greatest ``tie``.
@@ -77,7 +77,8 @@ def keep_latest(df: DataFrame, key: str = "delivery_id", ts: str = "delivered_ti
     ``row_number() == 1`` lets Spark prune each key to one row per task
     before the shuffle (WindowGroupLimit), and keys are small groups.
     """
-    w = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_first(), F.col(tie).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc_nulls_first(), F.col(tie).desc())
     return (df.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
@@ -114,12 +115,12 @@ def flag_outliers(df: DataFrame, keys: Sequence[str] = ("zone_id", "dispatch_hou
                   value: str = "duration_min", flag: str = "is_outlier") -> DataFrame:
     """Flag values outside their group's inclusive 1.5 IQR fences; keep all rows.
 
-    A null value or a null group key is flagged. The fence table has one row
-    per group; AQE broadcasts it when its measured size is small and splits
-    skewed partitions otherwise.
+    A null value or a null group key is flagged. The fence table has one row per
+    group and is saved, so that it can be sent to the rows of ``df`` after its
+    size is checked, and these needn't be shuffled on a few group keys.
     """
     keys = list(keys)
-    fences = group_fences(df, keys, value, include_empty=False).select(*keys, "lower_fence", "upper_fence")
+    fences = broadcast_if_small(saved(group_fences(df, keys, value, include_empty=False).select(*keys, "lower_fence", "upper_fence")))
     joined = df.join(fences, on=keys, how="left")
     inside = F.col(value).between(F.col("lower_fence"), F.col("upper_fence"))
     return joined.withColumn(flag, ~F.coalesce(inside, F.lit(False))).drop(

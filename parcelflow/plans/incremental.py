@@ -1,55 +1,64 @@
-"""Daily incremental merge of the feed into a latest-record-per-delivery table.
-
-Each calendar date of ``received_at`` is one batch with its own delta and
-applied-batch record. Dates before the newest applied one are skipped, so a
-run that stopped part way resumes where it left off. The newest is applied
-again, as more of its records may have arrived since; since keeping the latest record is order-free, the
-table is the same whatever the batch boundaries.
+"""Daily incremental merge of the feed into a table of the latest record per delivery.
+
+Each calendar date of ``received_at`` is one batch and one partition of a Parquet
+table. It holds the latest record per delivery within the batch; readers keep the
+latest over all partitions. A second table records the batches applied, each with
+the number and a checksum of its records. A date is applied again, replacing its
+partition, when these have changed. So records that land late for any date arrive,
+a run that stopped part way is resumed, and the order of batches doesn't matter.
 """
 
 from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
-from parcelflow.session import work_path
-from parcelflow.sources.latest_table import LatestRecordTable
-from parcelflow.sources.tables import DeliveryTables
-
-
-def batch_key(ts: str = "received_at") -> Column:
-    """yyyyMMdd of the arrival date, as a sortable integer batch id."""
-    return F.date_format(F.to_date(F.col(ts)), "yyyyMMdd").cast("long")
+from parcelflow.operators.cleaning import keep_latest
+from parcelflow.session import saved, work_path
+from parcelflow.sources.tables import DeliveryTables, read_declared
 
 
-def apply_daily_batches(feed: DataFrame, target: LatestRecordTable, ts: str = "received_at",
-                        limit: int | None = None) -> list[int]:
-    """Apply every arrival date of ``feed`` to ``target`` that isn't applied
-    yet, and the newest applied one again, as it may have been incomplete
-    (the earliest ``limit`` of them when given); returns the batch ids.
+def apply_daily_batches(feed: DataFrame, path: str) -> int:
+    """Merge every arrival date of ``feed`` that is new or has changed into the
+    table at ``path``; returns the number of dates applied.
 
-    The pending dates are found from one small distinct query (one row per
-    calendar date). All pending batches are then merged in a single job:
-    each date's rows form their own delta, exactly as if the dates had been
-    applied one after another, so a backlog costs one pass, not one per day.
+    Only two columns are read to find these dates. Their records are then merged
+    in one job, however many dates have piled up. Records without an arrival time
+    belong to no batch.
     """
-    keyed = feed.withColumn("_batch", batch_key(ts))
-    days = sorted(r["_batch"] for r in keyed.select("_batch").where(F.col("_batch").isNotNull())
-                  .distinct().collect())
-    done = target.applied_batches()
-    pending = [d for d in days if d not in done or d == max(done)]
-    if limit is not None:
-        pending = pending[:limit]
-    if not pending:
-        return []
-    lo = datetime.datetime.strptime(str(pending[0]), "%Y%m%d").date()
-    hi = datetime.datetime.strptime(str(pending[-1]), "%Y%m%d").date()
-    rows = keyed.where(arrival_between(lo, hi, ts) & F.col("_batch").isin(pending))
-    target.apply_many(rows, "_batch")
-    return pending
+    dated = feed.where("received_at is not null").withColumn("arrival_date", F.to_date("received_at"))
+    batches = dated.groupBy("arrival_date").agg(
+        F.count("*").alias("records"), F.sum(F.xxhash64("record_seq", "received_at").cast("decimal(38,0)")).alias("checksum"))
+    try:
+        applied = feed.sparkSession.read.parquet(f"{path}/applied").select(batches.columns)
+        batches = batches.exceptAll(applied.select([F.col(f.name).cast(f.dataType) for f in batches.schema]))
+    except AnalysisException:  # nothing has been applied yet
+        pass
+    pending = saved(batches)
+    days = [row["arrival_date"] for row in pending.select("arrival_date").collect()]
+    if not days:
+        return 0
+    changed = dated.where(arrival_between(min(days), max(days)) & F.col("arrival_date").isin(days))
+    # The latest record per delivery and date; a date's rows then share few files.
+    latest = keep_latest(changed, ["arrival_date", "delivery_id"]).repartitionByRange("arrival_date", "delivery_id")
+    _replace_dates(latest, f"{path}/batches")
+    # Written last: a date without this record is simply applied again.
+    _replace_dates(pending, f"{path}/applied")
+    return len(days)
+
+
+def _replace_dates(rows: DataFrame, path: str) -> None:
+    """Write ``rows``, replacing the partitions of their arrival dates only."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(path)
+
+
+def latest_records(spark: SparkSession, path: str) -> DataFrame:
+    """The latest record per delivery over all batches in the table at ``path``."""
+    return keep_latest(read_declared(spark, f"{path}/batches", schemas.RAW_SCHEMA)).select(schemas.RAW_NAMES)
 
 
 def arrival_between(first: datetime.date, last: datetime.date, ts: str = "received_at") -> Column:
@@ -67,17 +76,12 @@ def arrival_range(day: datetime.date, ts: str = "received_at") -> Column:
     return arrival_between(day, day, ts)
 
 
-def latest_delivery_table(spark: SparkSession, path: str) -> LatestRecordTable:
-    return LatestRecordTable(spark, path, schemas.RAW_NAMES)
-
-
 def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every daily batch of the feed to a fresh persisted table,
-    compact it and return its rows (one per delivery id)."""
-    target = latest_delivery_table(spark, work_path(spark, "latest_per_delivery"))
-    apply_daily_batches(DeliveryTables(spark, data_dir).feed(), target)
-    target.compact()
-    return target.read()
+    """Apply every daily batch of the feed to a new table and return its latest
+    records, one per delivery id."""
+    path = work_path(spark, "latest_per_delivery")
+    apply_daily_batches(DeliveryTables(spark, data_dir).feed(), path)
+    return latest_records(spark, path)
 
 
 INCREMENTAL_CLEAN_MERGE_SQL = f"""

@@ -9,6 +9,10 @@ empty string may come back as null).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,8 +32,10 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
 }
-# Times are read with one to six fractional digits, or none.
-READ_OPTIONS = CSV_OPTIONS | dict.fromkeys(["timestampNTZFormat", "timestampFormat"], "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+# Times are read with one to nine fractional digits, or none; those after the sixth are cut off.
+READ_OPTIONS = CSV_OPTIONS | dict.fromkeys(["timestampNTZFormat", "timestampFormat"], "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]") | {"mode": "FAILFAST"}
+# Headers read at the same time.
+HEADER_THREADS = 16
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -44,11 +50,25 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV, such as a raw feed or the output of :func:`write_csv`,
-    with a declared schema. Columns are found by their names in the header,
-    whatever their order; others are left out, and a missing one raises."""
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    require_columns(header, schema, path)
+    with a declared schema.
+
+    Columns are found by the names in each file's own header, so files may differ
+    in order. Other columns are left out. A missing file or column is an error,
+    and so is a value that doesn't fit its type. Files with the same header are
+    read together.
+    """
+    reader = spark.read.options(**READ_OPTIONS)
+    files = [unquote(file) for file in reader.csv(path).inputFiles()]
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        headers = list(pool.map(lambda file: tuple(spark.read.options(**READ_OPTIONS).csv(file).columns), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:  # a file without a line holds no rows
+            require_columns(list(header), schema, file)
+            by_header.setdefault(header, []).append(file)
     types = {f.name: f.dataType for f in schema}
-    in_file = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
-    df = spark.read.schema(in_file).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
-    return nan_to_null(df.select(schema.names))
+    tables = []
+    for header, same in by_header.items():
+        in_file = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+        tables.append(spark.read.schema(in_file).options(**READ_OPTIONS).csv(same).select(schema.names))
+    return nan_to_null(reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema))

@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow import schemas
-from parcelflow.functions.columns import day_start, instant_as_ntz, ntz_as_instant, strip_white_space
+from parcelflow.functions.columns import day_start, duration_minutes, instant_as_ntz, ntz_as_instant, strip_white_space
+from parcelflow.operators.cleaning import keep_latest
 from parcelflow.operators.joins import broadcast_if_small
-from parcelflow.sources.latest_table import LatestRecordTable
-from parcelflow.sources.tables import nan_to_null
-
-# A streamed latest-record table is compacted after so many micro-batches.
-COMPACT_EVERY = 20
+from parcelflow.sources.tables import nan_to_null, read_declared
 
 
 def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -163,18 +160,52 @@ def start_zone_hour_watermarked(spark: SparkSession, source_dir: str, aliases: D
 
 def start_latest_delivery(spark: SparkSession, source_dir: str, target_dir: str,
                           checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Upsert each micro-batch into a latest-record-per-delivery table.
+    """Merge each micro-batch into a table of the latest record per delivery,
+    read by :func:`read_latest_delivery`."""
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(keep_latest(batch).select(schemas.RAW_NAMES), epoch_id, target_dir)
+
+    return (feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def write_epoch(rows: DataFrame, epoch_id: int, target_dir: str) -> None:
+    """Write what a micro-batch adds to a table as a partition of its own, which
+    the same micro-batch replaces when it is repeated after a restart."""
+    rows.write.mode("overwrite").parquet(f"{target_dir}/epoch={int(epoch_id)}")
+
+
+def read_latest_delivery(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The latest record per delivery over all micro-batches."""
+    return keep_latest(read_declared(spark, target_dir, schemas.RAW_SCHEMA)).select(schemas.RAW_NAMES)
+
+
+ALERT_COLUMNS = ["delivery_id", "record_seq", "van_id", "depot_id", "received_at", "minutes_late"]
 
-    The batch is merged under its epoch id, so re-running an epoch after a
-    restart rewrites the same delta and changes nothing.
+
+def earliest_alerts(rows: DataFrame) -> DataFrame:
+    """One alert per delivery: that of the record received first."""
+    first = F.min_by(F.struct(*ALERT_COLUMNS[1:]), F.struct("received_at", "record_seq"))
+    return rows.groupBy("delivery_id").agg(first.alias("first")).select("delivery_id", "first.*")
+
+
+def start_promise_alerts(spark: SparkSession, source_dir: str, alert_dir: str, checkpoint_dir: str,
+                         max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Record an alert for each delivery handed over after its promised window.
+
+    A micro-batch adds its earliest breach per delivery. :func:`read_promise_alerts`
+    keeps one of each delivery, so re-scans and replays raise no second alert,
+    and an earlier breach that arrives late takes the place of a later one.
     """
-    target = LatestRecordTable(spark, target_dir, schemas.RAW_NAMES)
-    stream = feed_stream(spark, source_dir, max_files_per_trigger)
+    def alert(batch: DataFrame, epoch_id: int) -> None:
+        late = batch.where("delivered_time > promised_window_end").withColumn(
+            "minutes_late", duration_minutes("promised_window_end", "delivered_time"))
+        write_epoch(earliest_alerts(late), epoch_id, alert_dir)
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        target.apply(batch.select(schemas.RAW_NAMES), int(epoch_id))
-        if epoch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            target.compact()
+    return (feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(alert)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+
+def read_promise_alerts(spark: SparkSession, alert_dir: str) -> DataFrame:
+    """Every delivery's alert, from all micro-batches so far."""
+    return earliest_alerts(spark.read.parquet(alert_dir))

@@ -192,51 +192,29 @@ def test_approx_active_vans_within_five_percent(spark, odd_dir):
         assert g["records"] == row.n and abs(g["active_vans_est"] - row.v) <= 0.05 * row.v
 
 
-def test_incremental_merge_restart_and_regrouping(spark, small_dir):
+def test_daily_merge_takes_late_records_for_any_date(spark, small_dir):
     feed = DeliveryTables(spark, small_dir).feed()
     expected = sorted(map(tuple, cleaning.dedupe_keep_last(spark, small_dir).collect()))
-    target = incremental.latest_delivery_table(spark, work_path(spark, "test_merge"))
-    first = incremental.apply_daily_batches(feed, target, limit=5)
-    # A stop after a batch's delta but before its marker: the batch is redone.
-    day = first[-1]
-    target.apply(feed.where(incremental.batch_key() == day), day)
-    assert feed.where(incremental.batch_key() == day).count() == feed.where(
-        incremental.arrival_range(datetime.datetime.strptime(str(day), "%Y%m%d").date())).count()
-    incremental.apply_daily_batches(feed, target)
-    assert sorted(map(tuple, target.read().collect())) == expected
-    target.compact()
-    target.apply(feed.where(incremental.batch_key() == day), day)
-    assert sorted(map(tuple, target.read().collect())) == expected
-    # One batch holding everything gives the same table.
-    single = incremental.latest_delivery_table(spark, work_path(spark, "test_merge_single"))
-    single.apply(feed, 1)
-    assert sorted(map(tuple, single.read().collect())) == expected
-    assert sorted(target.applied_batches()) == first + sorted(
-        set(target.applied_batches()) - set(first))
-
-
-def test_latest_table_takes_earlier_and_repeated_batches_after_a_compaction(spark, small_dir):
-    feed = DeliveryTables(spark, small_dir).feed()
-    expected = sorted(map(tuple, cleaning.dedupe_keep_last(spark, small_dir).collect()))
-    target = incremental.latest_delivery_table(spark, work_path(spark, "test_order"))
-    target.apply(feed.where("record_seq % 2 = 0"), 2)
-    target.compact()
-    target.apply(feed.where("record_seq % 2 = 1"), 1)
-    assert sorted(map(tuple, target.read().collect())) == expected
-    target.compact()
-    assert sorted(map(tuple, target.read().collect())) == expected
+    path, dates = work_path(spark, "test_merge"), feed.select(F.to_date("received_at")).distinct().count()
+    late = F.pmod(F.xxhash64("record_seq"), F.lit(50)) == 0
+    assert incremental.apply_daily_batches(feed.where(~late), path) == dates
+    assert 0 < incremental.apply_daily_batches(feed, path) < dates
+    assert sorted(map(tuple, incremental.latest_records(spark, path).collect())) == expected
+    assert incremental.apply_daily_batches(feed, path) == 0
 
 
-def test_second_run_on_the_same_day_adds_the_afternoon(spark, small_dir):
+def test_daily_merge_resumes_after_a_stop(spark, small_dir):
     feed = DeliveryTables(spark, small_dir).feed()
-    noon = feed.agg(F.max(F.to_date("received_at"))).first()[0]
-    last = feed.where(F.to_date("received_at") == F.lit(noon))
-    half = last.agg(F.percentile_approx("received_at", 0.5)).first()[0]
-    target = incremental.latest_delivery_table(spark, work_path(spark, "test_noon"))
-    incremental.apply_daily_batches(feed.where(F.col("received_at") <= F.lit(half)), target)
-    target.compact()
-    incremental.apply_daily_batches(feed, target)
-    assert sorted(map(tuple, target.read().collect())) == sorted(map(tuple, cleaning.dedupe_keep_last(spark, small_dir).collect()))
+    expected = sorted(map(tuple, cleaning.dedupe_keep_last(spark, small_dir).collect()))
+    half = feed.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    path = work_path(spark, "test_stop")
+    incremental.apply_daily_batches(feed.where(F.col("received_at") > F.lit(half)), path)  # later dates first
+    # A stop after the batches were written, but before they were recorded.
+    unrecorded = work_path(spark, "test_stop")
+    spark.read.parquet(f"{path}/batches").write.partitionBy("arrival_date").parquet(f"{unrecorded}/batches")
+    for target in (path, unrecorded):
+        incremental.apply_daily_batches(feed, target)
+        assert sorted(map(tuple, incremental.latest_records(spark, target).collect())) == expected
 
 
 def test_csv_round_trip_keeps_padded_labels(spark, odd_dir):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from parcelflow import schemas
 from parcelflow.plans import cleaning
 from parcelflow.session import work_path
-from parcelflow.sources.latest_table import LatestRecordTable
 from parcelflow.sources.tables import DeliveryTables, read_declared
 from parcelflow.streaming import jobs
 
@@ -55,12 +54,28 @@ def test_latest_delivery_stream_equals_dedupe(spark, small_dir):
     jobs.run_available(jobs.start_latest_delivery(spark, src, target, ckpt))
     late.write.mode("append").parquet(src)
     jobs.run_available(jobs.start_latest_delivery(spark, src, target, ckpt))
-    got = LatestRecordTable(spark, target, schemas.RAW_NAMES).read()
+    got = jobs.read_latest_delivery(spark, target)
     expected = cleaning.dedupe_keep_last(spark, small_dir)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
 
 
+def test_one_alert_per_late_delivery_after_a_restart(spark, small_dir):
+    feed, early, late = _land_in_two_parts(spark, small_dir)
+    breaches = feed.where("delivered_time > promised_window_end").select("delivery_id", "record_seq", "received_at").collect()
+    expected = {}
+    for row in sorted(breaches, key=lambda r: (r.received_at, r.record_seq)):
+        expected.setdefault(row.delivery_id, row.record_seq)
+    src, alerts, ckpt = (work_path(spark, n) for n in ("src", "alerts", "ckpt"))
+    for part in (late, early, feed.limit(500)):  # earlier breaches and replays arrive last
+        part.coalesce(2).write.mode("append").parquet(src)
+        jobs.run_available(jobs.start_promise_alerts(spark, src, alerts, ckpt))
+    found = jobs.read_promise_alerts(spark, alerts).collect()
+    assert len(found) == len(expected) > 0
+    assert {r.delivery_id: r.record_seq for r in found} == expected
+    assert all(r.minutes_late > 0 for r in found)
+
+
 def test_zone_hour_counts_equal_batch_answer(spark, small_dir):
     feed, early, late = _land_in_two_parts(spark, small_dir)
     aliases = DeliveryTables(spark, small_dir).aliases()
