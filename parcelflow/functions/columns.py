@@ -101,6 +101,11 @@ def baseline_eta_minutes(distance_km="distance_km", congestion="congestion",
     return F.when(minutes.isNotNull(), F.greatest(F.lit(floor_min), minutes))
 
 
+def minutes_later(ts, minutes) -> Column:
+    """``ts`` plus fractional ``minutes``, to the nearest microsecond."""
+    return F.timestamp_add("MICROSECOND", F.round(col(minutes) * F.lit(60 * MICROS_PER_SECOND)).cast("long"), col(ts))
+
+
 def rate_card_cost(distance_km="distance_km", weight_kg="package_weight_kg",
                    base: float = 45.0, per_km: float = 3.2, per_kg: float = 1.8,
                    floor_cost: float = 15.0) -> Column:

@@ -123,3 +123,30 @@ def trailing_mean(df: DataFrame, order: str, value: str, rows: int, name: str) -
     w = Window.orderBy(order).rowsBetween(-(rows - 1), 0)
     full = (F.count(F.lit(1)).over(w) == rows) & (F.count(F.col(value)).over(w) == rows)
     return df.withColumn(name, F.when(full, F.avg(F.col(value)).over(w)))
+
+
+def plane_fit(df: DataFrame, key: str, target: str, x: str, y: str) -> DataFrame:
+    """(key, n, constant, per_x, per_y, r2): the least-squares plane
+    ``target`` = constant + per_x * x + per_y * y of each group.
+
+    One pass collects variances and covariances, so groups of any size cost the
+    same. All four are null if more than one plane fits best: with fewer than
+    three rows, or if ``x`` and ``y`` are constant or lie on a line. ``r2`` alone
+    is null if ``target`` is constant. Rows with a null value are left out of the fit.
+    """
+    full = df.withColumns({f"_{c}": F.when(F.col(target).isNotNull() & F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(c).cast("double"))
+                           for c in (target, x, y)})
+    t, a, b = (F.col(f"_{c}") for c in (target, x, y))
+    sums = full.groupBy(key).agg(
+        F.count("*").alias("n"), F.count(t).alias("known"), F.avg(t).alias("t"), F.avg(a).alias("a"), F.avg(b).alias("b"),
+        F.var_pop(t).alias("tt"), F.var_pop(a).alias("aa"), F.var_pop(b).alias("bb"),
+        F.covar_pop(a, b).alias("ab"), F.covar_pop(a, t).alias("at"), F.covar_pop(b, t).alias("bt"))
+    spread = F.col("aa") * F.col("bb") - F.col("ab") * F.col("ab")
+    # Rounding leaves a trace of spread where x and y lie on a line.
+    spread = F.when((F.col("known") >= 3) & (spread > 1e-12 * F.col("aa") * F.col("bb")), spread)
+    slopes = sums.withColumns({"per_x": (F.col("at") * F.col("bb") - F.col("bt") * F.col("ab")) / spread,
+                               "per_y": (F.col("bt") * F.col("aa") - F.col("at") * F.col("ab")) / spread})
+    share = (F.col("per_x") * F.col("at") + F.col("per_y") * F.col("bt")) / F.when(F.col("tt") > 0, F.col("tt"))
+    return slopes.select(
+        key, "n", (F.col("t") - F.col("per_x") * F.col("a") - F.col("per_y") * F.col("b")).alias("constant"), "per_x", "per_y",
+        F.when(share.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), share))).alias("r2"))

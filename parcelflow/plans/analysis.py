@@ -8,7 +8,7 @@ and trend charts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
@@ -16,7 +16,7 @@ from parcelflow.functions.columns import round_half_even
 from parcelflow.operators import charts
 from parcelflow.operators.cleaning import fill_with_median
 from parcelflow.operators.quantiles import approx_quantiles, exact_quantiles
-from parcelflow.operators.stats import describe, pearson_matrix, trailing_mean
+from parcelflow.operators.stats import describe, pearson_matrix, plane_fit, trailing_mean
 from parcelflow.session import saved, work_path
 from parcelflow.sources.csv_io import read_csv_declared, write_csv
 from parcelflow.sources.tables import DeliveryTables
@@ -129,6 +129,31 @@ def avg_cost_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("avg_cost").desc_nulls_last(), "zone"))
 
 
+def mean_delivery_time_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery time per zone, in the order of zones."""
+    return (_extract(spark, data_dir).groupBy("zone")
+            .agg(F.avg("delivery_time_min").alias("mean_delivery_time_min")).orderBy("zone"))
+
+
+def rate_card_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a delivery costs per zone: a fixed part, per kilometre and per
+    kilogram, by least squares over the filled extract."""
+    fit = plane_fit(filled_extract(spark, data_dir), "zone", "transport_cost", "distance_km", "package_weight_kg")
+    return fit.toDF("zone", "n", "fixed_cost", "cost_per_km", "cost_per_kg", "r2")
+
+
+def scatter_sample(spark: SparkSession, data_dir: str, per_zone: int = 500) -> DataFrame:
+    """A scatter chart's points, at most ``per_zone`` of each zone, so that the
+    chart stays readable however many deliveries there are.
+
+    Points are chosen by a hash of the delivery id, so the choice doesn't depend on
+    partitions. Each task keeps only as many as can be chosen before the shuffle.
+    """
+    order = Window.partitionBy("zone").orderBy(F.xxhash64("delivery_id"), "delivery_id")
+    ranked = distance_time_points(spark, data_dir).withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") <= per_zone).drop("_rank")
+
+
 def distance_time_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's distance and time with its zone, for the scatter chart."""
     return (_extract(spark, data_dir)
@@ -332,3 +357,31 @@ SELECT delivery_id,
             ELSE (transport_cost - mc) / sdc END AS transport_cost_z
 FROM analysis_records, m
 """
+
+MEAN_DELIVERY_TIME_BY_ZONE_SQL = """
+SELECT zone, avg(delivery_time_min) AS mean_delivery_time_min FROM analysis_records GROUP BY zone
+"""
+
+# The normal equations of each zone, solved by Cramer's rule.
+RATE_CARD_FIT_SQL = """
+WITH filled AS (
+  SELECT zone, transport_cost AS cost, distance_km AS km, coalesce(package_weight_kg,
+         (SELECT quantile_cont(package_weight_kg, 0.5) FROM analysis_records)) AS kg
+  FROM analysis_records),
+sums AS (
+  SELECT zone, count(*) AS n, avg(cost) AS mean_cost, avg(km) AS mean_km, avg(kg) AS mean_kg, var_pop(cost) AS cc,
+         var_pop(km) AS xx, var_pop(kg) AS yy, covar_pop(km, kg) AS xy, covar_pop(km, cost) AS xc, covar_pop(kg, cost) AS yc
+  FROM filled GROUP BY zone),
+slopes AS (
+  SELECT *, CASE WHEN n >= 3 AND xx * yy - xy * xy > 1e-12 * xx * yy THEN (xc * yy - yc * xy) / (xx * yy - xy * xy) END AS per_km,
+            CASE WHEN n >= 3 AND xx * yy - xy * xy > 1e-12 * xx * yy THEN (yc * xx - xc * xy) / (xx * yy - xy * xy) END AS per_kg
+  FROM sums)
+SELECT zone, n, mean_cost - per_km * mean_km - per_kg * mean_kg AS fixed_cost, per_km AS cost_per_km, per_kg AS cost_per_kg,
+       CASE WHEN cc > 0 THEN least(1.0, greatest(0.0, (per_km * xc + per_kg * yc) / cc)) END AS r2
+FROM slopes
+"""
+
+SCATTER_SAMPLE_SIZES_SQL = """
+SELECT zone, least(500, count(*)) AS points FROM analysis_records
+WHERE distance_km IS NOT NULL AND delivery_time_min IS NOT NULL GROUP BY zone
+"""

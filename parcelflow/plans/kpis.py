@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import baseline_eta_minutes, outcome_from_flag, rate_card_cost, week_start
+from parcelflow.functions.columns import baseline_eta_minutes, minutes_later, outcome_from_flag, rate_card_cost, week_start
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.quantiles import exact_quantiles
+from parcelflow.operators.ranking import missing_runs
 from parcelflow.operators.stats import delivery_kpis as kpi_table
 from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries, latest_deliveries
 from parcelflow.session import saved
@@ -106,6 +107,68 @@ def eta_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("_err").alias("bias_min"))
 
 
+def expected_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cleaned delivery should arrive by the travel-time rule; null if
+    its distance, dispatch time or zone is unknown."""
+    zones = broadcast_if_small(DeliveryTables(spark, data_dir).zones().select("zone_id", "congestion"))
+    rows = latest_deliveries(spark, data_dir).join(zones, "zone_id", "left").withColumn("baseline_min", baseline_eta_minutes())
+    return rows.select("delivery_id", "baseline_min", minutes_later("dispatch_time", "baseline_min").alias("expected_arrival"))
+
+
+def zone_hour_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, mean duration and van hours per day for each zone and hour of
+    dispatch, to plan how many vans each zone needs by hour."""
+    cleaned = latest_deliveries(spark, data_dir)
+    hours = saved(cleaned.groupBy("zone_id", F.hour("dispatch_time").alias("dispatch_hour")).agg(
+        F.count("*").alias("deliveries"), F.avg("duration_min").alias("avg_duration_min"), (F.sum("duration_min") / 60).alias("_hours"),
+        F.min(F.to_date("dispatch_time")).alias("_first"), F.max(F.to_date("dispatch_time")).alias("_last")))
+    days = hours.agg(F.date_diff(F.max("_last"), F.min("_first")) + 1).scalar()
+    return hours.select("zone_id", "dispatch_hour", "deliveries", "avg_duration_min", (F.col("_hours") / days).alias("van_hours_per_day"))
+
+
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and on-time rate of each dispatch date as known at the end of
+    that date, beside the final figures.
+
+    A delivery's few records are looked at together: once for the final view and
+    once for each date that one of them was dispatched on, with the records that
+    had arrived by then. So the feed is read and shuffled once, whatever the
+    number of dates.
+    """
+    columns = ["delivery_id", "record_seq", "dispatch_time", "delivered_time", "promised_window_end", "received_at"]
+    records = DeliveryTables(spark, data_dir).feed().select(columns).where("promised_window_end is not null")
+    records = records.withColumn("date", F.to_date("dispatch_time"))
+    dated = records.withColumn("dates", F.collect_set("date").over(Window.partitionBy("delivery_id")))
+    # A null view is the final one.
+    views = F.concat("dates", F.array(F.lit(None).cast("date")))
+    seen = dated.withColumn("view", F.explode(views)).where("view is null or received_at < date_add(view, 1)")
+    on_time = F.col("delivered_time") <= F.col("promised_window_end")
+    newest = F.struct(F.col("delivered_time").isNull(), "delivered_time", "record_seq")
+    kept = seen.groupBy("delivery_id", "view").agg(F.max_by(F.struct("date", on_time.cast("double").alias("on_time")), newest).alias("kept"))
+    final = F.col("view").isNull()
+    kept = kept.select("view", "kept.*").where(F.col("date").isNotNull() & (final | (F.col("view") == F.col("date"))))
+    return kept.groupBy("date").agg(
+        F.count_if(~final).alias("deliveries_first"), F.count_if(final).alias("deliveries_final"),
+        F.avg(F.when(~final, F.col("on_time"))).alias("on_time_rate_first"), F.avg(F.when(final, F.col("on_time"))).alias("on_time_rate_final"))
+
+
+def delivery_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of delivery numbers that the cleaned table lacks, told apart by
+    whether a record was received, and all malformed ids.
+
+    A delivery is cleaned away if none of its records has a promised end.
+    """
+    feed = DeliveryTables(spark, data_dir).feed()
+    ids = saved(feed.groupBy("delivery_id").agg(F.max(F.col("promised_window_end").isNotNull()).alias("kept")))
+    well_formed = F.col("delivery_id").rlike(r"\AD[0-9]{12}\z")
+    numbers = ids.where(well_formed).select(F.substring("delivery_id", 2, 12).cast("long").alias("number"), "kept")
+    runs = missing_runs(numbers, "number", "kept").select(
+        F.when(F.col("listed"), "dropped").otherwise("never_received").alias("issue"), F.col("first").alias("first_number"),
+        F.col("last").alias("last_number"), F.lit(None).cast("string").alias("malformed_id"), (F.col("last") - F.col("first") + 1).alias("deliveries"))
+    nothing = F.lit(None).cast("long")
+    return runs.union(ids.where(~well_formed).select(F.lit("malformed"), nothing, nothing, "delivery_id", F.lit(1).cast("long")))
+
+
 def outlier_rate_by_zone_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cleaned deliveries flagged as duration outliers per
     standardised zone and 4-hour dispatch bucket (null keys are groups)."""
@@ -240,3 +303,50 @@ SELECT v.van_id, v.week_start, v.deliveries, v.first_attempt_rate, m.fleet_first
        v.on_time_rate, m.fleet_on_time_median
 FROM vans v LEFT JOIN med m ON v.week_start = m.week_start
 """
+
+BASELINE_MINUTES_SQL = """greatest(4.0, c.distance_km / 28.0 * 60.0 * (z.congestion *
+  (1.0 + 0.15 * sin(isodow(c.dispatch_time) - 1))))"""
+
+EXPECTED_ARRIVAL_SQL = f"""
+WITH {CLEANED_DELIVERIES_CTE},
+b AS (SELECT c.delivery_id, c.dispatch_time, CASE WHEN c.distance_km IS NOT NULL AND c.dispatch_time IS NOT NULL
+             AND z.congestion IS NOT NULL THEN {BASELINE_MINUTES_SQL} END AS baseline_min
+      FROM cleaned c LEFT JOIN zones z ON c.zone_id = z.zone_id)
+SELECT delivery_id, baseline_min,
+       dispatch_time + to_microseconds(CAST(round(baseline_min * 60000000.0) AS BIGINT)) AS expected_arrival
+FROM b
+"""
+
+ZONE_HOUR_STAFFING_SQL = f"""
+WITH {CLEANED_DELIVERIES_CTE}
+SELECT zone_id, CAST(hour(dispatch_time) AS INTEGER) AS dispatch_hour, count(*) AS deliveries, avg(duration_min) AS avg_duration_min,
+       sum(duration_min) / 60 / (SELECT date_diff('day', min(dispatch_time)::DATE, max(dispatch_time)::DATE) + 1 FROM cleaned)
+         AS van_hours_per_day
+FROM cleaned GROUP BY 1, 2
+"""
+
+# One ranking of all records known by then for each date.
+KPI_RESTATEMENT_SQL = """
+WITH r AS (SELECT *, dispatch_time::DATE AS date, CAST(delivered_time <= promised_window_end AS DOUBLE) AS on_time
+           FROM delivery_records WHERE promised_window_end IS NOT NULL),
+views AS (SELECT DISTINCT date AS view, date + INTERVAL 1 DAY AS until FROM r WHERE date IS NOT NULL
+          UNION ALL SELECT NULL, TIMESTAMP '9999-01-01'),
+ranked AS (SELECT v.view, r.*, row_number() OVER (PARTITION BY v.view, delivery_id
+             ORDER BY delivered_time DESC NULLS FIRST, record_seq DESC) AS rn
+           FROM views v JOIN r ON r.received_at < v.until)
+SELECT date, count(view) AS deliveries_first, count(*) - count(view) AS deliveries_final,
+       avg(on_time) FILTER (WHERE view IS NOT NULL) AS on_time_rate_first, avg(on_time) FILTER (WHERE view IS NULL) AS on_time_rate_final
+FROM ranked WHERE rn = 1 AND date IS NOT NULL AND (view IS NULL OR view = date) GROUP BY date
+"""
+
+DELIVERY_NUMBER_GAPS_SQL = r"""
+WITH ids AS (SELECT delivery_id, bool_or(promised_window_end IS NOT NULL) AS kept,
+                    regexp_full_match(delivery_id, 'D[0-9]{12}') AS formed FROM delivery_records GROUP BY 1),
+n AS (SELECT CAST(substr(delivery_id, 2) AS BIGINT) AS number, kept FROM ids WHERE formed),
+gaps AS (SELECT lag(number) OVER (ORDER BY number) + 1 AS first_number, number - 1 AS last_number FROM n),
+islands AS (SELECT number, number - row_number() OVER (ORDER BY number) AS island FROM n WHERE NOT kept)
+SELECT 'never_received' AS issue, first_number, last_number, NULL::VARCHAR AS malformed_id, last_number - first_number + 1 AS deliveries
+FROM gaps WHERE first_number <= last_number
+UNION ALL SELECT 'dropped', min(number), max(number), NULL, count(*) FROM islands GROUP BY island
+UNION ALL SELECT 'malformed', NULL, NULL, delivery_id, 1 FROM ids WHERE NOT formed
+"""
