@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import duration_minutes, round_half_even
+from parcelflow.functions.columns import duration_minutes, minutes_later, round_half_even
 from parcelflow.operators.models import fit_gbt, kmeans_labels, predict, zscore
 from parcelflow.operators.ranking import ordinal_codes
 from parcelflow.operators.sampling import flag_sample
 from parcelflow.operators.stats import group_features
 from parcelflow.plans import exploration, routing
-from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
+from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries, latest_deliveries
 from parcelflow.session import saved, table_path, work_path
 from parcelflow.sources.tables import DeliveryTables
 
@@ -147,6 +148,28 @@ def eta_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return eta_model(spark, data_dir).importances(spark)
 
 
+def late_delivery_forecast(spark: SparkSession, data_dir: str, days: int = 7, max_iter: int = 40) -> DataFrame:
+    """Which deliveries of the latest ``days`` dispatch dates will miss their
+    promised window, by a model trained on earlier ones only.
+
+    The model is saved, and the forecast is made with the saved one, as a daily
+    job would that trains less often than it forecasts.
+    """
+    known = latest_deliveries(spark, data_dir).where("distance_km is not null and dispatch_time is not null")
+    known = known.withColumn("dispatch_hour", F.hour("dispatch_time"))
+    codes = ordinal_codes(known, "zone_id", "zone_code").withColumnRenamed("zone_id", "_label")
+    rows = saved(known.join(codes, F.col("zone_id").eqNullSafe(F.col("_label"))).select(
+        "delivery_id", "dispatch_time", "promised_window_end", "duration_min", *ETA_FEATURES))
+    begin = rows.agg(F.date_sub(F.max(F.to_date("dispatch_time")), days - 1)).first()[0]
+    recent = F.to_date("dispatch_time") >= F.lit(begin)
+    path = work_path(spark, "delivery_time_model")
+    fit_gbt(rows.where(~recent & F.col("duration_min").isNotNull()), ETA_FEATURES, "duration_min", max_iter=max_iter).write().save(path)
+    scored = predict(GBTRegressionModel.load(path), rows.where(recent), ETA_FEATURES, "predicted_min")
+    scored = scored.withColumn("expected_arrival", minutes_later("dispatch_time", "predicted_min"))
+    return scored.select("delivery_id", "dispatch_time", "promised_window_end", "predicted_min", "expected_arrival",
+                         (F.col("expected_arrival") > F.col("promised_window_end")).alias("will_miss"))
+
+
 def planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration and planning job on the raw feed.
 
