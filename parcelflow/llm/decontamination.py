@@ -81,7 +81,12 @@ class Benchmark:
         self.ids, self.hashes, self.seed = ids, WordHashes(), seed
         words = [self.hashes.of(words_of(t)) for t in texts]
         self.sizes = [len(w) for w in words]
-        seeds = [shingle_hashes(w, seed) for w in words]
+        # Items shorter than a seed, by length and hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for k, w in enumerate(words):
+            if 0 < len(w) < seed:
+                self.short.setdefault(len(w), {}).setdefault(int(shingle_hashes(w, len(w))[0]), []).append(k)
+        seeds = [shingle_hashes(w, seed) if len(w) >= seed else w[:0] for w in words]
         counts = [len(s) for s in seeds]
         every = np.concatenate([*seeds, np.empty(0, np.uint64)])
         order = np.argsort(every, kind="stable")
@@ -91,7 +96,12 @@ class Benchmark:
 
     def leaks(self, text: str | None, coverage: float) -> Iterator[tuple[int, float]]:
         """(item id, coverage) of each item that ``text`` covers well enough."""
-        own = shingle_hashes(self.hashes.of(words_of(text)), self.seed)
+        words = self.hashes.of(words_of(text))
+        for length, known in self.short.items():
+            if len(words) >= length:
+                found = set(shingle_hashes(words, length).tolist()) & known.keys()
+                yield from ((self.ids[k], 1.0) for value in found for k in known[value])
+        own = shingle_hashes(words, self.seed)
         if not len(own) or not len(self.seeds):
             return
         first = np.searchsorted(self.seeds, own)
@@ -105,7 +115,7 @@ class Benchmark:
         order = np.argsort(items, kind="stable")
         found, starts = np.unique(items[order], return_index=True)
         for item, rows in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
-            size, seed = self.sizes[item], min(self.seed, self.sizes[item])
+            size, seed = self.sizes[item], self.seed
             # The marked words can't exceed those that shared seeds reach.
             reached = np.zeros(size + 1, np.int64)
             np.add.at(reached, self.places[at[rows]], 1)
@@ -132,7 +142,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """(key, item, coverage) for every document and benchmark item of which
     the document's common passages cover at least ``coverage`` of the words.
 
-    Items shorter than a seed must occur as they are, as a whole text. Null or
+    Items shorter than a seed must occur as they are, anywhere in a text. Null or
     empty texts and items leak nothing. Each pass over the documents looks for
     a part of the benchmark of bounded size.
     """

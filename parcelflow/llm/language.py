@@ -88,33 +88,36 @@ class LanguageModel:
     scripts: np.ndarray
     switch_penalty: float = 14.0
 
-    def spans(self, text: str | None) -> list[tuple[int, int, int]]:
-        """(language number, begin, end) of each span of ``text``."""
+    def spans(self, text: str | None) -> tuple[list[tuple[int, int, int]], float]:
+        """(language number, begin, end) of each span of ``text``, and the share of
+        its letters in a script that some known language uses."""
         if not text:
-            return []
+            return [], 0.0
         gram, starts, begins, ends, script = _trigrams(text)
         if not len(starts):
-            return []
+            return [], 0.0
+        readable = 1.0
         scores = np.add.reduceat(self.weights[gram], starts, axis=0)
         allowed = self.scripts[script]
         if not allowed.all():
             # A script that no known language uses says nothing about any of them.
             scores = np.where(allowed, scores, OUT_OF_SCRIPT + scores.min(1, keepdims=True))
             scores[~allowed.any(1)] = 0
+            readable = float((ends - begins)[allowed.any(1)].sum() / (ends - begins).sum())
         path = best_path(scores, self.switch_penalty)
         cuts = np.append(0, np.flatnonzero(np.diff(path)) + 1)
         lasts = np.append(cuts[1:], len(path)) - 1
-        return [(int(path[a]), int(begins[a]), int(ends[b])) for a, b in zip(cuts, lasts, strict=True)]
+        return [(int(path[a]), int(begins[a]), int(ends[b])) for a, b in zip(cuts, lasts, strict=True)], readable
 
     def identify(self, text: str | None) -> dict:
-        spans = self.spans(text)
+        spans, readable = self.spans(text)
         if not spans:
             return {"lang": UNDETERMINED, "score": 0.0, "spans": []}
         covered = np.zeros(len(self.languages))
         for language, begin, end in spans:
             covered[language] += end - begin
         best = int(covered.argmax())
-        return {"lang": self.languages[best], "score": float(covered[best] / covered.sum()),
+        return {"lang": self.languages[best], "score": readable * float(covered[best] / covered.sum()),
                 "spans": [{"lang": self.languages[k], "begin": b, "end": e} for k, b, e in spans]}
 
 
@@ -146,11 +149,12 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                    sample_docs: int = 6_000) -> LanguageModel:
-    """Fit trigram profiles on a random sample of about ``sample_docs``
-    labelled texts. Rows without text or language are ignored."""
+                    sample_docs: int = 2_000) -> LanguageModel:
+    """Fit trigram profiles on a random sample of about ``sample_docs`` labelled
+    texts of each language, so that rare languages are learnt too. Rows without
+    text or language are ignored."""
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = min(1.0, sample_docs / max(1, known.count()))
+    shares = {r["lang"]: min(1.0, sample_docs / r["n"]) for r in known.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("n")).collect()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams: dict[str, np.ndarray] = {}
@@ -167,7 +171,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 yield pd.DataFrame({"language": language, "kind": kind, "bucket": used, "n": counts[used]})
 
     # At most BUCKETS + len(SCRIPT_STARTS) rows per language reach the driver.
-    counts = (known.sample(share, seed=17).select(F.col(text).alias("body"), F.col(lang).alias("language"))
+    counts = (known.sampleBy(lang, shares, seed=17).select(F.col(text).alias("body"), F.col(lang).alias("language"))
               .mapInPandas(count, "language string, kind string, bucket int, n long")
               .groupBy("language", "kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = tuple(sorted(counts["language"].unique()))
@@ -185,7 +189,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
     """Struct of the text's language, the share of its letters in that
-    language, and its spans (character offsets, end exclusive). Null texts and
+    language, and its spans (character offsets, end exclusive). Letters in a script
+    that was not learnt count for no language. Null texts and
     texts without a letter get ``und``, score 0 and no spans."""
 
     @F.arrow_udf(RESULT_TYPE)
@@ -215,8 +220,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
 
 
+# The least share of a text's letters in its language. Texts in several known
+# languages reach it; it's not reached in a script that no known language uses.
+LEAST_SHARE = 0.1
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told (no text or no letters)."""
-    found = identify_language(F.col("text"), learn_languages(training_rows(docs)))
-    return (docs.withColumn("_language", found).where(F.col("_language.lang") != UNDETERMINED)
-            .select(*docs.columns))
+    """Drop documents whose language can't be told: those without text or letters
+    and those in a script that was not learnt."""
+    return docs.where(identify_language(F.col("text"), learn_languages(training_rows(docs)))["score"] >= LEAST_SHARE)

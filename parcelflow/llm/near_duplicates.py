@@ -343,8 +343,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Rows are told apart by a number of their own, as ids can be null or repeated.
     It is saved with them, or it could change when they are read again.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicate_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, row).join(rows.select(row, "doc_id"), row)
     first = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)).alias("first")).select(f"first.{row}")
+    return rows.join(first, row, "left_semi").select(*docs.columns)
