@@ -27,6 +27,10 @@ def _prefix(level: int) -> tuple[Column, Column]:
     return (own, F.lit(0).cast("long")) if column == "text_hash" else (F.col("text_hash"), own)
 
 
+# Columns that a run needs for itself.
+WORK_COLUMNS = ("text_hash", "key_hash", "part", "place", "offset")
+
+
 def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
     """Keys at which shards 1 to ``shards`` - 1 begin.
 
@@ -76,10 +80,11 @@ def shard_rows(rows: DataFrame, key: str, text: str, shards: int, path: str, tol
 
     A row's size is the UTF-8 bytes of its text plus 1. Null texts count as
     empty. Equal texts stay in one shard unless a boundary has to fall among
-    them. Columns named ``shard`` or ``slot`` are replaced.
+    them. Columns named ``shard`` or ``slot`` are replaced, and those that have one of
+    the ``WORK_COLUMNS``' names are left out; rename them first to keep them.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    keyed = rows.drop("shard", "slot").withColumns({
+    keyed = rows.drop("shard", "slot", *WORK_COLUMNS).withColumns({
         "text_hash": F.shiftrightunsigned(F.xxhash64(body), 32), "key_hash": F.shiftrightunsigned(F.xxhash64(key, F.lit(1)), 1)})
     keys = saved(keyed.select("text_hash", "key_hash", (F.octet_length(body) + F.lit(1).cast("long")).alias("size")))
     begins = splitters(keys, shards, tolerance)

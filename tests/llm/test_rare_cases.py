@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontamination, language, near_duplicates
+from parcelflow.llm import decontamination, language, near_duplicates, sharding
+from parcelflow.session import work_path
 
 
 def test_rare_languages_are_learnt_and_other_scripts_rejected(spark):
@@ -34,3 +35,11 @@ def test_one_per_group_keeps_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "a b c", 5), (2, "a b c", 6), (3, "d", 7)], "doc_id long, text string, row int").withColumn("_row", F.lit("x"))
     kept = near_duplicates.keep_one_per_group(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == [(1, "a b c", 5, "x"), (3, "d", 7, "x")]
+
+
+def test_shards_of_rows_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", 1, 2, 3) for k in range(50)], "doc_id long, text string, shard int, offset int, part int")
+    found = sharding.shard_rows(docs, "doc_id", "text", 4, work_path(spark, "shards"))
+    assert sorted(found.columns) == ["doc_id", "shard", "slot", "text"]
+    rows = found.collect()
+    assert sorted(r.doc_id for r in rows) == list(range(50)) and {r.shard for r in rows} == set(range(4))
