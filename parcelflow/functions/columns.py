@@ -90,14 +90,18 @@ def expected_window_end(ts="dispatch_time", hours_after: int = 2) -> Column:
     return F.timestamp_add("HOUR", F.hour(col(ts)) + F.lit(hours_after), day_start(ts))
 
 
+def traffic_factor(congestion="congestion", ts="dispatch_time", weekday_swing: float = 0.15) -> Column:
+    """How much traffic slows a delivery: the zone's congestion times a weekday
+    factor (Monday 0 .. Sunday 6, taken in radians)."""
+    return col(congestion) * (F.lit(1.0) + F.lit(weekday_swing) * F.sin(F.weekday(col(ts))))
+
+
 def baseline_eta_minutes(distance_km="distance_km", congestion="congestion",
                          ts="dispatch_time", speed_kmh: float = 28.0,
                          weekday_swing: float = 0.15, floor_min: float = 4.0) -> Column:
     """Deterministic travel-time rule: distance at an urban speed, scaled by
-    the zone's congestion and a weekday factor (Monday 0 .. Sunday 6, taken
-    in radians), never below a floor. Null when any input is null."""
-    factor = col(congestion) * (F.lit(1.0) + F.lit(weekday_swing) * F.sin(F.weekday(col(ts))))
-    minutes = col(distance_km) / F.lit(speed_kmh) * F.lit(60.0) * factor
+    the traffic factor, never below a floor. Null when any input is null."""
+    minutes = col(distance_km) / F.lit(speed_kmh) * F.lit(60.0) * traffic_factor(congestion, ts, weekday_swing)
     return F.when(minutes.isNotNull(), F.greatest(F.lit(floor_min), minutes))
 
 

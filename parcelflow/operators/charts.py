@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.operators.joins import broadcast_if_small
@@ -44,25 +44,39 @@ def value_range(df: DataFrame, value: str, bins: int) -> DataFrame:
             .drop("_min", "_max"))
 
 
-def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
-    """Equal-width bin counts with empty bins included.
+def bin_of(x: Column, rng: dict, bins: int) -> Column:
+    """Number of the equal-width bin that holds ``x``, over a :func:`value_range`.
 
     Bin i covers [lo + i*step, lo + (i+1)*step); the last bin is closed on
     the right. The index is computed as NumPy does, then moved by one where
     floating error put a value outside its bin's edges.
     """
-    rng = value_range(df, value, bins)
-    sc = as_scalars(rng)
-    lo, hi, step = sc["lo"], sc["hi"], sc["step"]
-    x = F.col(value).cast("double")
+    lo, hi, step = rng["lo"], rng["hi"], rng["step"]
 
     def edge(i):
         return F.when(i >= bins, hi).otherwise(lo + i.cast("double") * step)
 
     raw_idx = F.least(F.floor((x - lo) * (F.lit(float(bins)) / (hi - lo))), F.lit(bins - 1)).cast("int")
-    fixed = (F.when(x < edge(raw_idx), raw_idx - 1)
-             .when((x >= edge(raw_idx + 1)) & (raw_idx != bins - 1), raw_idx + 1)
-             .otherwise(raw_idx))
+    return (F.when(x < edge(raw_idx), raw_idx - 1)
+            .when((x >= edge(raw_idx + 1)) & (raw_idx != bins - 1), raw_idx + 1)
+            .otherwise(raw_idx))
+
+
+def grid_counts(df: DataFrame, key: str, x: str, y: str, bins: int = 30) -> DataFrame:
+    """(key, x_bin, y_bin, x_start, y_start, count): rows per key and cell of a grid
+    over the whole ranges of ``x`` and ``y``, for more points than can be drawn.
+    Empty cells give no row; the result's size doesn't grow with ``df``."""
+    ranges = {"x": as_scalars(value_range(df, x, bins)), "y": as_scalars(value_range(df, y, bins))}
+    cells = df.select(key, *[bin_of(F.col(c).cast("double"), ranges[axis], bins).alias(f"{axis}_bin") for axis, c in (("x", x), ("y", y))])
+    starts = [(r["lo"] + F.col(f"{axis}_bin").cast("double") * r["step"]).alias(f"{axis}_start") for axis, r in ranges.items()]
+    return cells.groupBy(key, "x_bin", "y_bin").agg(F.count("*").alias("count")).select(key, "x_bin", "y_bin", *starts, "count")
+
+
+def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
+    """Equal-width bin counts (see :func:`bin_of`) with empty bins included."""
+    rng = value_range(df, value, bins)
+    x = F.col(value).cast("double")
+    fixed = bin_of(x, as_scalars(rng), bins)
     counts = (df.where(x.isNotNull()).select(fixed.alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     grid = rng.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "hi", "step")

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.session import saved
+
 
 def zscore(df: DataFrame, columns: Sequence[str], suffix: str = "_z") -> DataFrame:
     """Add ``<col>_z = (value - mean) / population std`` for each column.
@@ -77,3 +80,59 @@ def fit_gbt(train: DataFrame, features: Sequence[str], target: str, seed: int =
 def predict(model, df: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
     return model.transform(assembled).withColumnRenamed("_pred", name).drop("_features")
+
+
+def fit_logistic(train: DataFrame, features: Sequence[str], label: str, max_steps: int = 60, tolerance: float = 1e-9) -> list[float] | None:
+    """Intercept and one coefficient per feature that make the boolean ``label``
+    most likely, without penalty.
+
+    None if no single best set exists: without rows, with features that are constant
+    or depend on each other, or if the features tell the labels apart without error.
+    Rows with nulls are left out.
+
+    Rows with equal features are counted first, and each of Newton's steps sums over
+    these counts. If no best set exists, the steps never get small.
+    """
+    names = [f"x{i}" for i in range(len(features))]
+    rows = train.select(*[F.col(f).cast("double").alias(n) for f, n in zip(features, names, strict=True)], F.col(label).cast("double").alias("y")).dropna()
+    counts = saved(rows.groupBy(*names).agg(F.count("*").alias("n"), F.sum("y").alias("y")))
+    total = F.sum("n")
+    centre = counts.agg(total, *[F.sum(F.col("n") * F.col(x)) / total for x in names]).first()
+    if not centre[0]:
+        return None
+    shifted = [F.col(x) - m for x, m in zip(names, centre[1:], strict=True)]
+    scale = np.sqrt(np.array(counts.agg(*[F.sum(F.col("n") * x * x) / total for x in shifted]).first(), float))
+    if (scale <= 1e-12 * (1 + np.abs(np.array(centre[1:])))).any():
+        return None
+    terms = [F.lit(1.0), *[x / float(s) for x, s in zip(shifted, scale, strict=True)]]
+    size = len(terms)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+
+    def sums(weight, rest=()) -> tuple[np.ndarray, list[float]]:
+        found = counts.agg(*[F.sum(weight * terms[i] * terms[j]) for i, j in pairs], *rest).first()
+        matrix = np.zeros((size, size))
+        for (i, j), value in zip(pairs, found, strict=False):
+            matrix[i, j] = matrix[j, i] = value
+        return matrix, list(found[len(pairs):])
+
+    if np.linalg.cond(sums(F.col("n"))[0]) > 1e12:
+        return None
+    best, step, likelihood = np.zeros(size), np.zeros(size), -np.inf
+    for _ in range(max_steps):
+        at = sum((float(b) * t for b, t in zip(best + step, terms, strict=True)), F.lit(0.0))
+        chance = 1 / (1 + F.exp(-at))
+        # log(1 + exp(at)), without overflow
+        soft = F.greatest(at, F.lit(0.0)) + F.log1p(F.exp(-F.abs(at)))
+        curve, (now, *slope) = sums(F.col("n") * chance * (1 - chance), [
+            F.sum(F.col("y") * at - F.col("n") * soft), *[F.sum((F.col("y") - F.col("n") * chance) * t) for t in terms]])
+        if now < likelihood - 1e-9 * abs(likelihood):
+            step = step / 2
+            continue
+        best, likelihood = best + step, now
+        if not np.isfinite(curve).all() or np.linalg.matrix_rank(curve) < size:
+            return None
+        step = np.linalg.solve(curve, np.array(slope))
+        if np.abs(step).max() < tolerance:
+            slopes = (best + step)[1:] / scale
+            return [float((best + step)[0] - slopes @ np.array(centre[1:])), *slopes.tolist()]
+    return None

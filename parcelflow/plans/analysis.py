@@ -16,7 +16,9 @@ from parcelflow.functions.columns import round_half_even
 from parcelflow.operators import charts
 from parcelflow.operators.cleaning import fill_with_median
 from parcelflow.operators.quantiles import approx_quantiles, exact_quantiles
+from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.operators.stats import describe, pearson_matrix, plane_fit, trailing_mean
+from parcelflow.plans.cleaning import CLEANED_DELIVERIES_CTE, cleaned_deliveries
 from parcelflow.session import saved, work_path
 from parcelflow.sources.csv_io import read_csv_declared, write_csv
 from parcelflow.sources.tables import DeliveryTables
@@ -154,6 +156,26 @@ def scatter_sample(spark: SparkSession, data_dir: str, per_zone: int = 500) -> D
     return ranked.where(F.col("_rank") <= per_zone).drop("_rank")
 
 
+def distance_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per zone and cell of a distance and delivery-time grid: the
+    scatter chart of a table with too many points to draw."""
+    grid = charts.grid_counts(_extract(spark, data_dir), "zone", "distance_km", "delivery_time_min")
+    return grid.toDF("zone", "distance_bin", "time_bin", "distance_start", "time_start", "deliveries")
+
+
+def analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the analysis extract from the raw feed, save it as a headed CSV and
+    return the saved rows: cleaned deliveries of known zones and distances that
+    aren't outliers."""
+    zones = broadcast_if_small(DeliveryTables(spark, data_dir).zones().select("zone_id").distinct())
+    usual = cleaned_deliveries(spark, data_dir).where(~F.col("is_outlier") & F.col("distance_km").isNotNull())
+    extract = usual.join(zones, "zone_id", "left_semi").withColumns({
+        "date": F.to_date("dispatch_time"), "zone": F.col("zone_id"), "delivery_time_min": round_half_even("duration_min", 1)})
+    path = work_path(spark, "analysis_extract")
+    write_csv(extract.select(schemas.ANALYSIS_NAMES), path)
+    return read_csv_declared(spark, path, schemas.ANALYSIS_SCHEMA)
+
+
 def distance_time_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's distance and time with its zone, for the scatter chart."""
     return (_extract(spark, data_dir)
@@ -385,3 +407,22 @@ SCATTER_SAMPLE_SIZES_SQL = """
 SELECT zone, least(500, count(*)) AS points FROM analysis_records
 WHERE distance_km IS NOT NULL AND delivery_time_min IS NOT NULL GROUP BY zone
 """
+
+ANALYSIS_EXTRACT_SQL = f"""
+WITH {CLEANED_DELIVERIES_CTE}
+SELECT delivery_id, CAST(dispatch_time AS DATE) AS date, zone_id AS zone, distance_km, round_even(duration_min * 10, 0) / 10 AS delivery_time_min,
+       package_weight_kg, shipment_volume, transport_cost, first_attempt_success
+FROM cleaned WHERE NOT is_outlier AND distance_km IS NOT NULL AND zone_id IN (SELECT zone_id FROM zones)
+"""
+
+# Each value meets the 30 bins of its range and belongs to the last whose lower edge it reaches.
+DISTANCE_TIME_GRID_SQL = """
+WITH ends AS (SELECT min(distance_km) AS x0, max(distance_km) AS x1, min(delivery_time_min) AS y0, max(delivery_time_min) AS y1 FROM analysis_records),
+wide AS (SELECT CASE WHEN x0 = x1 THEN x0 - 0.5 ELSE x0 END AS x0, CASE WHEN x0 = x1 THEN x1 + 0.5 ELSE x1 END AS x1,
+                CASE WHEN y0 = y1 THEN y0 - 0.5 ELSE y0 END AS y0, CASE WHEN y0 = y1 THEN y1 + 0.5 ELSE y1 END AS y1 FROM ends),
+edges AS (SELECT CAST(b AS INTEGER) AS bin, x0 + b * ((x1 - x0) / 30.0) AS x, y0 + b * ((y1 - y0) / 30.0) AS y FROM wide, range(30) t(b)),
+placed AS (SELECT zone, (SELECT max(bin) FROM edges WHERE x <= distance_km) AS distance_bin,
+                  (SELECT max(bin) FROM edges WHERE y <= delivery_time_min) AS time_bin FROM analysis_records)
+SELECT p.zone, p.distance_bin, p.time_bin, ex.x AS distance_start, ey.y AS time_start, count(*) AS deliveries
+FROM placed p JOIN edges ex ON ex.bin = p.distance_bin JOIN edges ey ON ey.bin = p.time_bin GROUP BY ALL
+"""

@@ -8,8 +8,9 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import duration_minutes, minutes_later, round_half_even
-from parcelflow.operators.models import fit_gbt, kmeans_labels, predict, zscore
+from parcelflow.functions.columns import duration_minutes, minutes_later, round_half_even, traffic_factor
+from parcelflow.operators.joins import broadcast_if_small
+from parcelflow.operators.models import fit_gbt, fit_logistic, kmeans_labels, predict, zscore
 from parcelflow.operators.ranking import ordinal_codes
 from parcelflow.operators.sampling import flag_sample
 from parcelflow.operators.stats import group_features
@@ -170,6 +171,22 @@ def late_delivery_forecast(spark: SparkSession, data_dir: str, days: int = 7, ma
                          (F.col("expected_arrival") > F.col("promised_window_end")).alias("will_miss"))
 
 
+def first_attempt_risk(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How likely each delivery of the latest ``days`` dispatch dates is to fail at
+    the first attempt, by its distance and traffic, so that risky ones can be
+    announced. Learnt from earlier dates only; null if these don't settle the risk."""
+    zones = broadcast_if_small(DeliveryTables(spark, data_dir).zones().select("zone_id", "congestion"))
+    known = latest_deliveries(spark, data_dir).where("distance_km is not null and dispatch_time is not null").join(zones, "zone_id")
+    rows = saved(known.select("delivery_id", F.to_date("dispatch_time").alias("date"), "distance_km", traffic_factor().alias("traffic"),
+                              (~F.col("first_attempt_success")).alias("failed")))
+    begin = rows.agg(F.date_sub(F.max("date"), days - 1)).first()[0]
+    fit = fit_logistic(rows.where(F.col("date") < F.lit(begin)), ["distance_km", "traffic"], "failed")
+    risk = F.lit(None).cast("double")
+    if fit:
+        risk = 1 / (1 + F.exp(-(fit[0] + fit[1] * F.col("distance_km") + fit[2] * F.col("traffic"))))
+    return rows.where(F.col("date") >= F.lit(begin)).select("delivery_id", risk.alias("fail_risk"))
+
+
 def planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration and planning job on the raw feed.
 
