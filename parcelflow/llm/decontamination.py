@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.text import WordHashes, shingle_hashes
+from parcelflow.llm.text import MIX, WordHashes, shingle_hashes
 from parcelflow.session import table_path
 
 SEED_WORDS = 5
@@ -28,6 +28,9 @@ COVERAGE = 0.6
 # Benchmark characters that one pass over the documents looks for. A larger
 # benchmark takes more passes.
 PASS_CHARACTERS = 20_000_000
+# Pairs of equal seeds of a text and an item that are listed at once. Texts that
+# repeat themselves have more; their passages are looked for by length instead.
+LISTED_PAIRS = 1_000_000
 # Punctuation separates words; all else but ASCII white space belongs to them.
 PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 
@@ -37,6 +40,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(PLAIN).lower().split()
 
 
+def spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Consecutive numbers from each of ``begins``, as many as ``counts`` says."""
+    return np.repeat(begins - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
+
+
 def runs(places: np.ndarray, items: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
     """Maximal common passages (length, place in the text, place in the item)
     from the places of shared seeds."""
@@ -74,13 +82,62 @@ def tiled_words(common: list[tuple[int, int, int]], item_size: int, seed: int) -
     return int(item_marked.sum())
 
 
+class PassageHashes:
+    """Hashes of all passages of any one length, from running sums."""
+
+    def __init__(self, words: np.ndarray):
+        steps = np.arange(len(words)) > 0
+        back = np.uint64(pow(int(MIX), -1, 1 << 64))
+        self.sums = np.append(np.uint64(0), np.cumsum(words * np.cumprod(np.where(steps, MIX, np.uint64(1)))))
+        self.back = np.cumprod(np.where(steps, back, np.uint64(1)))
+
+    def of(self, length: int) -> np.ndarray:
+        return (self.sums[length:] - self.sums[:-length]) * self.back[:len(self.sums) - length]
+
+
+def tiled_by_length(text: np.ndarray, item: np.ndarray, seed: int) -> int:
+    """The same as :func:`tiled_words` from the hashed words, without a list of
+    common passages: memory and the time for a tile grow with the texts, not
+    with the number of places where they agree."""
+    sides = [(PassageHashes(words), np.zeros(len(words), bool)) for words in (text, item)]
+
+    def common(length: int) -> tuple[int, int] | None:
+        """First places of an unmarked common passage."""
+        free = []
+        for hashes, marked in sides:
+            before = np.append(0, np.cumsum(marked))
+            places = np.flatnonzero(before[length:] == before[:-length])
+            free.append((places, hashes.of(length)[places]))
+        (places, values), (item_places, item_values) = free
+        shared = np.isin(values, item_values)
+        if not shared.any():
+            return None
+        first = shared.argmax()
+        return places[first], item_places[(item_values == values[first]).argmax()]
+
+    longest = min(len(text), len(item))
+    while longest >= seed:
+        least = seed - 1
+        while least < longest:
+            length = (least + longest + 1) // 2
+            if common(length):
+                least = length
+            else:
+                longest = length - 1
+        while longest >= seed and (found := common(longest)):
+            for (_, marked), place in zip(sides, found, strict=True):
+                marked[place:place + longest] = True
+        longest -= 1
+    return int(sides[1][1].sum())
+
+
 class Benchmark:
     """The seeds of some benchmark items, sorted, with item and place of each."""
 
     def __init__(self, ids: list[int], texts: list[str | None], seed: int):
         self.ids, self.hashes, self.seed = ids, WordHashes(), seed
         words = [self.hashes.of(words_of(t)) for t in texts]
-        self.sizes = [len(w) for w in words]
+        self.words = words
         # Items shorter than a seed, by length and hash.
         self.short: dict[int, dict[int, list[int]]] = {}
         for k, w in enumerate(words):
@@ -108,22 +165,31 @@ class Benchmark:
         hit = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == own)
         if not len(hit):
             return
-        first = first[hit]
-        many = np.searchsorted(self.seeds, own[hit], side="right") - first
-        at = np.repeat(first - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
-        places, items = np.repeat(hit, many), self.items[at]
-        order = np.argsort(items, kind="stable")
-        found, starts = np.unique(items[order], return_index=True)
+        # Each seed's places in the text lie side by side, and each place in the
+        # benchmark is looked at once, however often the text repeats its seed.
+        hit = hit[np.argsort(own[hit], kind="stable")]
+        seeds, begins, copies = np.unique(own[hit], return_index=True, return_counts=True)
+        first = np.searchsorted(self.seeds, seeds)
+        many = np.searchsorted(self.seeds, seeds, side="right") - first
+        at = spread(first, many)
+        begins, copies = np.repeat(begins, many), np.repeat(copies, many)
+        order = np.argsort(self.items[at], kind="stable")
+        found, starts = np.unique(self.items[at][order], return_index=True)
         for item, rows in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
-            size, seed = self.sizes[item], self.seed
+            size, seed, places = len(self.words[item]), self.seed, self.places[at[rows]]
             # The marked words can't exceed those that shared seeds reach.
             reached = np.zeros(size + 1, np.int64)
-            np.add.at(reached, self.places[at[rows]], 1)
-            np.add.at(reached, np.minimum(self.places[at[rows]] + seed, size), -1)
-            if (np.cumsum(reached)[:size] > 0).sum() >= coverage * size:
-                share = tiled_words(runs(places[rows], self.places[at[rows]], seed), size, seed) / size
-                if share >= coverage:
-                    yield self.ids[item], share
+            np.add.at(reached, places, 1)
+            np.add.at(reached, np.minimum(places + seed, size), -1)
+            if (np.cumsum(reached)[:size] > 0).sum() < coverage * size:
+                continue
+            if copies[rows].sum() > LISTED_PAIRS:
+                share = tiled_by_length(words, self.words[item], seed) / size
+            else:
+                common = runs(hit[spread(begins[rows], copies[rows])], np.repeat(places, copies[rows]), seed)
+                share = tiled_words(common, size, seed) / size
+            if share >= coverage:
+                yield self.ids[item], share
 
 
 def _parts(benchmark: DataFrame, item: str, item_text: str, seed: int) -> Iterator[Broadcast]:

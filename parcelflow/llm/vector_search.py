@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from parcelflow.session import saved, table_path
 
 BLOCK_VECTORS = 8_192
-# Queries sent to the tasks at once; more are searched in further passes.
-QUERY_BLOCK = 8_192
+# Queries that meet an index block at once, and scores held for them at once.
+QUERY_BLOCK, SCORED_QUERIES = 8_192, 512
 INDEX_TYPE = "ids binary, width int, impacts array<int>, places array<binary>, components array<binary>"
+QUERY_TYPE = "query_ids binary, query_width int, queries binary"
 
 
 def build_index(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -95,25 +96,34 @@ def block_top(row: pd.Series, query_ids: np.ndarray, queries: np.ndarray, k: int
     return pd.DataFrame({"query_id": query_ids[query[top]], "vec_id": ids[member[top]], "score": value[top]})
 
 
+def query_blocks(queries: DataFrame) -> DataFrame:
+    """(key, vector) rows packed into blocks of bounded size, saved."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), QUERY_BLOCK):
+                part = batch.iloc[begin:begin + QUERY_BLOCK]
+                dense = padded(part["vector"])
+                yield pd.DataFrame([{"query_ids": part["key"].to_numpy(np.int64).tobytes(), "query_width": dense.shape[1], "queries": dense.tobytes()}])
+
+    return saved(queries.repartition(-(-queries.count() // QUERY_BLOCK) or 1).mapInPandas(pack, QUERY_TYPE))
+
+
 def search(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` highest inner products of each
     query with all indexed vectors but its own. Products must fit a long."""
-    numbered = queries.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
-    passes = -(-numbered.count() // QUERY_BLOCK) or 1
-    found = None
-    for part in range(passes):
-        block = numbered.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == part).toPandas()
-        sent = index.sparkSession.sparkContext.broadcast((block["key"].to_numpy(np.int64), padded(block["vector"])))
-
-        def best(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            ids, asked = sent.value
-            for batch in batches:
-                for _, row in batch.iterrows():
-                    for begin in range(0, len(ids), 512):  # bounds the scores held at once
-                        yield block_top(row, ids[begin:begin + 512], asked[begin:begin + 512], k)
-
-        own = index.mapInPandas(best, "query_id long, vec_id long, score long")
-        found = own if found is None else found.union(own)
+    blocks = query_blocks(queries.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector")))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                ids = np.frombuffer(row["query_ids"], np.int64)
+                asked = np.frombuffer(row["queries"], np.int64).reshape(len(ids), row["query_width"])
+                for begin in range(0, len(ids), SCORED_QUERIES):
+                    part = slice(begin, begin + SCORED_QUERIES)
+                    yield block_top(row, ids[part], asked[part], k)
+
+    # Blocks meet blocks without a shuffle or a broadcast, whatever their number.
+    found = index.crossJoin(blocks.hint("shuffle_replicate_nl")).mapInPandas(best, "query_id long, vec_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
