@@ -36,21 +36,28 @@ def forward_fill(df: DataFrame, key: str, ts: str, tie: str, value: str,
     Rows are ordered by ``ts`` (nulls last) then ``tie``. Leading nulls and
     every row with a null key get ``default``; the fill never crosses keys.
 
-    Each slice of a key's rows is filled on its own. A small table, with one row
-    per key and slice, carries the last known value into the slices after it.
+    Rows that are equal in ``key``, ``ts`` and ``tie`` count as copies.
+
+    Only these columns and ``value`` are sorted. Each slice of a key's rows is filled
+    on its own; a small table, with one row per key and slice, carries the last known
+    value into the slices after it. The values found then join the rows that lack one;
+    all other rows are passed on without a shuffle.
     """
-    slices = ordered_slices(df, key, ts, tie)
+    slices = ordered_slices(df.where(F.col(key).isNotNull()).select(key, ts, tie, value), key, ts, tie)
     within = (Window.partitionBy(key, "_slice").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     place = F.struct(F.col(ts).isNull(), F.col(ts), F.col(tie))
-    ends = slices.where(F.col(key).isNotNull()).groupBy(key, "_slice").agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), place)).alias("_end"))
+    ends = slices.groupBy(key, "_slice").agg(F.max_by(value, F.when(F.col(value).isNotNull(), place)).alias("_end"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(before)).where(
-        F.col("_carried").isNotNull()).drop("_end")
-    filled = slices.withColumn("_filled", F.last(value, ignorenulls=True).over(within)).join(carried, [key, "_slice"], "left")
-    result = F.when(F.col(key).isNotNull(), F.coalesce("_filled", "_carried"))
-    return filled.withColumn(value, F.coalesce(result, F.lit(default))).select(df.columns)
+    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(before)).drop("_end")
+    missing = slices.withColumn("_filled", F.last(value, ignorenulls=True).over(within)).where(F.col(value).isNull())
+    found = missing.join(carried, [key, "_slice"]).groupBy(F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.col(tie).alias("_tie")).agg(
+        F.max(F.coalesce("_filled", "_carried")).alias("_found"))
+    same = (F.col(key) == F.col("_key")) & (F.col(tie) == F.col("_tie")) & F.col(ts).eqNullSafe(F.col("_ts"))
+    lacking = F.col(key).isNotNull() & F.col(value).isNull()
+    filled = df.where(lacking).join(found, same, "left").withColumn(value, F.coalesce("_found", F.lit(default)))
+    others = df.where(~lacking).withColumn(value, F.when(F.col(key).isNotNull(), F.col(value)).otherwise(F.lit(default)))
+    return others.select(df.columns).union(filled.select(df.columns))
 
 
 def fill_with_median(df: DataFrame, value: str, source: DataFrame | None = None) -> DataFrame:
