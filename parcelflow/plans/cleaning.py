@@ -30,22 +30,23 @@ class CleaningRun:
     """The stages of one cleaning run over a raw feed."""
 
     raw: DataFrame
-    kept: DataFrame      # after stage 3: filled, rows with a promised end
     flagged: DataFrame   # after stage 5: one row per id, raw labels, flags
     cleaned: DataFrame   # after stage 6: the 19-column cleaned table
 
     def audit(self) -> DataFrame:
         """What each stage removed, flagged or changed, as (metric, value).
 
-        Every count is taken from its own stage: duplicates are the repeats of
-        an id among the rows that enter deduplication. A row lost elsewhere
-        therefore shows as rows in that no other metric accounts for.
+        Rows to drop and repeats are counted per delivery in the raw feed, from two
+        of its columns, and the other metrics in the tables that the run saved, so
+        no stage runs again. A row lost on the way therefore shows as rows in that
+        no other metric accounts for.
         """
-        raw_counts = self.raw.agg(
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(F.col("promised_window_end").isNull()).alias("dropped_missing_promise"))
-        repeats = self.kept.groupBy("delivery_id").agg((F.count("*") - 1).alias("extra")).agg(
-            F.coalesce(F.sum("extra"), F.lit(0)).alias("duplicates_removed"))
+        ids = self.raw.groupBy("delivery_id").agg(
+            F.count("*").alias("rows"), F.count("promised_window_end").alias("kept"))
+        raw_counts = ids.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(metric) for metric, n in {
+            "rows_in": F.col("rows"),
+            "dropped_missing_promise": F.col("rows") - F.col("kept"),
+            "duplicates_removed": F.greatest(F.col("kept") - 1, F.lit(0))}.items()])
         before = self.flagged.agg(F.count_distinct("zone_id").alias("labels_before"))
         after = self.cleaned.agg(
             F.count(F.lit(1)).alias("rows_out"),
@@ -53,8 +54,7 @@ class CleaningRun:
             F.count_distinct("zone_id").alias("labels_after"))
         out = after.select(F.struct(*after.columns).alias("_a")).scalar()
         wide = raw_counts.select(
-            "rows_in", "dropped_missing_promise",
-            repeats.scalar().alias("duplicates_removed"),
+            "rows_in", "dropped_missing_promise", "duplicates_removed",
             out["outliers_flagged"].alias("outliers_flagged"),
             before.select("labels_before").scalar().alias("labels_before"),
             out["labels_after"].alias("labels_after"),
@@ -83,7 +83,7 @@ def run_cleaning(raw: DataFrame, aliases: DataFrame, standardize_first: bool = F
     deduped = saved(ops.with_duration_and_bucket(ops.keep_latest(kept)))
     flagged = ops.flag_outliers(deduped)
     cleaned = ops.standardize_labels(flagged, aliases).select(schemas.CLEANED_NAMES)
-    return CleaningRun(raw=raw, kept=kept, flagged=flagged, cleaned=cleaned)
+    return CleaningRun(raw=raw, flagged=flagged, cleaned=cleaned)
 
 
 def run_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -98,7 +98,7 @@ def run_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     run.cleaned.write.mode("overwrite").parquet(paths["cleaned"])
     saved_table = read_declared(spark, paths["cleaned"], schemas.CLEANED_SCHEMA)
     quality_report(None, saved_table).write.mode("overwrite").parquet(paths["quality"] + "/stage=after")
-    CleaningRun(raw=run.raw, kept=run.kept, flagged=run.flagged, cleaned=saved_table).audit() \
+    CleaningRun(raw=run.raw, flagged=run.flagged, cleaned=saved_table).audit() \
         .write.mode("overwrite").parquet(paths["audit"])
     return paths
 

@@ -106,25 +106,22 @@ def start_zone_hour_counts(spark: SparkSession, source_dir: str, aliases: DataFr
                            max_files_per_trigger: int = 1) -> StreamingQuery:
     """Running per-zone, per-hour record, on-time and cost totals.
 
-    Each micro-batch's partial totals are written under its epoch id (an
-    overwrite, so a replayed epoch replaces itself), then the small result
-    table is rebuilt by summing the partials. No record is dropped for being
-    late, so the result equals the batch answer.
+    A micro-batch adds the totals of its own records, so its work doesn't grow with
+    what came before; :func:`read_zone_hour_counts` sums them up. No record is dropped
+    for being late, so the result equals the batch answer.
     """
     stream = feed_stream(spark, source_dir, max_files_per_trigger)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
         new = land_new_records(batch, epoch_id, f"{out_dir}/records")
-        hourly_zone_partials(standardized_zone(new, aliases)).write.mode("overwrite").parquet(
-            f"{out_dir}/partials/epoch={int(epoch_id)}")
-        read_zone_hour_partials(session, out_dir).write.mode("overwrite").parquet(f"{out_dir}/result")
+        write_epoch(hourly_zone_partials(standardized_zone(new, aliases)), epoch_id, f"{out_dir}/partials")
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
-def read_zone_hour_partials(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_zone_hour_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Totals per zone and hour over all micro-batches so far."""
     partials = spark.read.parquet(f"{out_dir}/partials")
     return partials.groupBy("zone", "window_start").agg(
         F.sum("records").cast("long").alias("records"),

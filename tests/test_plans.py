@@ -49,6 +49,11 @@ def test_top_k_windows_prune_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan_of(cleaning.dedupe_keep_last(spark, small_dir))
 
 
+def test_audit_runs_no_stage_again(spark, small_dir):
+    plan = plan_of(cleaning.cleaning_run(spark, small_dir).audit())
+    assert "Window" not in plan  # the fill and the deduplication have windows
+
+
 def test_alias_join_is_broadcast(spark, small_dir):
     t = DeliveryTables(spark, small_dir)
     plan = plan_of(ops.standardize_labels(t.feed(), t.aliases()))

@@ -84,7 +84,7 @@ def test_zone_hour_counts_equal_batch_answer(spark, small_dir):
     jobs.run_available(jobs.start_zone_hour_counts(spark, src, aliases, out, ckpt))
     late.write.mode("append").parquet(src)
     jobs.run_available(jobs.start_zone_hour_counts(spark, src, aliases, out, ckpt))
-    got = spark.read.parquet(f"{out}/result")
+    got = jobs.read_zone_hour_counts(spark, out)
     batch = jobs.hourly_zone_partials(
         jobs.standardized_zone(feed.distinct(), aliases)).select(
         "zone", "window_start", "records", "on_time", F.round("cost_total", 6).alias("cost_total"))
