@@ -2,18 +2,16 @@
 
 Spark's exact ``percentile`` aggregate merges every distinct value of a group
 into one buffer in one task. When one group holds a large share of a 100 TB
-table that task cannot cope, so the exact operator here ranks values without
-ever gathering a group in one place:
+table that task cannot cope, so the exact operator here narrows the search down
+before it sorts anything:
 
 1. count each distinct (group, value) pair (map-side combined);
-2. range-partition those pairs on (group, value), so a hot group is split
-   over many balanced partitions, and save them to the checkpoint folder so
-   that the partition numbers stay fixed across the two passes below;
-3. inside each (partition, group) slice, a running sum gives the local rank;
-4. a small table of per-(partition, group) totals gives each slice's offset
-   and each group's size n;
-5. only the rows covering the wanted ranks survive, and a tiny aggregate
-   interpolates between the two middle values, as NumPy's "linear" method does.
+2. add these counts up in bins of similar values. A group has a few thousand
+   bins at most, whose running sum tells which of them hold the wanted ranks;
+3. sort only the values of those bins, and interpolate between the two middle
+   values, as NumPy's "linear" method does.
+
+Both steps read the counts of the first, which are shuffled once.
 
 The approximate operator counts values in bins of fixed relative width, so a
 group of any size comes down to a bounded number of counts.
@@ -24,11 +22,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelflow.session import saved
-
 # Values of one bin differ by less than this share.
 BIN_WIDTH = 0.005
 
@@ -40,6 +36,15 @@ def _lerp(low: Column, high: Column, frac: Column) -> Column:
     return F.when(frac >= F.lit(0.5), high - diff * (F.lit(1.0) - frac)).otherwise(low + diff * frac)
 
 
+def _bin_of(value: str, width: float = BIN_WIDTH) -> Column:
+    """Number of the bin that holds a value. Greater values, of which NaN is the
+    greatest, never have a smaller number."""
+    size = F.floor(F.least(F.log(F.abs(value)), F.lit(710.0)) / math.log1p(width)) + 1_000_000
+    number = F.when(F.isnan(value), 2_000_000).when(F.col(value) == 0, 0).otherwise(F.signum(value) * size)
+    # Never null, so that Spark adds no filter on it and reads the counts only once.
+    return F.coalesce(number.cast("long"), F.lit(0).cast("long"))
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float]) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
@@ -52,32 +57,17 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     for p in probs.values():
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} outside [0, 1]")
-    cond = F.col("_v").isNotNull()
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    values = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(cond)
-    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = saved(counts.repartitionByRange(*keys, "_v")
-                   .withColumn("_p", F.spark_partition_id()))
-
-    slice_w = Window.partitionBy("_p", *keys).orderBy("_v")
-    local = ranged.withColumn(
-        "_lb", F.sum("_c").over(slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        - F.col("_c"))
-
-    group_w = Window.partitionBy(*keys)
-    slices = (ranged.groupBy("_p", *keys).agg(F.sum("_c").alias("_pc"))
-              .withColumn("_off", F.coalesce(
-                  F.sum("_pc").over(group_w.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0)))
-              .withColumn("_n", F.sum("_pc").over(group_w))
-              .drop("_pc"))
-
-    ranked = local.join(slices, on=["_p", *keys]).withColumn("_gb", F.col("_off") + F.col("_lb"))
+    values = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    for column in values.columns:  # not dropna(), which drops NaN too
+        values = values.where(F.col(column).isNotNull())
+    counts = values.groupBy(*keys, _bin_of("_v").alias("_bin"), "_v").agg(F.count("*").alias("_c"))
 
     def covers(rank: Column) -> Column:
         return (F.col("_gb") <= rank) & (rank < F.col("_gb") + F.col("_c"))
 
+    def begin(within: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
     targets = {}
     any_cover = F.lit(False)
     for name, p in probs.items():
@@ -87,6 +77,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         targets[name] = (pos, lo, hi)
         any_cover = any_cover | covers(lo) | covers(hi)
 
+    group = Window.partitionBy(*keys)
+    bins = counts.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_c")).withColumns(
+        {"_n": F.sum("_c").over(group), "_gb": begin(group.orderBy("_bin"))})
+    wanted = bins.where(any_cover).select(*keys, "_bin", "_n", F.col("_gb").alias("_before"))
+    ranked = counts.join(wanted, [*keys, "_bin"]).withColumn(
+        "_gb", F.col("_before") + begin(Window.partitionBy(*keys, "_bin").orderBy("_v")))
+
     aggs = [F.max("_n").alias("n")]
     for name, (pos, lo, hi) in targets.items():
         aggs.append(F.max(F.when(covers(lo), F.col("_v"))).alias(f"_{name}_lo"))

@@ -315,3 +315,14 @@ def test_density_of_a_constant_column_is_null(spark):
     df = spark.createDataFrame([(5.0,), (5.0,), (5.0,)], "x double")
     rows = charts.gaussian_density(df, "x", 30, 200).collect()
     assert len(rows) == 200 and all(r["density"] is None for r in rows)
+
+
+def test_exact_quantiles_of_extreme_values_equal_sorting(spark):
+    # Made-up values for the test: repeats, both signs, nearly equal ones, the largest and the smallest.
+    values = sorted([0.0, -0.0, -1.5, -1.5000001, -1e300, 1e300, 5e-324, -5e-324, 3.0, 3.0, 3.0, 1.0, 1.0000001, float("inf")]) + [float("nan")]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    row = exact_quantiles(df, [], "v", {f"p{i}": i / 14 for i in range(15)}).first()
+    assert row["n"] == 15
+    for i in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11):
+        assert row[f"p{i}"] == pytest.approx(values[i], rel=1e-12, abs=1e-300)
+    assert np.isnan(row["p14"])

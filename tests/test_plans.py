@@ -8,6 +8,7 @@ import contextlib
 import io
 
 from parcelflow.operators import cleaning as ops
+from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.plans import analysis, cleaning, exploration, kpis, routing
 from parcelflow.sources.tables import DeliveryTables
 
@@ -54,6 +55,14 @@ def test_audit_runs_no_stage_again(spark, small_dir):
     assert "Window" not in plan  # the fill and the deduplication have windows
 
 
+def test_exact_quantiles_count_values_once(spark, small_dir):
+    feed = DeliveryTables(spark, small_dir).feed()
+    for keys in ([], ["zone_id"]):
+        found = exact_quantiles(feed, keys, "transport_cost", {"q1": 0.25, "q3": 0.75})
+        found.collect()  # exchanges are shared while the query runs
+        assert "ReusedExchange" in plan_of(found)
+
+
 def test_alias_join_is_broadcast(spark, small_dir):
     t = DeliveryTables(spark, small_dir)
     plan = plan_of(ops.standardize_labels(t.feed(), t.aliases()))
