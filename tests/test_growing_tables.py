@@ -37,3 +37,7 @@ def test_trees_grow_from_groups_as_from_all_rows(spark, monkeypatch):
     found = predict(model, asked).collect()
     assert len(found) == 400
     assert all(r.prediction == pytest.approx(expected[r.x, r.h], rel=1e-9) for r in found)
+
+
+def test_forecast_rows_are_not_shuffled_by_label(spark, small_dir):
+    assert "SortMergeJoin" not in plan_of(modelling.late_delivery_forecast(spark, small_dir, max_iter=1))
