@@ -41,3 +41,9 @@ def test_trees_grow_from_groups_as_from_all_rows(spark, monkeypatch):
 
 def test_forecast_rows_are_not_shuffled_by_label(spark, small_dir):
     assert "SortMergeJoin" not in plan_of(modelling.late_delivery_forecast(spark, small_dir, max_iter=1))
+
+
+def test_steps_read_only_the_columns_they_use_of_a_saved_table(spark):
+    copy = saved(spark.range(10).selectExpr("id", "id * 2 as twice"))
+    assert "ReadSchema: struct<twice:bigint>" in plan_of(copy.select("twice"))
+    assert sorted(r.twice for r in copy.collect()) == list(range(0, 20, 2))
