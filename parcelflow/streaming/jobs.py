@@ -46,7 +46,8 @@ def land_new_records(batch: DataFrame, epoch_id: int, landing_dir: str) -> DataF
     except AnalysisException:  # nothing has landed yet
         landed = None
     if landed is not None:
-        dates = [r[0] for r in new.select("arrival_date").distinct().collect()]
+        # Read from the batch itself, so that its records are compared with each other only once.
+        dates = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
         new = new.join(landed.where(F.col("arrival_date").isin(dates)).select(key), key, "left_anti")
     folder = f"{landing_dir}/epoch={int(epoch_id)}"
     new.select(*schemas.RAW_NAMES, "arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(folder)
