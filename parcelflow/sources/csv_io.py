@@ -31,6 +31,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
     "encoding": "UTF-8",
+    # One task reads a whole file, as line breaks may stand inside fields.
+    "maxRecordsPerFile": "500000",
 }
 # Times are read with one to nine fractional digits, or none; those after the sixth are cut off.
 READ_OPTIONS = CSV_OPTIONS | dict.fromkeys(["timestampNTZFormat", "timestampFormat"], "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]") | {"mode": "FAILFAST"}

@@ -47,3 +47,9 @@ def test_steps_read_only_the_columns_they_use_of_a_saved_table(spark):
     copy = saved(spark.range(10).selectExpr("id", "id * 2 as twice"))
     assert "ReadSchema: struct<twice:bigint>" in plan_of(copy.select("twice"))
     assert sorted(r.twice for r in copy.collect()) == list(range(0, 20, 2))
+
+
+def test_a_large_csv_table_has_many_files(spark):
+    path = work_path(spark, "many_rows")
+    write_csv(spark.range(0, 1_100_000, 1, 1), path)
+    assert len(list(Path(urlparse(path).path).glob("*.csv"))) == 3
