@@ -39,6 +39,11 @@ def test_trees_grow_from_groups_as_from_all_rows(spark, monkeypatch):
     assert all(r.prediction == pytest.approx(expected[r.x, r.h], rel=1e-9) for r in found)
 
 
+def test_zone_codes_reach_the_rows_without_a_shuffle_by_label(spark, small_dir):
+    plan = plan_of(modelling.modelling_rows(DeliveryTables(spark, small_dir).feed()))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_forecast_rows_are_not_shuffled_by_label(spark, small_dir):
     assert "SortMergeJoin" not in plan_of(modelling.late_delivery_forecast(spark, small_dir, max_iter=1))
 
