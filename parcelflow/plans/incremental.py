@@ -43,9 +43,10 @@ def apply_daily_batches(feed: DataFrame, path: str) -> int:
     if not days:
         return 0
     changed = dated.where(arrival_between(min(days), max(days)) & F.col("arrival_date").isin(days))
-    # The latest record per delivery and date; a date's rows then share few files.
-    latest = keep_latest(changed, ["arrival_date", "delivery_id"]).repartitionByRange("arrival_date", "delivery_id")
-    _replace_dates(latest, f"{path}/batches")
+    # Dealt out by date first, so that a date's rows share few files. The latest record per
+    # delivery and date is then found in place: no task sorts all that it reads of the feed.
+    dealt = changed.repartitionByRange("arrival_date", "delivery_id")
+    _replace_dates(keep_latest(dealt, ["arrival_date", "delivery_id"]), f"{path}/batches")
     # Written last: a date without this record is simply applied again.
     _replace_dates(pending, f"{path}/applied")
     return len(days)

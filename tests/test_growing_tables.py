@@ -58,3 +58,13 @@ def test_a_large_csv_table_has_many_files(spark):
     path = work_path(spark, "many_rows")
     write_csv(spark.range(0, 1_100_000, 1, 1), path)
     assert len(list(Path(urlparse(path).path).glob("*.csv"))) == 3
+
+
+def test_a_merge_shuffles_its_records_once(spark, monkeypatch):
+    day = datetime.datetime(2026, 5, 4, 12)
+    row = {f.name: None for f in schemas.RAW_SCHEMA} | {"delivery_id": "D1", "record_seq": 1, "received_at": day}
+    written = {}
+    monkeypatch.setattr(incremental, "_replace_dates", lambda rows, path: written.update({path.rsplit("/")[-1]: rows}))
+    incremental.apply_daily_batches(spark.createDataFrame([row, row | {"record_seq": 2}], schemas.RAW_SCHEMA), work_path(spark, "merge"))
+    assert plan_of(written["batches"]).split("\n\n")[0].count("Exchange") == 1
+    assert [r.record_seq for r in written["batches"].collect()] == [2]
