@@ -271,24 +271,35 @@ def _merged_labels(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return saved(kept.union(step.join(labels, "node", "left_anti")))
 
 
+def _shared_passages(rows: DataFrame) -> DataFrame:
+    """(holders, doc, n, label, at) of shingles whose documents have unequal labels.
+
+    Shingles with the same documents, such as those of a shared passage, become one,
+    which stands where the first of them stands in each document's prefix.
+    """
+    held = rows.groupBy("shingle").agg(F.bit_xor(F.xxhash64("doc")).alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return rows.join(held.where("low < high").select("shingle", "holders"), "shingle").groupBy(
+        "holders", "doc", "n", "label").agg(F.min("at").alias("at"))
+
+
 def _pairs_between_groups(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Every candidate pair with unequal labels.
 
     The first shingle that two linked documents share can't stand late in
     either prefix, least of all in the smaller document's, or too few would be
     left to share. Pairs are listed by such shingles only, so a passage that
-    many short documents hold lists none. Of the documents with a shingle, the
-    group with most is set apart: a pair with unequal labels has a document
-    outside it.
+    many short documents hold lists none, and a passage lists the documents that
+    share it once, however long it is. Of the documents with a shingle, the group
+    with most is set apart: a pair with unequal labels has a document outside it.
     """
-    rows = _labelled(shared, labels)
-    largest = rows.groupBy("shingle", "label").agg(F.count("*").alias("docs")).groupBy("shingle").agg(
-        F.max_by("label", F.struct("docs", "label")).alias("most"), F.count("*").alias("groups"))
-    mixed = saved(rows.join(largest.where("groups > 1"), "shingle").withColumn("apart", F.col("label") != F.col("most")).drop("most", "groups"))
+    rows = saved(_shared_passages(_labelled(shared, labels)))
+    largest = rows.groupBy("holders", "label").agg(F.count("*").alias("docs")).groupBy("holders").agg(
+        F.max_by("label", F.struct("docs", "label")).alias("most"))
+    mixed = saved(rows.join(largest, "holders").withColumn("apart", F.col("label") != F.col("most")).drop("most"))
     small = mixed.where(F.col("n") - F.col("at") >= _overlap(2 * F.col("n"), percent)).alias("one")
     pairs = None
     for one, other in ((small.where("apart"), mixed), (small.where("not apart"), mixed.where("apart"))):
-        part = one.alias("one").join(other.alias("other"), "shingle").where(
+        part = one.alias("one").join(other.alias("other"), "holders").where(
             (F.col("one.label") != F.col("other.label"))
             & (F.struct("one.n", "one.doc") < F.struct("other.n", "other.doc"))
             & (F.least(F.col("one.n") - F.col("one.at"), F.col("other.n") - F.col("other.at"))

@@ -39,3 +39,10 @@ def test_verified_pairs_grow_with_the_documents(spark, monkeypatch):
         assert {r.doc_id: r.component_id for r in found} == {k: find(k) for k in range(count)}
     assert verified[1] <= 8 * verified[0], verified
     assert verified[1] <= 10 * 240, verified
+
+
+def test_a_shared_passage_lists_its_documents_once(spark):
+    rows = [(doc, 100, doc, at + doc, shingle) for doc in range(4) for at, shingle in enumerate(range(10, 40))]
+    rows += [(doc, 100, doc, 0, 50) for doc in (1, 2)]
+    found = near_duplicates._shared_passages(spark.createDataFrame(rows, "doc long, n int, label long, at int, shingle long"))
+    assert sorted((r.doc, r.at) for r in found.collect()) == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 2), (3, 3)]
