@@ -210,22 +210,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = profiles.select("doc", "n", "set_key").join(repeated, "set_key", "left").select(
         "doc", "n", F.coalesce("first", "doc").alias("first"))
     copies = saved(members.where("doc != first").select("doc", "first"))
-    posting = profiles.join(copies, "doc", "left_anti").select("doc", "n", "left", "rare", "frequent")
+    posting = profiles.join(copies, "doc", "left_anti").select("doc", "n", "left", F.size("rare").alias("alone"), "rare", "frequent")
 
     # A rare shingle matters only if another document has it too. Frequent ones
     # are known to be shared and needn't be gathered to find out.
-    rare = posting.select("doc", "n", "left", F.posexplode("rare").alias("at", "shingle"))
+    rare = posting.select("doc", "n", "left", "alone", F.posexplode("rare").alias("at", "shingle"))
     rare = rare.withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
-    common = posting.select("doc", "n", "left", F.size("rare").alias("before"), F.posexplode("frequent").alias("at", "shingle"))
-    shared = saved(rare.union(common.select("doc", "n", "left", F.col("at") + F.col("before"), "shingle")))
+    common = posting.select("doc", "n", "left", "alone", F.posexplode("frequent").alias("at", "shingle"))
+    shared = saved(rare.union(common.select("doc", "n", "left", "alone", F.col("at") + F.col("alone"), "shingle")))
 
     links = labels = None
     for turn in range(HUB_TURNS):
         hubs = _hub_pairs(shared, labels, turn, percent)
         new = saved(_linked(hubs, _sets_of(docs, hubs), percent))
         links = links.union(new) if links else new
-        labels = _merged_labels(labels, new)
-        if 10 * new.count() < hubs.count():
+        labels = saved(connected_components(links))
+        if 10 * new.count() <= hubs.count():
             break
     links = _link_rest(docs, links, _pairs_between_groups(shared, labels, percent), percent)
     groups = saved(connected_components(links.union(copies.toDF("a", "b"))))
@@ -244,9 +244,11 @@ def _labelled(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 def _hub_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """For each document one of another group with which it shares most of its
-    prefix, among the hubs of its shingles. A shingle's hub is its smallest
-    document in the first turn and a pseudo-random one in later turns."""
-    order = F.xxhash64("doc", F.lit(turn)) if turn else F.col("doc")
+    prefix, among the hubs of its shingles. In the first turn, a shingle's hub is
+    the document with the fewest rare shingles in its prefix: of near copies, that
+    which was changed least, so it is close to most others. In later turns it is a
+    pseudo-random one."""
+    order = F.xxhash64("doc", F.lit(turn)) if turn else F.struct("alone", "doc")
     rows = saved(_labelled(shared, labels)) if turn else _labelled(shared, labels)
     hub = rows.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "doc", "n", "left", "label")).alias("hub"))
     pairs = rows.join(hub, "shingle").where((F.col("label") != F.col("hub.label")) & _fits("n", "hub.n", percent))
@@ -255,22 +257,6 @@ def _hub_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent:
     return saved(counted.where("common >= asked").groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
 
 
-def _merged_labels(labels: DataFrame | None, links: DataFrame) -> DataFrame:
-    """(node, component) labels after new links. Equal labels prove that
-    documents are connected; unequal ones prove nothing."""
-    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("doc"))
-    old = _labelled(ends, labels).groupBy("a", "b").agg(F.max("label").alias("node"), F.min("label").alias("component"))
-    step = saved(old.where("node > component").groupBy("node").agg(F.min("component").alias("component")))
-    for _ in range(2):
-        further = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        step = step.join(further, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
-    if labels is None:
-        return saved(step)
-    moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
-    kept = labels.join(moved, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
-    return saved(kept.union(step.join(labels, "node", "left_anti")))
-
-
 def _shared_passages(rows: DataFrame) -> DataFrame:
     """(holders, doc, n, label, at) of shingles whose documents have unequal labels.
 

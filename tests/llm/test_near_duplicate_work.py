@@ -46,3 +46,15 @@ def test_a_shared_passage_lists_its_documents_once(spark):
     rows += [(doc, 100, doc, 0, 50) for doc in (1, 2)]
     found = near_duplicates._shared_passages(spark.createDataFrame(rows, "doc long, n int, label long, at int, shingle long"))
     assert sorted((r.doc, r.at) for r in found.collect()) == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 2), (3, 3)]
+
+
+def test_near_copies_are_first_compared_with_the_least_changed(spark, monkeypatch):
+    # The copies are linked with their original only, not with each other.
+    left, plain = [], near_duplicates._pairs_between_groups
+    monkeypatch.setattr(near_duplicates, "_pairs_between_groups", lambda *args: left.append(plain(*args)) or left[-1])
+    base = [f"w{k}" for k in range(200)]
+    rows = [(k, " ".join(f"x{k}" if at % 50 == k % 50 else word for at, word in enumerate(base))) for k in range(40)]
+    rows.append((40, " ".join(base)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert left[0].count() == 0
