@@ -44,6 +44,18 @@ def test_zone_codes_reach_the_rows_without_a_shuffle_by_label(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_split_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(number):
+        read.add(1)
+        return (number % 400,)  # the first 100 keys come twice
+
+    rows = spark.createDataFrame(spark.sparkContext.range(500).map(seen), "record_seq long")
+    assert modelling.split_rows(rows).groupBy("is_test").count().orderBy("is_test").collect() == [(False, 400), (True, 100)]
+    assert read.value == 500
+
+
 def test_forecast_rows_are_not_shuffled_by_label(spark, small_dir):
     assert "SortMergeJoin" not in plan_of(modelling.late_delivery_forecast(spark, small_dir, max_iter=1))
 
